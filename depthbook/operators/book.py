@@ -54,13 +54,16 @@ def apply_plan(run: DataFrame) -> DataFrame:
     orders writes within it (0 for the message itself, then replay order). Writes
     of snapshots whose replay broke are left out.
     """
-    applied = run.filter((F.col("row_type") == "verdict") & (F.col("status") == "APPLIED")).select(
-        "exchange", "symbol", "arrival_seq", "epoch", F.col("arrival_seq").alias("eff_seq"), F.lit(0).cast("bigint").alias("sub")
-    )
-    replayed = run.filter((F.col("row_type") == "replay") & (F.col("status") == "APPLIED")).select(
-        "exchange", "symbol", "arrival_seq", "epoch", F.col("snapshot_seq").alias("eff_seq"), F.col("replay_order").alias("sub")
+    # Verdict rows of APPLIED messages and replay rows of APPLIED snapshots, read
+    # in one pass over the sequencer output.
+    return run.filter(F.col("status") == "APPLIED").select(
+        "exchange",
+        "symbol",
+        "arrival_seq",
+        "epoch",
+        F.coalesce(F.col("snapshot_seq"), F.col("arrival_seq")).alias("eff_seq"),
+        F.coalesce(F.col("replay_order"), F.lit(0).cast("bigint")).alias("sub"),
     )
-    return applied.unionByName(replayed)
 
 
 def _scaled(levels: Column) -> Column:
@@ -72,17 +75,14 @@ def _scaled(levels: Column) -> Column:
     )
 
 
-def reconstruct_books(messages: DataFrame, run: DataFrame, depth: int = DEFAULT_DEPTH) -> DataFrame:
-    """One top-``depth`` book row per APPLIED message of every instrument.
+def epoch_writes(messages: DataFrame, run: DataFrame) -> DataFrame:
+    """Messages joined to their place in an epoch's apply order, levels scaled.
 
-    ``bids`` holds the highest-priced levels and ``asks`` the lowest, best first.
-    A snapshot with replayed diffs yields one row, for the book after the replay,
-    with the snapshot's own clocks. ``last_applied_id`` is the checkpoint after the
-    message. The full book is kept in the fold; depth applies only on output.
+    Both sides grow with the input, so the join is a sort-merge join on
+    (instrument, arrival_seq): no side is broadcast on an estimate.
     """
-    depth = _check_depth(depth)
-    plan = apply_plan(run)
-    writes = messages.join(plan, ["exchange", "symbol", "arrival_seq"]).select(
+    plan = apply_plan(run).hint("merge")
+    return messages.join(plan, ["exchange", "symbol", "arrival_seq"]).select(
         "exchange",
         "symbol",
         "epoch",
@@ -96,15 +96,19 @@ def reconstruct_books(messages: DataFrame, run: DataFrame, depth: int = DEFAULT_
         _scaled(F.col("bids")).alias("bids_s"),
         _scaled(F.col("asks")).alias("asks_s"),
     )
+
+
+def _fold_epochs(rows: DataFrame, fold_fn, schema: str) -> DataFrame:
+    """Group rows by epoch and run ``fold_fn`` over each group in apply order."""
     # Partition by epoch, then sort within partitions so every group reaches the
     # fold in apply order; the grouping below reuses this partitioning.
-    writes = writes.repartition("exchange", "symbol", "epoch").sortWithinPartitions(
+    rows = rows.repartition("exchange", "symbol", "epoch").sortWithinPartitions(
         "exchange", "symbol", "epoch", "eff_seq", "sub"
     )
 
     def fold(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         exchange, symbol, epoch = (k.as_py() for k in key)
-        for out in folds.book_batches(batches, depth):
+        for out in fold_fn(batches):
             n = out.num_rows
             yield (
                 out.append_column("exchange", pa.array([exchange] * n, pa.string()))
@@ -112,12 +116,95 @@ def reconstruct_books(messages: DataFrame, run: DataFrame, depth: int = DEFAULT_
                 .append_column("epoch", pa.array([epoch] * n, pa.int64()))
             )
 
+    return rows.groupBy("exchange", "symbol", "epoch").applyInArrow(
+        fold, schema + ", exchange string, symbol string, epoch bigint"
+    )
+
+
+def reconstruct_books(messages: DataFrame, run: DataFrame, depth: int = DEFAULT_DEPTH) -> DataFrame:
+    """One top-``depth`` book row per APPLIED message of every instrument.
+
+    ``bids`` holds the highest-priced levels and ``asks`` the lowest, best first.
+    A snapshot with replayed diffs yields one row, for the book after the replay,
+    with the snapshot's own clocks. ``last_applied_id`` is the checkpoint after the
+    message. The full book is kept in the fold; depth applies only on output.
+    """
+    depth = _check_depth(depth)
     schema = (
         "arrival_seq bigint, ts_exchange_ms bigint, ts_local_ns bigint, ts_wall_ns bigint, "
         "last_applied_id bigint, bids array<struct<price:decimal(18,8),qty:decimal(18,8)>>, "
-        "asks array<struct<price:decimal(18,8),qty:decimal(18,8)>>, exchange string, symbol string, epoch bigint"
+        "asks array<struct<price:decimal(18,8),qty:decimal(18,8)>>"
+    )
+    return _fold_epochs(
+        epoch_writes(messages, run), lambda batches: folds.book_batches(batches, depth), schema
+    ).select(*BOOK_ROW_COLUMNS)
+
+
+def minute_requests(verdicts: DataFrame) -> DataFrame:
+    """Every whole UTC minute from each instrument's first to last message wall time."""
+    minute = 60 * 1_000_000_000
+    span = verdicts.groupBy("exchange", "symbol").agg(F.min("ts_wall_ns").alias("lo"), F.max("ts_wall_ns").alias("hi"))
+    first = F.expr(f"(lo + pmod(-lo, {minute}))")
+    return span.select(
+        "exchange",
+        "symbol",
+        F.explode(
+            F.when(first <= F.col("hi"), F.sequence(first, F.col("hi"), F.lit(minute).cast("bigint"))).otherwise(
+                F.array().cast("array<bigint>")
+            )
+        ).alias("at_wall_ns"),
+    )
+
+
+def book_as_of(messages: DataFrame, run: DataFrame, requests: DataFrame) -> DataFrame:
+    """Full-depth book each instrument showed at requested wall times.
+
+    A request at ``at_wall_ns`` sees the last message (by arrival_seq) received at or
+    before it. When the book is LIVE after that message the request gets every level
+    of the book after it; otherwise (or with no earlier message) no rows. The
+    requests ride through the same per-epoch fold as the writes, so each book is
+    built once however many requests fall in it.
+    """
+    v = run.filter(F.col("row_type") == "verdict").select(
+        "exchange", "symbol", "arrival_seq", "ts_wall_ns", "book_state", "epoch"
     )
-    return writes.groupBy("exchange", "symbol", "epoch").applyInArrow(fold, schema).select(*BOOK_ROW_COLUMNS)
+    events = v.select(
+        "exchange", "symbol", F.col("ts_wall_ns").alias("t"), "arrival_seq", F.lit(None).cast("bigint").alias("at_wall_ns")
+    ).unionByName(
+        requests.select(
+            "exchange", "symbol", F.col("at_wall_ns").alias("t"), F.lit(None).cast("bigint").alias("arrival_seq"), "at_wall_ns"
+        )
+    )
+    # RANGE frame: a request sees every message whose wall time is <= its own.
+    w = Window.partitionBy("exchange", "symbol").orderBy("t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    seen = (
+        events.withColumn("seen_seq", F.max("arrival_seq").over(w))
+        .filter(F.col("at_wall_ns").isNotNull() & F.col("seen_seq").isNotNull())
+        .select("exchange", "symbol", "at_wall_ns", F.col("seen_seq").alias("arrival_seq"))
+    )
+    live = seen.join(v, ["exchange", "symbol", "arrival_seq"]).filter(F.col("book_state") == "LIVE")
+    markers = live.select(
+        "exchange",
+        "symbol",
+        "epoch",
+        F.col("arrival_seq").alias("eff_seq"),
+        F.lit(folds.REQUEST_SUB).cast("bigint").alias("sub"),
+        F.lit(False).alias("is_snapshot"),
+        F.lit(None).cast("array<struct<p:bigint,q:bigint>>").alias("bids_s"),
+        F.lit(None).cast("array<struct<p:bigint,q:bigint>>").alias("asks_s"),
+        "at_wall_ns",
+    )
+    writes = epoch_writes(messages, run).join(
+        markers.select("exchange", "symbol", "epoch").distinct(), ["exchange", "symbol", "epoch"], "left_semi"
+    ).select(
+        "exchange", "symbol", "epoch", "eff_seq", "sub", "is_snapshot", "bids_s", "asks_s", F.lit(None).cast("bigint").alias("at_wall_ns")
+    )
+    out = _fold_epochs(
+        writes.unionByName(markers),
+        folds.book_at_requests_batches,
+        "at_wall_ns bigint, side string, price decimal(18,8), qty decimal(18,8)",
+    )
+    return out.select("exchange", "symbol", "at_wall_ns", "side", "price", "qty")
 
 
 def flatten_book(books: DataFrame, depth: int = DEFAULT_DEPTH) -> DataFrame:
@@ -176,7 +263,7 @@ def level_changes(messages: DataFrame, run: DataFrame) -> DataFrame:
     APPLIED diff's bids then asks with its own arrival_seq. ``is_delete`` marks a
     diff level of quantity 0 (a snapshot's zero is a write of a level).
     """
-    writes = messages.join(apply_plan(run), ["exchange", "symbol", "arrival_seq"])
+    writes = messages.join(apply_plan(run).hint("merge"), ["exchange", "symbol", "arrival_seq"])
     sides = F.array(
         F.struct(F.lit(0).alias("side_order"), F.lit("bid").alias("side"), F.col("bids").alias("levels")),
         F.struct(F.lit(1).alias("side_order"), F.lit("ask").alias("side"), F.col("asks").alias("levels")),
@@ -247,3 +334,28 @@ def sorted_top(levels: Column, side: str, n: int) -> Column:
     key = F.transform(levels, lambda x: F.struct(x["price"].alias("k"), x["qty"].alias("q")))
     ordered = F.sort_array(key, asc=(side == "ask"))
     return F.slice(F.transform(ordered, lambda x: F.struct(x["k"].alias("price"), x["q"].alias("qty"))), 1, n).cast(LEVELS)
+
+
+def merge_book_table(spark, changes: DataFrame, table_path: str) -> DataFrame:
+    """Merge level writes into the persisted book table at ``table_path``.
+
+    The table holds one row per (exchange, symbol, epoch, side, price). Existing
+    levels count as writes older than any new one, so the last new write per price
+    wins and a new delete removes a level. Merging the same writes twice changes
+    nothing. The merged result is checkpointed before it replaces the table, so the
+    overwrite never reads the files it is replacing.
+    """
+    from pyspark.errors import AnalysisException
+
+    keys = ["exchange", "symbol", "epoch", "side", "price"]
+    new = changes.select(*keys, "qty", "is_delete", "apply_order")
+    try:
+        existing = spark.read.parquet(table_path).select(
+            *keys, "qty", F.lit(False).alias("is_delete"), F.lit(0).cast("bigint").alias("apply_order")
+        )
+        new = existing.unionByName(new)
+    except AnalysisException:
+        pass
+    merged = merge_levels(new).checkpoint(eager=True)
+    merged.write.mode("overwrite").option("compression", "zstd").parquet(table_path)
+    return spark.read.parquet(table_path)

@@ -495,3 +495,62 @@ def book_batches(batches: Iterable[pa.RecordBatch], depth: int, rows_per_batch:
         sink.add(cur[0], cur[1], cur[2], cur[3], checkpoint, book.top(depth))
     if len(sink):
         yield sink.batch()
+
+
+#: ``sub`` value that sorts a book request after every write of its message.
+REQUEST_SUB = 1 << 62
+
+
+def book_at_requests_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fold one epoch's writes and emit the full-depth book at request rows.
+
+    Input as for :func:`book_batches`, plus ``at_wall_ns``: null for writes, set
+    on request rows (``sub`` = :data:`REQUEST_SUB`, ``eff_seq`` = the message the
+    request sees). Output: at_wall_ns, side, price, qty for every level.
+    """
+    book = Book()
+    out_at: list[int] = []
+    out_side: list[str] = []
+    out_p: list[int] = []
+    out_q: list[int] = []
+
+    def flush() -> pa.RecordBatch:
+        rb = pa.RecordBatch.from_arrays(
+            [pa.array(out_at, pa.int64()), pa.array(out_side, pa.string()), decimal_from_scaled(out_p), decimal_from_scaled(out_q)],
+            names=["at_wall_ns", "side", "price", "qty"],
+        )
+        out_at.clear(), out_side.clear(), out_p.clear(), out_q.clear()
+        return rb
+
+    last_key = None
+    for batch in batches:
+        n = batch.num_rows
+        if n == 0:
+            continue
+        eff = batch.column("eff_seq").to_numpy(zero_copy_only=False).tolist()
+        sub = batch.column("sub").to_numpy(zero_copy_only=False).tolist()
+        snap = batch.column("is_snapshot").to_pylist()
+        at = batch.column("at_wall_ns").to_pylist()
+        b_off, b_p, b_q = _scaled_sides(batch, "bids_s")
+        a_off, a_p, a_q = _scaled_sides(batch, "asks_s")
+        for i in range(n):
+            key = (eff[i], sub[i])
+            if last_key is not None and key < last_key:
+                raise ValueError("writes of an epoch must reach the fold sorted by (eff_seq, sub)")
+            last_key = key
+            if at[i] is not None:
+                for p in book.bid_prices:
+                    out_at.append(at[i]), out_side.append("bid"), out_p.append(p), out_q.append(book.bids[p])
+                for p in book.ask_prices:
+                    out_at.append(at[i]), out_side.append("ask"), out_p.append(p), out_q.append(book.asks[p])
+                if len(out_at) >= 65536:
+                    yield flush()
+                continue
+            bs, be = b_off[i], b_off[i + 1]
+            as_, ae = a_off[i], a_off[i + 1]
+            if snap[i]:
+                book.load_snapshot(b_p[bs:be], b_q[bs:be], a_p[as_:ae], a_q[as_:ae])
+            else:
+                book.apply_diff(b_p[bs:be], b_q[bs:be], a_p[as_:ae], a_q[as_:ae])
+    if out_at:
+        yield flush()

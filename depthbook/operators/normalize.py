@@ -57,21 +57,19 @@ def _absent(v: Column) -> Column:
     return v.isNull() | F.coalesce(F.is_variant_null(v), F.lit(False))
 
 
-def _side_checks(container: Column, key: str, exact_two: bool) -> tuple[Column, Column, Column]:
-    """(reason or null, typed levels, raw levels) for one side of a message."""
-    raw_any = P.at(container, f"$.{key}")
-    raw = P.level_array(container, f"$.{key}")
-    reason = (
-        F.when(_absent(raw_any), F.lit(f"missing {key}"))
-        .when(raw.isNull(), F.lit(f"{key} not a list of levels"))
-        .when(~P.levels_shape_ok(raw, exact_two), F.lit(f"bad level shape in {key}"))
-        .when(~P.levels_numbers_ok(raw), F.lit(f"bad number in {key}"))
+def _side_reason(raw_any: Column, raw: Column, name: str, exact_two: Column) -> Column:
+    """Why a side is unusable, or null when it is valid."""
+    shape_ok = F.when(exact_two, P.levels_shape_ok(raw, True)).otherwise(P.levels_shape_ok(raw, False))
+    return (
+        F.when(_absent(raw_any), F.lit(f"missing {name}"))
+        .when(raw.isNull(), F.lit(f"{name} not a list of levels"))
+        .when(~shape_ok, F.lit(f"bad level shape in {name}"))
+        .when(~P.levels_numbers_ok(raw), F.lit(f"bad number in {name}"))
     )
-    return reason, P.typed_levels(raw), raw
 
 
-def _first_reason(*reasons: Column) -> Column:
-    return F.coalesce(*reasons)
+def _id_reason(v: Column, name: str) -> Column:
+    return F.when(_absent(v), F.lit(f"missing {name}")).when(~P.is_integer(v), F.lit(f"non-integer {name}"))
 
 
 def classify_frames(frames: DataFrame) -> DataFrame:
@@ -81,148 +79,158 @@ def classify_frames(frames: DataFrame) -> DataFrame:
     ``reject_reason`` (null unless the frame is malformed or fails validation),
     ``kind`` (diff, snapshot or reset for frames that become messages, else null),
     ``prev_id``, ``final_id``, ``bids``, ``asks`` and ``ts_exchange_ms``.
+
+    The work is split into successive projections that refer to the previous
+    one's columns, so the payload is parsed once and each sub-object is looked up
+    once per row (Spark keeps a projection apart when inlining it would repeat an
+    expensive expression).
     """
-    v = P.parse_json(F.col("payload"))
-    obj = v.isNotNull() & P.looks_like_object(F.col("payload"))
+    base = frames.columns
     exch, chan = F.col("exchange"), F.col("channel")
     is_bws = (exch == BINANCE) & (chan == "ws")
     is_brest = (exch == BINANCE) & (chan == "rest")
     is_ows = (exch == OKX) & (chan == "ws")
 
+    # 1. parse once. The value comes out of a one-row generator: Spark never pushes
+    # a predicate on a generator's output below it, so later filters cannot copy
+    # the parse into every place the parsed value is used.
+    a = _fenced(frames.select(*base, P.parse_json(F.col("payload")).alias("_v")), base, ["_v"])
+    v = F.col("_v")
+
+    # 2. route; pick the object that holds ids and levels
     b_data = P.at(v, "$.data")
     o_data0 = P.at(v, "$.data[0]")
     o_event = F.try_variant_get(v, "$.event", "string")
     o_action = P.as_string(P.at(v, "$.action"))
-
+    obj = v.isNotNull() & P.looks_like_object(F.col("payload"))
+    b = a.select(
+        *base,
+        "_v",
+        F.when(is_bws, b_data).when(is_brest, v).when(is_ows, o_data0).alias("_body"),
+        P.has_key(v, "$.event").alias("_has_event"),
+        o_event.alias("_event"),
+        o_action.alias("_action"),
+        obj.alias("_obj"),
+    )
+    body = F.col("_body")
+    body_is_obj = P.is_object(body)
     route = (
         F.when(chan == "connect", F.lit("connect"))
         .when(chan == "disconnect", F.lit("disconnect"))
-        .when(is_bws, F.when(obj & P.is_object(b_data), F.lit("diff")).otherwise(F.lit("malformed")))
+        .when(is_bws, F.when(F.col("_obj") & body_is_obj, F.lit("diff")).otherwise(F.lit("malformed")))
         .when(
             is_brest,
-            F.when(obj & P.has_key(v, "$.lastUpdateId"), F.lit("snapshot")).otherwise(F.lit("malformed")),
+            F.when(F.col("_obj") & P.has_key(v, "$.lastUpdateId"), F.lit("snapshot")).otherwise(F.lit("malformed")),
         )
         .when(
             is_ows,
             F.when(F.col("payload") == F.lit("pong"), F.lit("pong"))
             .when(v.isNull(), F.lit("malformed"))
             .when(
-                P.has_key(v, "$.event"),
-                F.when(o_event.isin("subscribe", "unsubscribe"), F.lit("ack"))
+                F.col("_has_event"),
+                F.when(F.col("_event").isin("subscribe", "unsubscribe"), F.lit("ack"))
                 .when(
-                    (o_event == "notice")
+                    (F.col("_event") == "notice")
                     & F.coalesce(P.as_string(P.at(v, "$.code")) == OKX_SERVICE_NOTICE_CODE, F.lit(False)),
                     F.lit("service_notice"),
                 )
-                .when(o_event == "error", F.lit("subscribe_error"))
+                .when(F.col("_event") == "error", F.lit("subscribe_error"))
                 .otherwise(F.lit("malformed")),
             )
-            .when(P.is_object(o_data0) & (o_action == "snapshot"), F.lit("snapshot"))
-            .when(P.is_object(o_data0) & (o_action == "update"), F.lit("diff"))
+            .when(body_is_obj & (F.col("_action") == "snapshot"), F.lit("snapshot"))
+            .when(body_is_obj & (F.col("_action") == "update"), F.lit("diff"))
             .otherwise(F.lit("malformed")),
         )
         .otherwise(F.lit("malformed"))
     )
-
     malformed_reason = (
         F.when(F.col("payload").isNull(), F.lit("no payload"))
         .when(v.isNull(), F.lit("invalid json"))
         .when(is_bws, F.lit("no data object"))
         .when(is_brest, F.lit("no lastUpdateId"))
-        .when(is_ows & P.has_key(v, "$.event"), F.lit("unrecognized event"))
-        .when(is_ows & ~P.is_object(o_data0), F.lit("no data[0] object"))
+        .when(is_ows & F.col("_has_event"), F.lit("unrecognized event"))
+        .when(is_ows & ~body_is_obj, F.lit("no data[0] object"))
         .when(is_ows, F.lit("unrecognized action"))
         .otherwise(F.lit("unknown venue or channel"))
     )
+    c = b.select(*base, "_v", "_body", route.alias("route"), malformed_reason.alias("_malformed"))
 
-    # binance diff: data.U, data.u, data.b, data.a, optional data.E
-    bU, bu, bE = P.at(b_data, "$.U"), P.at(b_data, "$.u"), P.at(b_data, "$.E")
-    bb_reason, bb, _ = _side_checks(b_data, "b", exact_two=True)
-    ba_reason, ba, _ = _side_checks(b_data, "a", exact_two=True)
-    bdiff_reason = _first_reason(
-        F.when(_absent(bU), F.lit("missing U")).when(~P.is_integer(bU), F.lit("non-integer U")),
-        F.when(_absent(bu), F.lit("missing u")).when(~P.is_integer(bu), F.lit("non-integer u")),
-        bb_reason,
-        ba_reason,
-        F.when(~_absent(bE) & ~P.is_integer(bE), F.lit("non-integer E")),
-    )
-
-    # binance REST snapshot: lastUpdateId, bids, asks
-    lu = P.at(v, "$.lastUpdateId")
-    sb_reason, sb, _ = _side_checks(v, "bids", exact_two=True)
-    sa_reason, sa, _ = _side_checks(v, "asks", exact_two=True)
-    bsnap_reason = _first_reason(
-        F.when(_absent(lu), F.lit("missing lastUpdateId")).when(~P.is_integer(lu), F.lit("non-integer lastUpdateId")),
-        sb_reason,
-        sa_reason,
-    )
-
-    # okx push: data[0].seqId, prevSeqId (updates only), bids, asks, optional ts
-    oseq, oprev, ots = P.at(o_data0, "$.seqId"), P.at(o_data0, "$.prevSeqId"), P.at(o_data0, "$.ts")
-    ob_reason, ob, _ = _side_checks(o_data0, "bids", exact_two=False)
-    oa_reason, oa, _ = _side_checks(o_data0, "asks", exact_two=False)
-    okx_common = [
-        F.when(_absent(oseq), F.lit("missing seqId")).when(~P.is_integer(oseq), F.lit("non-integer seqId")),
-    ]
-    okx_tail = [ob_reason, oa_reason, F.when(~_absent(ots) & ~P.is_integer(ots), F.lit("non-integer ts"))]
-    odiff_reason = _first_reason(
-        *okx_common,
-        F.when(_absent(oprev), F.lit("missing prevSeqId")).when(~P.is_integer(oprev), F.lit("non-integer prevSeqId")),
-        *okx_tail,
+    # 3. the raw fields of a diff or snapshot, by venue
+    r = F.col("route")
+    typed_route = r.isin("diff", "snapshot")
+    bid_path = F.when(is_bws, F.lit("b")).otherwise(F.lit("bids"))
+    d = c.select(
+        *base,
+        "route",
+        "_malformed",
+        F.when(typed_route & is_bws, P.at(body, "$.U")).when(typed_route & is_ows, P.at(body, "$.prevSeqId")).alias("_first"),
+        F.when(typed_route & is_bws, P.at(body, "$.u"))
+        .when(typed_route & is_brest, P.at(body, "$.lastUpdateId"))
+        .when(typed_route & is_ows, P.at(body, "$.seqId"))
+        .alias("_last"),
+        F.when(typed_route & is_bws, P.at(body, "$.E")).when(typed_route & is_ows, P.at(body, "$.ts")).alias("_time"),
+        F.when(typed_route & is_bws, P.at(body, "$.b")).when(typed_route, P.at(body, "$.bids")).alias("_bids_any"),
+        F.when(typed_route & is_bws, P.at(body, "$.a")).when(typed_route, P.at(body, "$.asks")).alias("_asks_any"),
+        F.when(typed_route & is_bws, P.level_array(body, "$.b")).when(typed_route, P.level_array(body, "$.bids")).alias("_bids_raw"),
+        F.when(typed_route & is_bws, P.level_array(body, "$.a")).when(typed_route, P.level_array(body, "$.asks")).alias("_asks_raw"),
+        bid_path.alias("_bid_name"),
     )
-    osnap_reason = _first_reason(*okx_common, *okx_tail)
 
-    r = F.col("route")
+    # 4. validate and type
+    first, last, time = F.col("_first"), F.col("_last"), F.col("_time")
+    exact_two = exch == BINANCE
+    bids_reason_b = _side_reason(F.col("_bids_any"), F.col("_bids_raw"), "b", exact_two)
+    asks_reason_b = _side_reason(F.col("_asks_any"), F.col("_asks_raw"), "a", exact_two)
+    bids_reason = _side_reason(F.col("_bids_any"), F.col("_bids_raw"), "bids", exact_two)
+    asks_reason = _side_reason(F.col("_asks_any"), F.col("_asks_raw"), "asks", exact_two)
+    time_reason = F.when(~_absent(time) & ~P.is_integer(time), F.when(is_bws, F.lit("non-integer E")).otherwise(F.lit("non-integer ts")))
     reject = (
-        F.when(r == "malformed", malformed_reason)
-        .when(is_bws & (r == "diff"), bdiff_reason)
-        .when(is_brest & (r == "snapshot"), bsnap_reason)
-        .when(is_ows & (r == "diff"), odiff_reason)
-        .when(is_ows & (r == "snapshot"), osnap_reason)
+        F.when(r == "malformed", F.col("_malformed"))
+        .when(
+            is_bws & (r == "diff"),
+            F.coalesce(_id_reason(first, "U"), _id_reason(last, "u"), bids_reason_b, asks_reason_b, time_reason),
+        )
+        .when(is_brest & (r == "snapshot"), F.coalesce(_id_reason(last, "lastUpdateId"), bids_reason, asks_reason))
+        .when(
+            is_ows & (r == "diff"),
+            F.coalesce(_id_reason(last, "seqId"), _id_reason(first, "prevSeqId"), bids_reason, asks_reason, time_reason),
+        )
+        .when(is_ows & (r == "snapshot"), F.coalesce(_id_reason(last, "seqId"), bids_reason, asks_reason, time_reason))
     )
-    rj = F.col("reject_reason")
-    valid = rj.isNull()
+    e = d.select(*base, "route", "_first", "_last", "_time", "_bids_raw", "_asks_raw", reject.alias("reject_reason"))
+    valid = F.col("reject_reason").isNull()
     kind = (
         F.when(r == "connect", F.lit("reset"))
         .when(valid & (r == "diff"), F.lit("diff"))
         .when(valid & (r == "snapshot"), F.lit("snapshot"))
     )
-    k = F.col("kind")
-    prev_id = (
-        F.when((k == "diff") & is_bws, P.integer_value(bU) - 1)
-        .when((k == "diff") & is_ows, P.integer_value(oprev))
-    )
-    final_id = (
-        F.when((k == "diff") & is_bws, P.integer_value(bu))
-        .when((k == "snapshot") & is_brest, P.integer_value(lu))
-        .when(k.isin("diff", "snapshot") & is_ows, P.integer_value(oseq))
-    )
-    bids = (
-        F.when((k == "diff") & is_bws, bb)
-        .when((k == "snapshot") & is_brest, sb)
-        .when(k.isin("diff", "snapshot") & is_ows, ob)
-        .cast(LEVELS)
-    )
-    asks = (
-        F.when((k == "diff") & is_bws, ba)
-        .when((k == "snapshot") & is_brest, sa)
-        .when(k.isin("diff", "snapshot") & is_ows, oa)
-        .cast(LEVELS)
-    )
-    ts_exchange_ms = (
-        F.when((k == "diff") & is_bws, P.integer_value(bE))
-        .when(k.isin("diff", "snapshot") & is_ows, P.integer_value(ots))
-    )
-    return (
-        frames.withColumn("route", route)
-        .withColumn("reject_reason", reject)
-        .withColumn("kind", kind)
-        .withColumn("prev_id", prev_id)
-        .withColumn("final_id", final_id)
-        .withColumn("bids", bids)
-        .withColumn("asks", asks)
-        .withColumn("ts_exchange_ms", ts_exchange_ms)
+    is_msg = valid & typed_route
+    out = e.select(
+        *base,
+        "route",
+        "reject_reason",
+        kind.alias("kind"),
+        F.when(is_msg & (r == "diff") & is_bws, P.integer_value(first) - 1)
+        .when(is_msg & (r == "diff"), P.integer_value(first))
+        .alias("prev_id"),
+        F.when(is_msg, P.integer_value(last)).alias("final_id"),
+        F.when(is_msg, P.typed_levels(F.col("_bids_raw"))).cast(LEVELS).alias("bids"),
+        F.when(is_msg, P.typed_levels(F.col("_asks_raw"))).cast(LEVELS).alias("asks"),
+        F.when(is_msg, P.integer_value(time)).alias("ts_exchange_ms"),
     )
+    # Filters downstream (on kind, route or reject_reason) stop at this fence and
+    # test the computed values instead of re-deriving them from the payload.
+    return _fenced(out, base, [c for c in out.columns if c not in base])
+
+
+def _fenced(df: DataFrame, keep: list[str], fenced: list[str]) -> DataFrame:
+    """Pass ``fenced`` columns through a one-row ``inline`` generator.
+
+    The rows are unchanged; the generator only stops the optimizer from pushing
+    predicates on those columns below this point.
+    """
+    packed = F.array(F.struct(*[F.col(c) for c in fenced]))
+    return df.select(*keep, F.inline(packed))
 
 
 def route_frames(frames: DataFrame) -> DataFrame:
@@ -285,6 +293,16 @@ def messages_from_classified(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("kind").isNotNull()).select(*MESSAGE_COLUMNS)
 
 
+def distinct_messages(classified: DataFrame) -> DataFrame:
+    """Messages of classified frames with re-shipped copies removed (one per capture_id)."""
+    return (
+        classified.filter(F.col("kind").isNotNull())
+        .select("capture_id", *MESSAGE_COLUMNS)
+        .distinct()
+        .drop("capture_id")
+    )
+
+
 def normalize_feeds(frames: DataFrame) -> DataFrame:
     """Merge both venues into one message table of diffs, snapshots and resets.
 

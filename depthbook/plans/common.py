@@ -25,8 +25,14 @@ def classified_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The merged message table of both venues (diffs, snapshots, resets)."""
-    return normalize.messages_from_classified(classified_frames(spark, tables_dir))
+    """The merged message table of both venues (diffs, snapshots, resets), one row per capture.
+
+    Frames are parsed first and the typed rows deduplicated, so the shuffle carries
+    typed columns instead of payload text, and every consumer of the messages in
+    one plan (sequencer and book rebuild) reuses that single shuffle.
+    """
+    frames = read_frames_table(spark, tables_dir)
+    return normalize.distinct_messages(normalize.classify_frames(frames))
 
 
 def sequencer_run(spark: SparkSession, tables_dir: str, msgs: DataFrame | None = None) -> DataFrame:
@@ -63,3 +69,14 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
         base = spark.sparkContext.getCheckpointDir() or base
     path = os.path.join(base.replace("file:", "", 1) if base.startswith("file:") else base, f"{purpose}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a zstd Parquet table in a new scratch folder and read it back.
+
+    Used for the tables a job must leave behind (messages, verdicts, rejects, ...);
+    the write also cuts the lineage of everything downstream.
+    """
+    path = scratch_dir(spark, name)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
+    return spark.read.parquet(path)

@@ -1,12 +1,192 @@
-"""One function per report or job, each taking (spark, tables_dir)."""
+"""Reports and jobs over a folder of recorded tables, one function each.
+
+Every function takes ``(spark, tables_dir)`` and returns a DataFrame. Functions
+whose job is to leave a table behind (messages, verdicts, rejects, books, the
+lake) write it under the session's shared scratch folder first.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from depthbook.operators import book as B
+from depthbook.operators import checks, normalize, sequence
 from depthbook.plans import common
+from depthbook.plans import lake_jobs
+from depthbook.schemas import DEFAULT_DEPTH
+from depthbook.sources import frames as frames_io
+from depthbook.sources import lake as lake_io
+
+# -- scans ------------------------------------------------------------------------------
+
+
+def read_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored frame (copies included) with its microsecond receive timestamp."""
+    return frames_io.with_receive_timestamp(frames_io.read_frames_table(spark, tables_dir))
+
+
+def dedupe_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per capture_id; the removed-copy counts per instrument are written beside."""
+    frames = frames_io.read_frames_table(spark, tables_dir)
+    common.written(spark, frames_io.removed_copy_counts(frames), "removed_copies")
+    return frames_io.dedupe_captures(frames)
+
+
+# -- normalizing the feeds ---------------------------------------------------------------
+
+
+def route_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kind of every distinct frame."""
+    return normalize.route_frames(common.distinct_frames(spark, tables_dir))
+
+
+def normalize_binance_diffs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return normalize.normalize_binance_diffs(common.distinct_frames(spark, tables_dir))
+
+
+def normalize_binance_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return normalize.normalize_binance_snapshots(common.distinct_frames(spark, tables_dir))
+
+
+def normalize_okx_diffs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return normalize.normalize_okx_diffs(common.distinct_frames(spark, tables_dir))
+
+
+def normalize_okx_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return normalize.normalize_okx_snapshots(common.distinct_frames(spark, tables_dir))
+
+
+def quarantine_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected frames with reason and first 200 characters, written as the rejects table."""
+    return common.written(spark, normalize.quarantine_frames(common.distinct_frames(spark, tables_dir)), "rejects")
+
+
+def normalize_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged message table of both venues, written as the messages table."""
+    return common.written(spark, common.messages(spark, tables_dir), "messages")
+
+
+# -- sequencing --------------------------------------------------------------------------
+
+
+def split_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sequence.split_sessions(common.messages(spark, tables_dir)).select(
+        "exchange", "symbol", "arrival_seq", "kind", "session"
+    )
+
+
+def detect_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sequence.detect_gaps(common.messages(spark, tables_dir))
+
+
+def sequence_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict of every message, written as the verdicts table."""
+    return common.written(spark, sequence.sequence_messages(common.messages(spark, tables_dir)), "verdicts")
+
+
+def align_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sequence.align_snapshots(common.sequencer_run(spark, tables_dir))
+
+
+def replay_buffer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sequence.replay_buffer(common.sequencer_run(spark, tables_dir))
+
+
+def recovery_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sequence.recovery_episodes(common.verdicts(spark, tables_dir))
+
+
+def epoch_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sequence.epoch_spans(common.verdicts(spark, tables_dir))
+
+
+def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sequence.session_summary(common.verdicts(spark, tables_dir))
+
+
+# -- books -------------------------------------------------------------------------------
+
+
+def level_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    msgs = common.messages(spark, tables_dir)
+    return B.level_changes(msgs, sequence.run_sequencer(msgs))
+
+
+def merge_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All level writes merged into a persisted book table (last write per price wins)."""
+    msgs = common.messages(spark, tables_dir)
+    changes = B.level_changes(msgs, sequence.run_sequencer(msgs))
+    table = B.merge_book_table(spark, changes, common.scratch_dir(spark, "book_table"))
+    return table.select("exchange", "symbol", "epoch", "side", "price", "qty")
+
+
+def full_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full-depth book of every instrument LIVE at the end of the input."""
+    msgs = common.messages(spark, tables_dir)
+    run = sequence.run_sequencer(msgs)
+    verdicts = sequence.verdicts_of(run)
+    open_epochs = B.final_live_epochs(verdicts)
+    # Only the open epochs' writes are exploded and merged.
+    scoped_run = run.join(open_epochs, ["exchange", "symbol", "epoch"], "left_semi")
+    merged = B.merge_levels(B.level_changes(msgs, scoped_run))
+    return B.full_book(merged, verdicts)
+
+
+def top_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best 20 levels per side of each epoch's final book."""
+    msgs = common.messages(spark, tables_dir)
+    return B.top_levels(B.merge_levels(B.level_changes(msgs, sequence.run_sequencer(msgs))), DEFAULT_DEPTH)
+
+
+def book_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full-depth book at every whole UTC minute of each instrument's span."""
+    msgs = common.messages(spark, tables_dir)
+    run = sequence.run_sequencer(msgs)
+    return B.book_as_of(msgs, run, B.minute_requests(sequence.verdicts_of(run)))
 
 
 def reconstruct_books(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top-20 book rows after every applied diff or snapshot of every instrument."""
-    return common.books(spark, tables_dir)
+    """Top-20 book rows after every applied diff or snapshot, written as the books table."""
+    return common.written(spark, common.books(spark, tables_dir), "books")
+
+
+def flatten_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flat top-20 rows shown slot by slot (40 rows per book row)."""
+    flat = B.flatten_book(common.books(spark, tables_dir))
+    header = ["exchange", "symbol", "arrival_seq", "ts_exchange_ms", "ts_local_ns", "ts_wall_ns", "last_applied_id"]
+    return B.flat_slots(flat, header)
+
+
+def partition_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.partition_keys(common.books(spark, tables_dir))
+
+
+def crossed_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.crossed_books(B.flatten_book(common.books(spark, tables_dir)))
+
+
+def reconcile_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Differences between rebuilt books and live snapshots; per-snapshot results are written beside."""
+    msgs = common.messages(spark, tables_dir)
+    diffs, results = checks.reconcile(msgs, sequence.run_sequencer(msgs), DEFAULT_DEPTH)
+    common.written(spark, results, "reconcile_results")
+    return diffs
+
+
+# -- the lake ----------------------------------------------------------------------------
+
+
+def write_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the flat top-20 rows to a lake and read it back slot by slot."""
+    path = common.scratch_dir(spark, "lake")
+    lake_io.write_lake(B.flatten_book(common.books(spark, tables_dir)), path)
+    return lake_io.lake_slots(lake_io.read_lake(spark, path))
+
+
+def frames_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the frames-to-lake job into a scratch folder and read the lake back."""
+    out = common.scratch_dir(spark, "frames_to_lake")
+    paths = lake_jobs.frames_to_lake(spark, tables_dir, out)
+    return lake_io.lake_slots(lake_io.read_lake(spark, paths["lake"]))
+

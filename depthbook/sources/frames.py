@@ -46,12 +46,14 @@ def read_frames_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_captures(frames: DataFrame) -> DataFrame:
-    """One row per ``capture_id``; copies are identical, so any one stands.
+    """One row per ``capture_id``; copies are identical in every column, so any one stands.
 
-    Spark runs this as a partial (map-side) aggregate followed by a shuffle on
-    ``capture_id``, which spreads evenly whatever the instrument mix.
+    Written as a full-row ``distinct``: Spark plans it as a hash aggregate with a
+    map-side partial step (copies collapse before the shuffle) and spreads rows
+    evenly over the shuffle whatever the instrument mix. Keeping columns through
+    ``first()`` instead would force a sort-based aggregate.
     """
-    return frames.dropDuplicates(["capture_id"])
+    return frames.distinct()
 
 
 def removed_copy_counts(frames: DataFrame) -> DataFrame:
