@@ -105,3 +105,62 @@ def typed_levels(levels: Column) -> Column:
             F.try_variant_get(F.get(lv, 1), "$", "string").try_cast(DEC).alias("qty"),
         ),
     )
+
+
+# -- levels as text --------------------------------------------------------------------
+# Validating on string arrays keeps the per-level work to native casts and one regex
+# per side instead of several VARIANT lookups per element.
+
+#: One decimal(18,8) token (see DECIMAL_18_8_TEXT).
+_TOKEN = r"[+-]?0*[0-9]{1,10}(?:\.[0-9]{0,8}0*)?"
+#: A space-separated run of such tokens (possibly empty).
+DECIMAL_TOKENS = rf"^(?:{_TOKEN}(?: {_TOKEN})*)?$"
+#: JSON types of a side whose every element is a string (or that is empty).
+_TEXT_SIDE_TYPES = ("ARRAY<ARRAY<STRING>>", "ARRAY<VOID>")
+
+
+def side_text(container: Column, path: str) -> Column:
+    """A side's levels as array<array<string>>; null when absent or not a list of lists."""
+    return F.try_variant_get(container, path, "array<array<string>>")
+
+
+def side_is_text(side: Column, exact_two: bool) -> Column:
+    """True when each level's price and quantity are JSON strings (not numbers).
+
+    For sides whose levels hold only strings this is one type check; levels with
+    extra non-string elements (allowed where only the first two count) fall back to
+    checking the first two elements of each level.
+    """
+    fast = F.coalesce(json_type(side).isin(*_TEXT_SIDE_TYPES), F.lit(False))
+    if exact_two:
+        return fast
+    slow = F.forall(
+        F.try_variant_get(side, "$", "array<array<variant>>"), lambda lv: is_string(F.get(lv, 0)) & is_string(F.get(lv, 1))
+    )
+    return fast | F.coalesce(slow, F.lit(False))
+
+
+def text_shape_ok(levels: Column, exact_two: bool) -> Column:
+    """Every level has exactly two (binance) or at least two (okx) elements."""
+    if exact_two:
+        return F.forall(levels, lambda lv: F.size(lv) == 2)
+    return F.forall(levels, lambda lv: F.size(lv) >= 2)
+
+
+def text_numbers_ok(levels: Column, exact_two: bool) -> Column:
+    """Prices and quantities are plain decimals that fit decimal(18,8) exactly.
+
+    The first two elements of every level are joined into one string (a null
+    element becomes an invalid token) and matched with a single regex.
+    """
+    pairs = F.flatten(levels) if exact_two else F.flatten(F.transform(levels, lambda lv: F.slice(lv, 1, 2)))
+    joined = F.array_join(pairs, " ", "\u0000")
+    return F.coalesce(F.regexp_like(joined, F.lit(DECIMAL_TOKENS)), F.lit(False))
+
+
+def typed_text_levels(levels: Column) -> Column:
+    """(price, qty) structs from the first two strings of every level, order kept."""
+    return F.transform(
+        levels,
+        lambda lv: F.struct(F.get(lv, 0).try_cast(DEC).alias("price"), F.get(lv, 1).try_cast(DEC).alias("qty")),
+    )

@@ -102,7 +102,8 @@ def _fold_epochs(rows: DataFrame, fold_fn, schema: str) -> DataFrame:
     """Group rows by epoch and run ``fold_fn`` over each group in apply order."""
     # Partition by epoch, then sort within partitions so every group reaches the
     # fold in apply order; the grouping below reuses this partitioning.
-    rows = rows.repartition("exchange", "symbol", "epoch").sortWithinPartitions(
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(n, "exchange", "symbol", "epoch").sortWithinPartitions(
         "exchange", "symbol", "epoch", "eff_seq", "sub"
     )
 

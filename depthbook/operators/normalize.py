@@ -58,13 +58,15 @@ def _absent(v: Column) -> Column:
 
 
 def _side_reason(raw_any: Column, raw: Column, name: str, exact_two: Column) -> Column:
-    """Why a side is unusable, or null when it is valid."""
-    shape_ok = F.when(exact_two, P.levels_shape_ok(raw, True)).otherwise(P.levels_shape_ok(raw, False))
+    """Why a side is unusable, or null when it is valid (``raw`` holds the levels as text)."""
+    shape_ok = F.when(exact_two, P.text_shape_ok(raw, True)).otherwise(P.text_shape_ok(raw, False))
+    is_text = F.when(exact_two, P.side_is_text(raw_any, True)).otherwise(P.side_is_text(raw_any, False))
+    numbers_ok = F.when(exact_two, P.text_numbers_ok(raw, True)).otherwise(P.text_numbers_ok(raw, False))
     return (
         F.when(_absent(raw_any), F.lit(f"missing {name}"))
         .when(raw.isNull(), F.lit(f"{name} not a list of levels"))
         .when(~shape_ok, F.lit(f"bad level shape in {name}"))
-        .when(~P.levels_numbers_ok(raw), F.lit(f"bad number in {name}"))
+        .when(~is_text | ~numbers_ok, F.lit(f"bad number in {name}"))
     )
 
 
@@ -158,7 +160,6 @@ def classify_frames(frames: DataFrame) -> DataFrame:
     # 3. the raw fields of a diff or snapshot, by venue
     r = F.col("route")
     typed_route = r.isin("diff", "snapshot")
-    bid_path = F.when(is_bws, F.lit("b")).otherwise(F.lit("bids"))
     d = c.select(
         *base,
         "route",
@@ -171,9 +172,8 @@ def classify_frames(frames: DataFrame) -> DataFrame:
         F.when(typed_route & is_bws, P.at(body, "$.E")).when(typed_route & is_ows, P.at(body, "$.ts")).alias("_time"),
         F.when(typed_route & is_bws, P.at(body, "$.b")).when(typed_route, P.at(body, "$.bids")).alias("_bids_any"),
         F.when(typed_route & is_bws, P.at(body, "$.a")).when(typed_route, P.at(body, "$.asks")).alias("_asks_any"),
-        F.when(typed_route & is_bws, P.level_array(body, "$.b")).when(typed_route, P.level_array(body, "$.bids")).alias("_bids_raw"),
-        F.when(typed_route & is_bws, P.level_array(body, "$.a")).when(typed_route, P.level_array(body, "$.asks")).alias("_asks_raw"),
-        bid_path.alias("_bid_name"),
+        F.when(typed_route & is_bws, P.side_text(body, "$.b")).when(typed_route, P.side_text(body, "$.bids")).alias("_bids_raw"),
+        F.when(typed_route & is_bws, P.side_text(body, "$.a")).when(typed_route, P.side_text(body, "$.asks")).alias("_asks_raw"),
     )
 
     # 4. validate and type
@@ -214,8 +214,8 @@ def classify_frames(frames: DataFrame) -> DataFrame:
         .when(is_msg & (r == "diff"), P.integer_value(first))
         .alias("prev_id"),
         F.when(is_msg, P.integer_value(last)).alias("final_id"),
-        F.when(is_msg, P.typed_levels(F.col("_bids_raw"))).cast(LEVELS).alias("bids"),
-        F.when(is_msg, P.typed_levels(F.col("_asks_raw"))).cast(LEVELS).alias("asks"),
+        F.when(is_msg, P.typed_text_levels(F.col("_bids_raw"))).cast(LEVELS).alias("bids"),
+        F.when(is_msg, P.typed_text_levels(F.col("_asks_raw"))).cast(LEVELS).alias("asks"),
         F.when(is_msg, P.integer_value(time)).alias("ts_exchange_ms"),
     )
     # Filters downstream (on kind, route or reject_reason) stop at this fence and
@@ -294,10 +294,16 @@ def messages_from_classified(classified: DataFrame) -> DataFrame:
 
 
 def distinct_messages(classified: DataFrame) -> DataFrame:
-    """Messages of classified frames with re-shipped copies removed (one per capture_id)."""
+    """Messages of classified frames with re-shipped copies removed (one per capture_id).
+
+    Rows are hash-partitioned by (exchange, symbol, arrival_seq) before the
+    distinct: copies share that key, so the distinct needs no further shuffle, and
+    a later join of the messages on the same key reuses this partitioning.
+    """
     return (
         classified.filter(F.col("kind").isNotNull())
         .select("capture_id", *MESSAGE_COLUMNS)
+        .repartition("exchange", "symbol", "arrival_seq")
         .distinct()
         .drop("capture_id")
     )

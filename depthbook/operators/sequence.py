@@ -71,9 +71,11 @@ def run_sequencer(messages: DataFrame) -> DataFrame:
     ``row_type`` 'verdict' (one per message) or 'replay' (one per diff replayed
     onto a straddling snapshot), with ``book_state`` added for verdict rows.
     """
-    ids = split_sessions(
-        messages.select("exchange", "symbol", "arrival_seq", "kind", "prev_id", "final_id", "ts_wall_ns")
-    ).select("exchange", "symbol", "session", "arrival_seq", _kind_code().alias("kind_code"), "prev_id", "final_id", "ts_wall_ns")
+    # An explicit partition count: the id columns are small, and adaptive execution
+    # would otherwise merge them into very few tasks for a CPU-bound fold.
+    n = fold_partitions(messages.sparkSession)
+    narrow = messages.select("exchange", "symbol", "arrival_seq", "kind", "prev_id", "final_id", "ts_wall_ns")
+    ids = split_sessions(narrow.repartition(n, "exchange", "symbol")).select("exchange", "symbol", "session", "arrival_seq", _kind_code().alias("kind_code"), "prev_id", "final_id", "ts_wall_ns")
     # The session window already hash-partitions by instrument; sorting within
     # partitions by (instrument, session, arrival_seq) satisfies the grouping's
     # required order, so each group reaches the fold in arrival order.
@@ -102,6 +104,11 @@ def run_sequencer(messages: DataFrame) -> DataFrame:
     return raw.withColumn("book_state", book_state)
 
 
+def fold_partitions(spark) -> int:
+    """Tasks for a Python fold stage: the session's shuffle partition count."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _const(value, n: int, arrow_type: str) -> pa.Array:
     return pa.array([value] * n, type=pa.int64() if arrow_type == "int64" else pa.string())
 

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from depthbook.operators import normalize, sequence
 from depthbook.operators.book import reconstruct_books as _reconstruct
 from depthbook.schemas import DEFAULT_DEPTH
-from depthbook.sources.frames import dedupe_captures, read_frames_table
+from depthbook.sources.frames import dedupe_captures, read_frames_table, spread_small_scan
 
 
 def distinct_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frames with re-shipped copies removed (one row per capture_id)."""
-    return dedupe_captures(read_frames_table(spark, tables_dir))
+    return dedupe_captures(spread_small_scan(read_frames_table(spark, tables_dir)))
 
 
 def classified_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     typed columns instead of payload text, and every consumer of the messages in
     one plan (sequencer and book rebuild) reuses that single shuffle.
     """
-    frames = read_frames_table(spark, tables_dir)
+    frames = spread_small_scan(read_frames_table(spark, tables_dir))
     return normalize.distinct_messages(normalize.classify_frames(frames))
 
 
@@ -45,9 +45,19 @@ def verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sequence.verdicts_of(sequencer_run(spark, tables_dir))
 
 
+def messages_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message table written once to shared scratch storage and read back.
+
+    Both the sequencer and the book rebuild read the messages; reading a written
+    table parses every payload once (instead of once per consumer) and cuts the
+    lineage, so a lost executor never forces a re-parse of the raw frames.
+    """
+    return written(spark, messages(spark, tables_dir), "messages")
+
+
 def books(spark: SparkSession, tables_dir: str, depth: int = DEFAULT_DEPTH) -> DataFrame:
     """Top-N book rows after every applied message."""
-    msgs = messages(spark, tables_dir)
+    msgs = messages_table(spark, tables_dir)
     return _reconstruct(msgs, sequence.run_sequencer(msgs), depth)
 
 
