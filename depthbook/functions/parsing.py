@@ -111,10 +111,6 @@ def typed_levels(levels: Column) -> Column:
 # Validating on string arrays keeps the per-level work to native casts and one regex
 # per side instead of several VARIANT lookups per element.
 
-#: One decimal(18,8) token (see DECIMAL_18_8_TEXT).
-_TOKEN = r"[+-]?0*[0-9]{1,10}(?:\.[0-9]{0,8}0*)?"
-#: A space-separated run of such tokens (possibly empty).
-DECIMAL_TOKENS = rf"^(?:{_TOKEN}(?: {_TOKEN})*)?$"
 #: JSON types of a side whose every element is a string (or that is empty).
 _TEXT_SIDE_TYPES = ("ARRAY<ARRAY<STRING>>", "ARRAY<VOID>")
 
@@ -150,12 +146,13 @@ def text_shape_ok(levels: Column, exact_two: bool) -> Column:
 def text_numbers_ok(levels: Column, exact_two: bool) -> Column:
     """Prices and quantities are plain decimals that fit decimal(18,8) exactly.
 
-    The first two elements of every level are joined into one string (a null
-    element becomes an invalid token) and matched with a single regex.
+    The first two elements of every level are flattened into one list of strings
+    and each is matched on its own (a null element fails the check). One regex over
+    the joined list would recurse once per token in the JVM's regex engine and can
+    exhaust the stack on a 400-level snapshot.
     """
     pairs = F.flatten(levels) if exact_two else F.flatten(F.transform(levels, lambda lv: F.slice(lv, 1, 2)))
-    joined = F.array_join(pairs, " ", "\u0000")
-    return F.coalesce(F.regexp_like(joined, F.lit(DECIMAL_TOKENS)), F.lit(False))
+    return F.coalesce(F.forall(pairs, lambda x: F.regexp_like(x, F.lit(DECIMAL_18_8_TEXT))), F.lit(False))
 
 
 def typed_text_levels(levels: Column) -> Column:
