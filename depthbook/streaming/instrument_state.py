@@ -1,0 +1,109 @@
+"""Per-instrument streaming state: sequencer, book and buffered diff levels.
+
+Each micro-batch hands an instrument's new frames to :func:`fold_instrument`,
+which sorts them by ``arrival_seq`` and continues from the state left by the
+previous batch. A frame at or below the highest ``arrival_seq`` of an earlier
+batch is late input: reported, never applied.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+
+from depthbook.operators import folds
+
+#: One output row per event: 'frame' (every frame), 'verdict' (every message),
+#: 'book' (every APPLIED message) and 'late' (frames that arrived too late).
+EVENT_SCHEMA = (
+    "row_type string, exchange string, symbol string, arrival_seq bigint, capture_id bigint, channel string, "
+    "route string, kind string, status string, book_state string, last_applied_id bigint, epoch bigint, "
+    "ts_exchange_ms bigint, ts_local_ns bigint, ts_wall_ns bigint, "
+    "bid_p array<bigint>, bid_q array<bigint>, ask_p array<bigint>, ask_q array<bigint>"
+)
+STATE_SCHEMA = "blob string"
+
+_COLUMNS = [f.strip().split(" ")[0] for f in EVENT_SCHEMA.split(",")]
+
+
+def _lst(x) -> list[int]:
+    return [] if x is None else [int(v) for v in x]
+
+
+def fold_instrument(key: tuple, batches: Iterator[pd.DataFrame], state, depth: int) -> Iterator[pd.DataFrame]:
+    """Advance one instrument's state over a micro-batch and emit its events."""
+    exchange, symbol = key
+    if state.exists:
+        st = json.loads(state.get[0])
+        seq = folds.Sequencer.from_state(st["seq"])
+        book = folds.Book.from_state(st["book"])
+        buffered = {int(k): v for k, v in st["levels"].items()}
+        high = st["high"]
+    else:
+        seq, book, buffered, high = folds.Sequencer(), folds.Book(), {}, None
+
+    frames = pd.concat(list(batches), ignore_index=True).sort_values(["arrival_seq", "capture_id"])
+    frames = frames.drop_duplicates(subset=["capture_id"])
+    out: dict[str, list] = {c: [] for c in _COLUMNS}
+
+    def emit(row_type, r, **kw):
+        out["row_type"].append(row_type)
+        out["exchange"].append(exchange)
+        out["symbol"].append(symbol)
+        out["arrival_seq"].append(int(r.arrival_seq))
+        out["capture_id"].append(int(r.capture_id))
+        out["channel"].append(r.channel)
+        out["route"].append(r.route)
+        out["kind"].append(r.kind)
+        out["ts_exchange_ms"].append(None if pd.isna(r.ts_exchange_ms) else int(r.ts_exchange_ms))
+        out["ts_local_ns"].append(int(r.ts_local_ns))
+        out["ts_wall_ns"].append(int(r.ts_wall_ns))
+        for c in ("status", "book_state", "last_applied_id", "epoch", "bid_p", "bid_q", "ask_p", "ask_q"):
+            out[c].append(kw.get(c))
+
+    batch_high = high
+    for r in frames.itertuples(index=False):
+        s = int(r.arrival_seq)
+        if high is not None and s <= high:
+            emit("late", r)
+            continue
+        batch_high = s if batch_high is None else max(batch_high, s)
+        emit("frame", r)
+        if r.kind is None or (isinstance(r.kind, float) and pd.isna(r.kind)):
+            continue
+        kind = folds.KIND_CODES[r.kind]
+        prev = int(r.prev_id) if kind == folds.DIFF else 0
+        final = int(r.final_id) if kind != folds.RESET else 0
+        status = seq.step(s, kind, prev, final)[0]
+        levels = (_lst(r.bid_p), _lst(r.bid_q), _lst(r.ask_p), _lst(r.ask_q))
+        if kind == folds.DIFF and status in (folds.BUFFERED, folds.GAP_DETECTED):
+            buffered[s] = levels
+        book_row = None
+        if status == folds.APPLIED:
+            if kind == folds.SNAPSHOT:
+                book.load_snapshot(*levels)
+                for dseq, _, _, _, _, rst in seq.replays:
+                    if rst == folds.APPLIED:
+                        book.apply_diff(*buffered[dseq])
+            else:
+                book.apply_diff(*levels)
+            bp, bq, ap, aq = book.top(depth)
+            book_row = dict(bid_p=bp, bid_q=bq, ask_p=ap, ask_q=aq)
+        seq.replays = []
+        if len(buffered) > seq.buffer.n:
+            keep = set(seq.buffer.seq[: seq.buffer.n].tolist())
+            buffered = {k: v for k, v in buffered.items() if k in keep}
+        label = "LIVE" if seq.live else ("RESYNCING" if seq.live_seen else "BUFFERING")
+        common = dict(status=status, book_state=label, last_applied_id=seq.checkpoint, epoch=seq.epoch)
+        emit("verdict", r, **common)
+        if book_row is not None:
+            emit("book", r, **common, **book_row)
+        if kind == folds.RESET:
+            book = folds.Book()
+
+    state.update(
+        (json.dumps({"seq": seq.to_state(), "book": book.to_state(), "levels": {str(k): v for k, v in buffered.items()}, "high": batch_high}),)
+    )
+    yield pd.DataFrame(out, columns=_COLUMNS)
