@@ -3,7 +3,9 @@
 Each micro-batch hands an instrument's new frames to :func:`fold_instrument`,
 which sorts them by ``arrival_seq`` and continues from the state left by the
 previous batch. A frame at or below the highest ``arrival_seq`` of an earlier
-batch is late input: reported, never applied.
+batch is late input: reported, never applied. A copy of a frame already processed
+(same ``arrival_seq`` as one of the instrument's recent frames) is dropped; the
+set of recent sequence numbers kept for that check is bounded.
 """
 
 from __future__ import annotations
@@ -25,6 +27,10 @@ EVENT_SCHEMA = (
 )
 STATE_SCHEMA = "blob string"
 
+#: How many recently processed sequence numbers an instrument remembers to tell a
+#: re-shipped copy (dropped) from a late frame (reported).
+RECENT_SEQS = 100_000
+
 _COLUMNS = [f.strip().split(" ")[0] for f in EVENT_SCHEMA.split(",")]
 
 
@@ -41,8 +47,10 @@ def fold_instrument(key: tuple, batches: Iterator[pd.DataFrame], state, depth: i
         book = folds.Book.from_state(st["book"])
         buffered = {int(k): v for k, v in st["levels"].items()}
         high = st["high"]
+        recent = st["recent"]
     else:
-        seq, book, buffered, high = folds.Sequencer(), folds.Book(), {}, None
+        seq, book, buffered, high, recent = folds.Sequencer(), folds.Book(), {}, None, []
+    seen = set(recent)
 
     frames = pd.concat(list(batches), ignore_index=True).sort_values(["arrival_seq", "capture_id"])
     frames = frames.drop_duplicates(subset=["capture_id"])
@@ -67,9 +75,11 @@ def fold_instrument(key: tuple, batches: Iterator[pd.DataFrame], state, depth: i
     for r in frames.itertuples(index=False):
         s = int(r.arrival_seq)
         if high is not None and s <= high:
-            emit("late", r)
+            if s not in seen:
+                emit("late", r)
             continue
         batch_high = s if batch_high is None else max(batch_high, s)
+        recent.append(s)
         emit("frame", r)
         if r.kind is None or (isinstance(r.kind, float) and pd.isna(r.kind)):
             continue
@@ -103,7 +113,13 @@ def fold_instrument(key: tuple, batches: Iterator[pd.DataFrame], state, depth: i
         if kind == folds.RESET:
             book = folds.Book()
 
-    state.update(
-        (json.dumps({"seq": seq.to_state(), "book": book.to_state(), "levels": {str(k): v for k, v in buffered.items()}, "high": batch_high}),)
-    )
+    recent = recent[-RECENT_SEQS:]
+    blob = {
+        "seq": seq.to_state(),
+        "book": book.to_state(),
+        "levels": {str(k): v for k, v in buffered.items()},
+        "high": batch_high,
+        "recent": recent,
+    }
+    state.update((json.dumps(blob),))
     yield pd.DataFrame(out, columns=_COLUMNS)
