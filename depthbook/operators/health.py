@@ -64,7 +64,9 @@ def feed_uptime(frames: DataFrame) -> DataFrame:
     A connect starts a connected stretch that lasts until the next disconnect (or
     the feed's last frame); a disconnect while down changes nothing.
     """
-    span = frames.groupBy(*KEY).agg(F.min("ts_wall_ns").alias("first_ns"), F.max("ts_wall_ns").alias("last_ns"))
+    span = frames.groupBy(*KEY).agg(
+        F.min_by("ts_wall_ns", "arrival_seq").alias("first_ns"), F.max_by("ts_wall_ns", "arrival_seq").alias("last_ns")
+    )
     marks = frames.filter(F.col("channel").isin("connect", "disconnect")).select(*KEY, "arrival_seq", "channel", "ts_wall_ns")
     w = Window.partitionBy(*KEY).orderBy("arrival_seq")
     up = (
@@ -221,7 +223,7 @@ def feed_health_daily(
     )
     keys = [*KEY, "day"]
     days = (
-        fr.select(*keys)
+        frames.select(*KEY, day_ns.alias("day"))
         .unionByName(log.filter(F.col("kind") == "incident").select(*KEY, utc_day("ts").alias("day")))
         .distinct()
     )
@@ -250,3 +252,63 @@ def upsert_daily(spark, daily: DataFrame, table_path: str) -> DataFrame:
     )
     cols = daily.columns
     return spark.read.schema(daily.schema).parquet(table_path).select(*cols)
+
+
+#: Reference SQL (DuckDB): registry against captures.
+REGISTRY_COVERAGE_SQL = """
+WITH f AS (SELECT exchange, symbol, count(*) AS frames FROM (SELECT DISTINCT * FROM frames) GROUP BY exchange, symbol),
+     r AS (SELECT exchange, symbol, count(*) AS registrations, bool_or(enabled) AS enabled FROM instruments GROUP BY exchange, symbol)
+SELECT coalesce(r.exchange, f.exchange) AS exchange,
+       coalesce(r.symbol, f.symbol) AS symbol,
+       coalesce(r.registrations, 0) AS registrations,
+       r.enabled AS enabled,
+       coalesce(f.frames, 0) AS frames,
+       CASE WHEN coalesce(r.registrations, 0) = 0 AND coalesce(f.frames, 0) > 0 THEN 'UNREGISTERED'
+            WHEN coalesce(r.enabled, false) AND coalesce(f.frames, 0) = 0 THEN 'IDLE'
+            WHEN coalesce(r.registrations, 0) > 0 AND NOT coalesce(r.enabled, false) AND coalesce(f.frames, 0) > 0
+                 THEN 'DISABLED_ACTIVE' END AS problem
+FROM r FULL OUTER JOIN f ON r.exchange = f.exchange AND r.symbol = f.symbol
+"""
+
+#: Reference SQL: share of observed time with the connection up.
+FEED_UPTIME_SQL = """
+WITH f AS (SELECT DISTINCT capture_id, exchange, symbol, arrival_seq, channel, ts_wall_ns FROM frames),
+     span AS (SELECT exchange, symbol, arg_min(ts_wall_ns, arrival_seq) AS first_ns, arg_max(ts_wall_ns, arrival_seq) AS last_ns
+              FROM f GROUP BY exchange, symbol),
+     m AS (SELECT exchange, symbol, channel, ts_wall_ns,
+                  lead(ts_wall_ns) OVER (PARTITION BY exchange, symbol ORDER BY arrival_seq) AS next_ns
+           FROM f WHERE channel IN ('connect', 'disconnect')),
+     up AS (SELECT m.exchange, m.symbol, sum(coalesce(m.next_ns, span.last_ns) - m.ts_wall_ns) AS up_ns
+            FROM m JOIN span ON m.exchange = span.exchange AND m.symbol = span.symbol
+            WHERE m.channel = 'connect' GROUP BY m.exchange, m.symbol)
+SELECT span.exchange, span.symbol,
+       (last_ns - first_ns) / 1e9 AS observed_s,
+       coalesce(up_ns, 0) / 1e9 AS connected_s,
+       CASE WHEN last_ns - first_ns > 0 THEN (coalesce(up_ns, 0) / 1e9) / ((last_ns - first_ns) / 1e9) END AS uptime
+FROM span LEFT JOIN up ON span.exchange = up.exchange AND span.symbol = up.symbol
+"""
+
+#: Reference SQL: disconnects in a row since the last received message.
+RECONNECT_STREAKS_SQL = """
+WITH f AS (SELECT DISTINCT capture_id, exchange, symbol, arrival_seq, channel FROM frames
+           WHERE channel IN ('ws', 'rest', 'disconnect')),
+     m AS (SELECT *, sum(CASE WHEN channel IN ('ws', 'rest') THEN 1 ELSE 0 END)
+                       OVER (PARTITION BY exchange, symbol ORDER BY arrival_seq ROWS UNBOUNDED PRECEDING) AS since_msg
+           FROM f),
+     d AS (SELECT exchange, symbol, arrival_seq,
+                  row_number() OVER (PARTITION BY exchange, symbol, since_msg ORDER BY arrival_seq) AS streak
+           FROM m WHERE channel = 'disconnect')
+SELECT exchange, symbol, arrival_seq, streak, streak >= 10 AS budget_exhausted FROM d
+"""
+
+#: Reference SQL: gaps between signs of life longer than the venue allows.
+FEED_SILENCES_SQL = """
+WITH f AS (SELECT DISTINCT capture_id, exchange, symbol, ts_wall_ns FROM frames WHERE channel IN ('ws', 'rest')),
+     l AS (SELECT exchange, symbol, ts_wall_ns AS start_ns,
+                  lead(ts_wall_ns) OVER (PARTITION BY exchange, symbol ORDER BY ts_wall_ns) AS end_ns FROM f),
+     v AS (SELECT exchange, CAST(coalesce(watchdog_timeout_s, ping_interval_s + pong_timeout_s) * 1e9 AS BIGINT) AS limit_ns
+           FROM venues)
+SELECT l.exchange, l.symbol, l.start_ns, l.end_ns, (l.end_ns - l.start_ns) / 1e9 AS silence_s
+FROM l JOIN v ON l.exchange = v.exchange
+WHERE l.end_ns - l.start_ns > v.limit_ns
+"""

@@ -345,3 +345,65 @@ def state_timeline(samples: DataFrame) -> DataFrame:
     return runs.select(
         "exchange", "symbol", "state", "start_ts", F.coalesce(F.lead("start_ts").over(wr), F.col("last_ts")).alias("end_ts")
     )
+
+
+#: Reference SQL (DuckDB): websocket frames per exchange in [t - 60 s, t) for t on 15 s steps.
+MESSAGE_RATE_SQL = """
+WITH f AS (SELECT DISTINCT capture_id, exchange, ts_wall_ns FROM frames WHERE channel = 'ws'),
+     w AS (SELECT exchange, (ts_wall_ns // 15000000000 + 1 + k.range) * 15000000000 AS end_ns
+           FROM f CROSS JOIN range(4) AS k)
+SELECT exchange, make_timestamp(end_ns // 1000) AS window_end, count(*) AS count, count(*) / 60.0 AS rate
+FROM w GROUP BY exchange, end_ns
+"""
+
+#: Reference SQL: increase and rate of every counter series, plus combined rows.
+COUNTER_RATES_SQL = """
+WITH c AS (SELECT *, lag(value) OVER (PARTITION BY metric, exchange, symbol, host ORDER BY ts) AS prev
+           FROM metric_samples WHERE suffix(metric, '_total')),
+     s AS (SELECT metric, exchange, symbol, host,
+                  coalesce(sum(CASE WHEN prev IS NULL THEN NULL WHEN value < prev THEN value ELSE value - prev END), 0.0) AS increase,
+                  (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS seconds
+           FROM c GROUP BY metric, exchange, symbol, host),
+     r AS (SELECT *, CASE WHEN seconds > 0 THEN increase / seconds END AS rate FROM s)
+SELECT metric, exchange, symbol, host, increase, seconds, rate FROM r
+UNION ALL
+SELECT metric, NULL, NULL, NULL, sum(increase), CAST(NULL AS DOUBLE), sum(rate) FROM r GROUP BY metric
+"""
+
+#: Reference SQL: per-host sink totals, rates and latest queue depth.
+SINK_HEALTH_SQL = """
+WITH c AS (SELECT *, lag(value) OVER (PARTITION BY metric, exchange, symbol, host ORDER BY ts) AS prev
+           FROM metric_samples WHERE starts_with(metric, 'sink_') AND suffix(metric, '_total')),
+     s AS (SELECT metric, host,
+                  coalesce(sum(CASE WHEN prev IS NULL THEN NULL WHEN value < prev THEN value ELSE value - prev END), 0.0) AS increase,
+                  (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS seconds
+           FROM c GROUP BY metric, exchange, symbol, host),
+     r AS (SELECT *, CASE WHEN seconds > 0 THEN increase / seconds END AS rate FROM s),
+     p AS (SELECT host,
+                  max(CASE WHEN metric = 'sink_rows_written_total' THEN increase END) AS rows_written,
+                  max(CASE WHEN metric = 'sink_rows_written_total' THEN rate END) AS written_rate,
+                  max(CASE WHEN metric = 'sink_rows_dropped_total' THEN increase END) AS rows_dropped,
+                  max(CASE WHEN metric = 'sink_rows_dropped_total' THEN rate END) AS dropped_rate,
+                  max(CASE WHEN metric = 'sink_batches_flushed_total' THEN increase END) AS batches_flushed
+           FROM r GROUP BY host),
+     q AS (SELECT host, arg_max(value, ts) AS queue_depth FROM metric_samples WHERE metric = 'sink_queue_depth' GROUP BY host)
+SELECT coalesce(p.host, q.host) AS host, rows_written, written_rate, rows_dropped, dropped_rate, batches_flushed, queue_depth
+FROM p FULL OUTER JOIN q ON p.host = q.host
+"""
+
+#: Reference SQL: intervals each feed spent in each supervisor state.
+STATE_TIMELINE_SQL = """
+WITH st AS (SELECT exchange, symbol, ts,
+                   count(*) FILTER (WHERE value = 1) AS ones,
+                   max(CASE WHEN value = 1 THEN substr(metric, 12) END) AS one_state
+            FROM metric_samples WHERE starts_with(metric, 'feed_state_') GROUP BY exchange, symbol, ts),
+     s AS (SELECT exchange, symbol, ts, CASE WHEN ones = 1 THEN one_state END AS state FROM st),
+     c AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR (lag(state) OVER w IS DISTINCT FROM state) THEN 1 ELSE 0 END AS chg
+           FROM s WINDOW w AS (PARTITION BY exchange, symbol ORDER BY ts)),
+     r AS (SELECT *, sum(chg) OVER (PARTITION BY exchange, symbol ORDER BY ts ROWS UNBOUNDED PRECEDING) AS run FROM c),
+     g AS (SELECT exchange, symbol, run, any_value(state) AS state, min(ts) AS start_ts, max(ts) AS last_ts
+           FROM r GROUP BY exchange, symbol, run)
+SELECT exchange, symbol, state, start_ts,
+       coalesce(lead(start_ts) OVER (PARTITION BY exchange, symbol ORDER BY run), last_ts) AS end_ts
+FROM g
+"""

@@ -74,3 +74,17 @@ def removed_copy_counts(frames: DataFrame) -> DataFrame:
     return frames.groupBy("exchange", "symbol").agg(
         (F.count(F.lit(1)) - F.count_distinct("capture_id")).alias("removed_copies")
     )
+
+
+#: Reference SQL (DuckDB, tables as views): every stored frame with its receive timestamp.
+FRAMES_WITH_WALL_TIME_SQL = """
+SELECT capture_id, exchange, symbol, arrival_seq, channel, ts_local_ns, ts_wall_ns, ingested_at, payload,
+       make_timestamp(ts_wall_ns // 1000) AS ts_wall
+FROM frames
+"""
+
+#: Reference SQL: one row per capture_id (copies are identical rows).
+DISTINCT_FRAMES_SQL = """
+SELECT DISTINCT capture_id, exchange, symbol, arrival_seq, channel, ts_local_ns, ts_wall_ns, ingested_at, payload
+FROM frames
+"""
