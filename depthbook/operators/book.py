@@ -98,17 +98,82 @@ def epoch_writes(messages: DataFrame, run: DataFrame) -> DataFrame:
     )
 
 
-def _fold_epochs(rows: DataFrame, fold_fn, schema: str) -> DataFrame:
-    """Group rows by epoch and run ``fold_fn`` over each group in apply order."""
-    # Partition by epoch, then sort within partitions so every group reaches the
-    # fold in apply order; the grouping below reuses this partitioning.
+#: Span of arrival_seq folded by one task within an epoch. A longer epoch is cut
+#: into slices of this span, each seeded with the book as it stood at its start.
+SLICE_SPAN = 1 << 20
+
+
+def _slice_of(col: str, span: int) -> Column:
+    return F.expr(f"(`{col}` - pmod(`{col}`, {int(span)})) div {int(span)}")
+
+
+def slice_seeds(writes: DataFrame, span: int) -> DataFrame:
+    """The full book at the start of every slice after the first of each epoch that
+    spans several slices, as one seed row per (instrument, epoch, slice).
+
+    A level write is the latest for its price at the start of slice s when it was
+    written in an earlier slice and the next write of that price comes in slice s or
+    later. Each write therefore lands in the seeds of the slices it spans; writes
+    overwritten within their own slice land in none. Deletes seed nothing.
+    """
+    keys = ["exchange", "symbol", "epoch"]
+    sliced = writes.withColumn("slice", _slice_of("eff_seq", span))
+    extents = sliced.groupBy(*keys).agg(F.min("slice").alias("lo"), F.max("slice").alias("hi")).filter(
+        F.col("hi") > F.col("lo")
+    )
+    long_epochs = sliced.join(extents, keys)
+    sides = F.array(
+        F.struct(F.lit("bid").alias("side"), F.col("bids_s").alias("levels")),
+        F.struct(F.lit("ask").alias("side"), F.col("asks_s").alias("levels")),
+    )
+    lv = long_epochs.select(*keys, "hi", "slice", "eff_seq", "sub", "is_snapshot", F.explode(sides).alias("s")).select(
+        *keys, "hi", "slice", "eff_seq", "sub", "is_snapshot", "s.side", F.posexplode("s.levels").alias("pos", "l")
+    )
+    w = Window.partitionBy(*keys, "side", "l.p").orderBy("eff_seq", "sub", "pos")
+    spans = lv.withColumn("next_slice", F.lead("slice").over(w)).filter(F.col("is_snapshot") | (F.col("l.q") != 0))
+    last = F.coalesce(F.col("next_slice"), F.col("hi"))
+    seeds = spans.filter(last > F.col("slice")).select(
+        *keys,
+        F.explode(F.sequence(F.col("slice") + 1, last)).alias("slice"),
+        "side",
+        F.col("l.p").alias("p"),
+        F.col("l.q").alias("q"),
+    )
+    level = F.struct(F.col("p").alias("p"), F.col("q").alias("q"))
+    books = seeds.groupBy(*keys, "slice").agg(
+        F.collect_list(F.when(F.col("side") == "bid", level)).alias("bids_s"),
+        F.collect_list(F.when(F.col("side") == "ask", level)).alias("asks_s"),
+    )
+    return books.select(
+        *keys,
+        "slice",
+        (F.col("slice") * F.lit(span) - F.lit(1)).alias("eff_seq"),
+        F.lit(-1).cast("bigint").alias("sub"),
+        F.lit(True).alias("is_snapshot"),
+        F.lit(True).alias("is_seed"),
+        "bids_s",
+        "asks_s",
+    )
+
+
+def _fold_epochs(rows: DataFrame, fold_fn, schema: str, span: int = SLICE_SPAN) -> DataFrame:
+    """Group rows by epoch slice and run ``fold_fn`` over each group in apply order.
+
+    Slices of long epochs start from a seed row holding the book at their start,
+    so a busy instrument's epoch spreads over many tasks.
+    """
+    seeds = slice_seeds(rows, span)
+    rows = rows.withColumn("slice", _slice_of("eff_seq", span)).withColumn("is_seed", F.lit(False))
+    rows = rows.unionByName(seeds, allowMissingColumns=True)
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.repartition(n, "exchange", "symbol", "epoch").sortWithinPartitions(
-        "exchange", "symbol", "epoch", "eff_seq", "sub"
+    # Partition by epoch slice, then sort within partitions so every group reaches
+    # the fold in apply order; the grouping below reuses this partitioning.
+    rows = rows.repartition(n, "exchange", "symbol", "epoch", "slice").sortWithinPartitions(
+        "exchange", "symbol", "epoch", "slice", "eff_seq", "sub"
     )
 
     def fold(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        exchange, symbol, epoch = (k.as_py() for k in key)
+        exchange, symbol, epoch, _ = (k.as_py() for k in key)
         for out in fold_fn(batches):
             n = out.num_rows
             yield (
@@ -117,12 +182,12 @@ def _fold_epochs(rows: DataFrame, fold_fn, schema: str) -> DataFrame:
                 .append_column("epoch", pa.array([epoch] * n, pa.int64()))
             )
 
-    return rows.groupBy("exchange", "symbol", "epoch").applyInArrow(
+    return rows.groupBy("exchange", "symbol", "epoch", "slice").applyInArrow(
         fold, schema + ", exchange string, symbol string, epoch bigint"
     )
 
 
-def reconstruct_books(messages: DataFrame, run: DataFrame, depth: int = DEFAULT_DEPTH) -> DataFrame:
+def reconstruct_books(messages: DataFrame, run: DataFrame, depth: int = DEFAULT_DEPTH, slice_span: int = SLICE_SPAN) -> DataFrame:
     """One top-``depth`` book row per APPLIED message of every instrument.
 
     ``bids`` holds the highest-priced levels and ``asks`` the lowest, best first.
@@ -137,7 +202,7 @@ def reconstruct_books(messages: DataFrame, run: DataFrame, depth: int = DEFAULT_
         "asks array<struct<price:decimal(18,8),qty:decimal(18,8)>>"
     )
     return _fold_epochs(
-        epoch_writes(messages, run), lambda batches: folds.book_batches(batches, depth), schema
+        epoch_writes(messages, run), lambda batches: folds.book_batches(batches, depth), schema, slice_span
     ).select(*BOOK_ROW_COLUMNS)
 
 
@@ -157,7 +222,7 @@ def minute_requests(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def book_as_of(messages: DataFrame, run: DataFrame, requests: DataFrame) -> DataFrame:
+def book_as_of(messages: DataFrame, run: DataFrame, requests: DataFrame, slice_span: int = SLICE_SPAN) -> DataFrame:
     """Full-depth book each instrument showed at requested wall times.
 
     A request at ``at_wall_ns`` sees the last message (by arrival_seq) received at or
@@ -204,6 +269,7 @@ def book_as_of(messages: DataFrame, run: DataFrame, requests: DataFrame) -> Data
         writes.unionByName(markers),
         folds.book_at_requests_batches,
         "at_wall_ns bigint, side string, price decimal(18,8), qty decimal(18,8)",
+        slice_span,
     )
     return out.select("exchange", "symbol", "at_wall_ns", "side", "price", "qty")
 

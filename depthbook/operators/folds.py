@@ -473,11 +473,18 @@ def book_batches(batches: Iterable[pa.RecordBatch], depth: int, rows_per_batch:
         tsw = batch.column("ts_wall_ns").to_pylist()
         b_off, b_p, b_q = _scaled_sides(batch, "bids_s")
         a_off, a_p, a_q = _scaled_sides(batch, "asks_s")
+        seed = batch.column("is_seed").to_pylist() if "is_seed" in batch.schema.names else [False] * n
         for i in range(n):
             key = (eff[i], sub[i])
             if last_key is not None and key <= last_key:
                 raise ValueError("writes of an epoch must reach the fold sorted by (eff_seq, sub)")
             last_key = key
+            if seed[i]:
+                # The book as it stood when this slice of the epoch starts; no row of its own.
+                bs, be = b_off[i], b_off[i + 1]
+                as_, ae = a_off[i], a_off[i + 1]
+                book.load_snapshot(b_p[bs:be], b_q[bs:be], a_p[as_:ae], a_q[as_:ae])
+                continue
             if cur is None or eff[i] != cur[0]:
                 if cur is not None:
                     sink.add(cur[0], cur[1], cur[2], cur[3], checkpoint, book.top(depth))

@@ -176,9 +176,10 @@ class Engine:
         return "APPLIED"
 
 
-def run_frames(rows, depth=20):
+def run_frames(rows, depth=20, full=None):
     """rows: iterable of dicts with frames columns. Returns (verdicts, books) dicts keyed
-    by (exchange, symbol, arrival_seq)."""
+    by (exchange, symbol, arrival_seq). When ``full`` is a dict, it receives for every
+    message (ts_wall_ns, book_state, full book as {(side, price): qty})."""
     seen = set()
     by_key = defaultdict(list)
     for r in rows:
@@ -196,6 +197,10 @@ def run_frames(rows, depth=20):
                 continue
             status = eng.step(r["arrival_seq"], msg)
             verdicts[key + (r["arrival_seq"],)] = (msg[0], status, eng.state, eng.c, eng.epoch)
+            if full is not None:
+                levels = {("bid", p): q for p, q in eng.bids.items()}
+                levels.update({("ask", p): q for p, q in eng.asks.items()})
+                full[key + (r["arrival_seq"],)] = (r["ts_wall_ns"], eng.state, levels)
             if status == "APPLIED":
                 b, a = eng.top(depth)
                 books[key + (r["arrival_seq"],)] = (
