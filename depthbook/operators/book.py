@@ -104,6 +104,8 @@ SLICE_SPAN = 1 << 20
 
 
 def _slice_of(col: str, span: int) -> Column:
+    if not span:
+        return F.lit(0).cast("bigint")
     return F.expr(f"(`{col}` - pmod(`{col}`, {int(span)})) div {int(span)}")
 
 
@@ -117,11 +119,15 @@ def slice_seeds(writes: DataFrame, span: int) -> DataFrame:
     overwritten within their own slice land in none. Deletes seed nothing.
     """
     keys = ["exchange", "symbol", "epoch"]
-    sliced = writes.withColumn("slice", _slice_of("eff_seq", span))
-    extents = sliced.groupBy(*keys).agg(F.min("slice").alias("lo"), F.max("slice").alias("hi")).filter(
-        F.col("hi") > F.col("lo")
+    # Extents come from the id columns only; when no epoch spans two slices the
+    # join below is empty and adaptive execution drops the whole seed branch.
+    extents = (
+        writes.select(*keys, _slice_of("eff_seq", span).alias("slice"))
+        .groupBy(*keys)
+        .agg(F.min("slice").alias("lo"), F.max("slice").alias("hi"))
+        .filter(F.col("hi") > F.col("lo"))
     )
-    long_epochs = sliced.join(extents, keys)
+    long_epochs = writes.join(extents, keys).withColumn("slice", _slice_of("eff_seq", span))
     sides = F.array(
         F.struct(F.lit("bid").alias("side"), F.col("bids_s").alias("levels")),
         F.struct(F.lit("ask").alias("side"), F.col("asks_s").alias("levels")),
@@ -156,15 +162,29 @@ def slice_seeds(writes: DataFrame, span: int) -> DataFrame:
     )
 
 
+def spans_slices(run: DataFrame, span: int) -> bool:
+    """Whether any epoch's applied messages cross a slice boundary.
+
+    One small aggregate over the sequencer's id columns; when it is false the book
+    fold needs no seeds and each epoch is one group.
+    """
+    if not span:
+        return False
+    keys = ["exchange", "symbol", "epoch"]
+    plan = apply_plan(run).select(*keys, _slice_of("eff_seq", span).alias("slice"))
+    crossing = plan.groupBy(*keys).agg((F.max("slice") > F.min("slice")).alias("x")).filter("x")
+    return bool(crossing.limit(1).count())
+
+
 def _fold_epochs(rows: DataFrame, fold_fn, schema: str, span: int = SLICE_SPAN) -> DataFrame:
     """Group rows by epoch slice and run ``fold_fn`` over each group in apply order.
 
     Slices of long epochs start from a seed row holding the book at their start,
     so a busy instrument's epoch spreads over many tasks.
     """
-    seeds = slice_seeds(rows, span)
     rows = rows.withColumn("slice", _slice_of("eff_seq", span)).withColumn("is_seed", F.lit(False))
-    rows = rows.unionByName(seeds, allowMissingColumns=True)
+    if span:
+        rows = rows.unionByName(slice_seeds(rows.drop("slice", "is_seed"), span), allowMissingColumns=True)
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Partition by epoch slice, then sort within partitions so every group reaches
     # the fold in apply order; the grouping below reuses this partitioning.
@@ -194,8 +214,13 @@ def reconstruct_books(messages: DataFrame, run: DataFrame, depth: int = DEFAULT_
     A snapshot with replayed diffs yields one row, for the book after the replay,
     with the snapshot's own clocks. ``last_applied_id`` is the checkpoint after the
     message. The full book is kept in the fold; depth applies only on output.
+
+    Epochs longer than ``slice_span`` arrival_seq values are folded in seeded
+    slices (checked first with :func:`spans_slices`).
     """
     depth = _check_depth(depth)
+    if not spans_slices(run, slice_span):
+        slice_span = 0
     schema = (
         "arrival_seq bigint, ts_exchange_ms bigint, ts_local_ns bigint, ts_wall_ns bigint, "
         "last_applied_id bigint, bids array<struct<price:decimal(18,8),qty:decimal(18,8)>>, "
@@ -231,6 +256,8 @@ def book_as_of(messages: DataFrame, run: DataFrame, requests: DataFrame, slice_s
     requests ride through the same per-epoch fold as the writes, so each book is
     built once however many requests fall in it.
     """
+    if not spans_slices(run, slice_span):
+        slice_span = 0
     v = run.filter(F.col("row_type") == "verdict").select(
         "exchange", "symbol", "arrival_seq", "ts_wall_ns", "book_state", "epoch"
     )
