@@ -294,19 +294,9 @@ def messages_from_classified(classified: DataFrame) -> DataFrame:
 
 
 def distinct_messages(classified: DataFrame) -> DataFrame:
-    """Messages of classified frames with re-shipped copies removed (one per capture_id).
-
-    Rows are hash-partitioned by (exchange, symbol, arrival_seq) before the
-    distinct: copies share that key, so the distinct needs no further shuffle, and
-    a later join of the messages on the same key reuses this partitioning.
-    """
-    return (
-        classified.filter(F.col("kind").isNotNull())
-        .select("capture_id", *MESSAGE_COLUMNS)
-        .repartition("exchange", "symbol", "arrival_seq")
-        .distinct()
-        .drop("capture_id")
-    )
+    """Messages of classified frames (pass frames through
+    :func:`depthbook.sources.frames.dedupe_captures` first to drop re-shipped copies)."""
+    return classified.filter(F.col("kind").isNotNull()).select(*MESSAGE_COLUMNS)
 
 
 def normalize_feeds(frames: DataFrame) -> DataFrame:

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from depthbook.operators import normalize, sequence
 from depthbook.operators.book import reconstruct_books as _reconstruct
 from depthbook.schemas import DEFAULT_DEPTH
-from depthbook.sources.frames import dedupe_captures, read_frames_table, spread_small_scan
+from depthbook.sources.frames import dedupe_captures, read_frames_table
 
 
 def distinct_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frames with re-shipped copies removed (one row per capture_id)."""
-    return dedupe_captures(spread_small_scan(read_frames_table(spark, tables_dir)))
+    return dedupe_captures(read_frames_table(spark, tables_dir))
 
 
 def classified_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,11 +27,10 @@ def classified_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The merged message table of both venues (diffs, snapshots, resets), one row per capture.
 
-    Frames are parsed first and the typed rows deduplicated, so the shuffle carries
-    typed columns instead of payload text, and every consumer of the messages in
-    one plan (sequencer and book rebuild) reuses that single shuffle.
+    Frames are shuffled once on (exchange, symbol, arrival_seq), copies dropped and
+    payloads parsed after the shuffle, so parsing is spread over all partitions.
     """
-    frames = spread_small_scan(read_frames_table(spark, tables_dir))
+    frames = dedupe_captures(read_frames_table(spark, tables_dir))
     return normalize.distinct_messages(normalize.classify_frames(frames))
 
 

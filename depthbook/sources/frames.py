@@ -61,12 +61,15 @@ def read_frames_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedupe_captures(frames: DataFrame) -> DataFrame:
     """One row per ``capture_id``; copies are identical in every column, so any one stands.
 
-    Written as a full-row ``distinct``: Spark plans it as a hash aggregate with a
-    map-side partial step (copies collapse before the shuffle) and spreads rows
-    evenly over the shuffle whatever the instrument mix. Keeping columns through
-    ``first()`` instead would force a sort-based aggregate.
+    Frames are hash-partitioned by (exchange, symbol, arrival_seq): copies share
+    that key, so the duplicate check stays inside each partition, the work after it
+    (parsing) runs spread over all partitions, and a later join of the messages on
+    the same key reuses the partitioning. The check compares only the four key
+    columns, never the payload.
     """
-    return frames.distinct()
+    n = int(frames.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["exchange", "symbol", "arrival_seq", "capture_id"]
+    return frames.repartition(n, "exchange", "symbol", "arrival_seq").dropDuplicates(keys)
 
 
 def removed_copy_counts(frames: DataFrame) -> DataFrame:
