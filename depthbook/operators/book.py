@@ -356,23 +356,37 @@ def level_changes(messages: DataFrame, run: DataFrame) -> DataFrame:
     replayed diff's, all with ``effective_seq`` the snapshot's arrival_seq; then each
     APPLIED diff's bids then asks with its own arrival_seq. ``is_delete`` marks a
     diff level of quantity 0 (a snapshot's zero is a write of a level).
+
+    ``apply_order`` is a running count of levels over the epoch's messages (one
+    narrow row per message) plus each level's position, so no window ever sorts the
+    exploded levels themselves.
     """
     writes = messages.join(apply_plan(run).hint("merge"), ["exchange", "symbol", "arrival_seq"])
+    n_bids = F.coalesce(F.size("bids"), F.lit(0))
+    n_levels = n_bids + F.coalesce(F.size("asks"), F.lit(0))
+    w = (
+        Window.partitionBy("exchange", "symbol", "epoch")
+        .orderBy("eff_seq", "sub")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    offsets = writes.select(
+        "exchange", "symbol", "epoch", "eff_seq", "sub", "arrival_seq", (F.sum(n_levels).over(w) - n_levels).alias("offset")
+    )
     sides = F.array(
-        F.struct(F.lit(0).alias("side_order"), F.lit("bid").alias("side"), F.col("bids").alias("levels")),
-        F.struct(F.lit(1).alias("side_order"), F.lit("ask").alias("side"), F.col("asks").alias("levels")),
+        F.struct(F.lit("bid").alias("side"), F.lit(0).alias("base"), F.col("bids").alias("levels")),
+        F.struct(F.lit("ask").alias("side"), n_bids.alias("base"), F.col("asks").alias("levels")),
     )
     exploded = (
-        writes.select("exchange", "symbol", "epoch", "eff_seq", "sub", "kind", F.explode(sides).alias("s"))
-        .select("exchange", "symbol", "epoch", "eff_seq", "sub", "kind", "s.side_order", "s.side", F.posexplode("s.levels").alias("pos", "lvl"))
+        writes.join(offsets, ["exchange", "symbol", "epoch", "eff_seq", "sub", "arrival_seq"])
+        .select("exchange", "symbol", "epoch", "eff_seq", "kind", "offset", F.explode(sides).alias("s"))
+        .select("exchange", "symbol", "epoch", "eff_seq", "kind", "offset", "s.side", "s.base", F.posexplode("s.levels").alias("pos", "lvl"))
     )
-    w = Window.partitionBy("exchange", "symbol", "epoch").orderBy("eff_seq", "sub", "side_order", "pos")
     return exploded.select(
         "exchange",
         "symbol",
         "epoch",
         F.col("eff_seq").alias("effective_seq"),
-        F.row_number().over(w).cast("bigint").alias("apply_order"),
+        (F.col("offset") + F.col("base") + F.col("pos") + 1).cast("bigint").alias("apply_order"),
         "side",
         F.col("lvl.price").alias("price"),
         F.col("lvl.qty").alias("qty"),
