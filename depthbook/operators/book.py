@@ -256,8 +256,6 @@ def book_as_of(messages: DataFrame, run: DataFrame, requests: DataFrame, slice_s
     requests ride through the same per-epoch fold as the writes, so each book is
     built once however many requests fall in it.
     """
-    if not spans_slices(run, slice_span):
-        slice_span = 0
     v = run.filter(F.col("row_type") == "verdict").select(
         "exchange", "symbol", "arrival_seq", "ts_wall_ns", "book_state", "epoch"
     )
@@ -276,16 +274,32 @@ def book_as_of(messages: DataFrame, run: DataFrame, requests: DataFrame, slice_s
         .select("exchange", "symbol", "at_wall_ns", F.col("seen_seq").alias("arrival_seq"))
     )
     live = seen.join(v, ["exchange", "symbol", "arrival_seq"]).filter(F.col("book_state") == "LIVE")
-    markers = live.select(
+    markers = live.select("exchange", "symbol", "epoch", F.col("arrival_seq").alias("eff_seq"), F.col("at_wall_ns").alias("tag"))
+    return book_at_markers(messages, run, markers, slice_span).select(
+        "exchange", "symbol", F.col("tag").alias("at_wall_ns"), "side", "price", "qty"
+    )
+
+
+def book_at_markers(messages: DataFrame, run: DataFrame, markers: DataFrame, slice_span: int = SLICE_SPAN) -> DataFrame:
+    """Full-depth books at marked points of their epochs.
+
+    ``markers`` has exchange, symbol, epoch, eff_seq and a long ``tag``: the book
+    after every write of the epoch up to message ``eff_seq`` is returned as rows
+    (exchange, symbol, tag, side, price, qty). Markers ride through the same fold
+    as the writes, so each epoch's book is built once however many markers it has.
+    """
+    if not spans_slices(run, slice_span):
+        slice_span = 0
+    marker_rows = markers.select(
         "exchange",
         "symbol",
         "epoch",
-        F.col("arrival_seq").alias("eff_seq"),
+        "eff_seq",
         F.lit(folds.REQUEST_SUB).cast("bigint").alias("sub"),
         F.lit(False).alias("is_snapshot"),
         F.lit(None).cast("array<struct<p:bigint,q:bigint>>").alias("bids_s"),
         F.lit(None).cast("array<struct<p:bigint,q:bigint>>").alias("asks_s"),
-        "at_wall_ns",
+        F.col("tag").alias("at_wall_ns"),
     )
     writes = epoch_writes(messages, run).join(
         markers.select("exchange", "symbol", "epoch").distinct(), ["exchange", "symbol", "epoch"], "left_semi"
@@ -293,12 +307,12 @@ def book_as_of(messages: DataFrame, run: DataFrame, requests: DataFrame, slice_s
         "exchange", "symbol", "epoch", "eff_seq", "sub", "is_snapshot", "bids_s", "asks_s", F.lit(None).cast("bigint").alias("at_wall_ns")
     )
     out = _fold_epochs(
-        writes.unionByName(markers),
+        writes.unionByName(marker_rows),
         folds.book_at_requests_batches,
         "at_wall_ns bigint, side string, price decimal(18,8), qty decimal(18,8)",
         slice_span,
     )
-    return out.select("exchange", "symbol", "at_wall_ns", "side", "price", "qty")
+    return out.select("exchange", "symbol", F.col("at_wall_ns").alias("tag"), "side", "price", "qty")
 
 
 def flatten_book(books: DataFrame, depth: int = DEFAULT_DEPTH) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depthbook.operators.book import reconstruct_books
+from depthbook.operators.book import book_at_markers
 from depthbook.schemas import DEFAULT_DEPTH
 
 
@@ -51,27 +51,16 @@ def reconcile(messages: DataFrame, run: DataFrame, n: int = DEFAULT_DEPTH) -> tu
     )
     checked = live_snaps.filter(F.col("snapshot_id") == F.col("last_applied_id"))
 
-    # The rebuilt book just before each checked snapshot: the epoch's latest book row.
-    books = reconstruct_books(messages, run, n).select(
-        "exchange", "symbol", "epoch", F.col("arrival_seq").alias("seq"), F.struct("bids", "asks").alias("book")
-    )
-    probes = checked.select("exchange", "symbol", "epoch", F.col("snapshot_seq").alias("seq"), F.lit(None).cast(books.schema["book"].dataType).alias("book"))
-    w = Window.partitionBy("exchange", "symbol", "epoch").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = (
-        books.withColumn("probe", F.lit(False))
-        .unionByName(probes.withColumn("probe", F.lit(True)))
-        .withColumn("prior", F.last("book", ignorenulls=True).over(w))
-        .filter("probe")
-        .select("exchange", "symbol", F.col("seq").alias("snapshot_seq"), "prior")
-    )
-    book_sides = F.array(
-        F.struct(F.lit("bid").alias("side"), F.col("prior.bids").alias("levels")),
-        F.struct(F.lit("ask").alias("side"), F.col("prior.asks").alias("levels")),
-    )
+    # The rebuilt book just before each checked snapshot: the fold emits it at a
+    # marker placed at the snapshot (which itself writes nothing while LIVE).
+    markers = checked.select("exchange", "symbol", "epoch", F.col("snapshot_seq").alias("eff_seq"), F.col("snapshot_seq").alias("tag"))
+    book = book_at_markers(messages, run, markers)
+    order = F.when(F.col("side") == "bid", -F.col("price")).otherwise(F.col("price"))
+    ranked = Window.partitionBy("exchange", "symbol", "tag", "side").orderBy(order)
     book_levels = (
-        before.select("exchange", "symbol", "snapshot_seq", F.explode(book_sides).alias("s"))
-        .select("exchange", "symbol", "snapshot_seq", "s.side", F.explode("s.levels").alias("l"))
-        .select("exchange", "symbol", "snapshot_seq", "side", F.col("l.price").alias("price"), F.col("l.qty").alias("book_qty"))
+        book.withColumn("r", F.row_number().over(ranked))
+        .filter(F.col("r") <= n)
+        .select("exchange", "symbol", F.col("tag").alias("snapshot_seq"), "side", "price", F.col("qty").alias("book_qty"))
     )
     snap_msgs = messages.join(
         checked.select("exchange", "symbol", F.col("snapshot_seq").alias("arrival_seq")), ["exchange", "symbol", "arrival_seq"], "left_semi"
