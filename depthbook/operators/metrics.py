@@ -260,7 +260,8 @@ def counter_steps(samples: DataFrame, by: list[str] | None = None) -> DataFrame:
     difference from the previous sample, or the new value when it fell (restart).
     ``by`` splits series further (for example by hour)."""
     c = samples.filter(F.col("metric").endswith("_total"))
-    w = Window.partitionBy(*SERIES, *(by or [])).orderBy("ts")
+    # Two different values scraped at the same instant are taken smaller first.
+    w = Window.partitionBy(*SERIES, *(by or [])).orderBy("ts", "value")
     prev = F.lag("value").over(w)
     return c.withColumn("delta", F.when(prev.isNull(), F.lit(None)).when(F.col("value") < prev, F.col("value")).otherwise(F.col("value") - prev))
 
@@ -309,7 +310,7 @@ def sink_health(samples: DataFrame) -> DataFrame:
     depth = (
         samples.filter(F.col("metric") == "sink_queue_depth")
         .groupBy("host")
-        .agg(F.max_by("value", "ts").alias("queue_depth"))
+        .agg(F.max_by("value", F.struct("ts", "value")).alias("queue_depth"))
     )
     return pivot.join(depth, "host", "full_outer").select(
         "host", "rows_written", "written_rate", "rows_dropped", "dropped_rate", "batches_flushed", "queue_depth"
@@ -358,8 +359,9 @@ FROM w GROUP BY exchange, end_ns
 
 #: Reference SQL: increase and rate of every counter series, plus combined rows.
 COUNTER_RATES_SQL = """
-WITH c AS (SELECT *, lag(value) OVER (PARTITION BY metric, exchange, symbol, host ORDER BY ts) AS prev
-           FROM metric_samples WHERE suffix(metric, '_total')),
+WITH d AS (SELECT DISTINCT * FROM metric_samples),
+     c AS (SELECT *, lag(value) OVER (PARTITION BY metric, exchange, symbol, host ORDER BY ts, value) AS prev
+           FROM d WHERE suffix(metric, '_total')),
      s AS (SELECT metric, exchange, symbol, host,
                   coalesce(sum(CASE WHEN prev IS NULL THEN NULL WHEN value < prev THEN value ELSE value - prev END), 0.0) AS increase,
                   (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS seconds
@@ -372,8 +374,9 @@ SELECT metric, NULL, NULL, NULL, sum(increase), CAST(NULL AS DOUBLE), sum(rate)
 
 #: Reference SQL: per-host sink totals, rates and latest queue depth.
 SINK_HEALTH_SQL = """
-WITH c AS (SELECT *, lag(value) OVER (PARTITION BY metric, exchange, symbol, host ORDER BY ts) AS prev
-           FROM metric_samples WHERE starts_with(metric, 'sink_') AND suffix(metric, '_total')),
+WITH d AS (SELECT DISTINCT * FROM metric_samples),
+     c AS (SELECT *, lag(value) OVER (PARTITION BY metric, exchange, symbol, host ORDER BY ts, value) AS prev
+           FROM d WHERE starts_with(metric, 'sink_') AND suffix(metric, '_total')),
      s AS (SELECT metric, host,
                   coalesce(sum(CASE WHEN prev IS NULL THEN NULL WHEN value < prev THEN value ELSE value - prev END), 0.0) AS increase,
                   (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS seconds
@@ -386,17 +389,20 @@ WITH c AS (SELECT *, lag(value) OVER (PARTITION BY metric, exchange, symbol, hos
                   max(CASE WHEN metric = 'sink_rows_dropped_total' THEN rate END) AS dropped_rate,
                   max(CASE WHEN metric = 'sink_batches_flushed_total' THEN increase END) AS batches_flushed
            FROM r GROUP BY host),
-     q AS (SELECT host, arg_max(value, ts) AS queue_depth FROM metric_samples WHERE metric = 'sink_queue_depth' GROUP BY host)
+     z AS (SELECT * FROM d WHERE metric = 'sink_queue_depth'),
+     q AS (SELECT z.host, max(z.value) AS queue_depth FROM z
+           JOIN (SELECT host, max(ts) AS mts FROM z GROUP BY host) m ON z.host = m.host AND z.ts = m.mts GROUP BY z.host)
 SELECT coalesce(p.host, q.host) AS host, rows_written, written_rate, rows_dropped, dropped_rate, batches_flushed, queue_depth
 FROM p FULL OUTER JOIN q ON p.host = q.host
 """
 
 #: Reference SQL: intervals each feed spent in each supervisor state.
 STATE_TIMELINE_SQL = """
-WITH st AS (SELECT exchange, symbol, ts,
+WITH d AS (SELECT DISTINCT * FROM metric_samples),
+     st AS (SELECT exchange, symbol, ts,
                    count(*) FILTER (WHERE value = 1) AS ones,
                    max(CASE WHEN value = 1 THEN substr(metric, 12) END) AS one_state
-            FROM metric_samples WHERE starts_with(metric, 'feed_state_') GROUP BY exchange, symbol, ts),
+            FROM d WHERE starts_with(metric, 'feed_state_') GROUP BY exchange, symbol, ts),
      s AS (SELECT exchange, symbol, ts, CASE WHEN ones = 1 THEN one_state END AS state FROM st),
      c AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR (lag(state) OVER w IS DISTINCT FROM state) THEN 1 ELSE 0 END AS chg
            FROM s WINDOW w AS (PARTITION BY exchange, symbol ORDER BY ts)),

@@ -11,7 +11,7 @@ from depthbook.sources import tables
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logs_io.read_feed_log(tables.read_log_lines(spark, tables_dir))
+    return logs_io.read_feed_log(tables.read_log_lines(spark, tables_dir), extra=True)
 
 
 def _latency(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,8 +35,8 @@ def read_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_metric_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scraped metric samples, one per series and scrape."""
-    return _read(spark, tables_dir, "metric_samples", schemas.METRIC_SAMPLES)
+    """Scraped metric samples, one per series and scrape (a sample stored twice counts once)."""
+    return _read(spark, tables_dir, "metric_samples", schemas.METRIC_SAMPLES).distinct()
 
 
 def read_instruments(spark: SparkSession, tables_dir: str) -> DataFrame:
