@@ -26,10 +26,6 @@ def ns_to_timestamp(name: str = "ts_wall_ns") -> Column:
     return F.timestamp_micros(floor_div(name, NS_PER_US))
 
 
-def seconds_between(later: Column, earlier: Column) -> Column:
-    """Difference of two nanosecond longs in seconds, from the exact integer difference."""
-    return (later - earlier).cast("double") / F.lit(float(NS_PER_S))
-
 
 def utc_date_key(name: str = "ts_wall_ns") -> Column:
     """UTC calendar date of epoch nanoseconds as 'YYYY-MM-DD' (independent of session zone)."""
@@ -40,12 +36,3 @@ def utc_hour_key(name: str = "ts_wall_ns") -> Column:
     """Two-digit UTC hour of epoch nanoseconds, truncated, never rounded."""
     return F.lpad(F.pmod(floor_div(name, NS_PER_HOUR), F.lit(24)).cast("string"), 2, "0")
 
-
-def hour_floor_ns(name: str = "ts_wall_ns") -> Column:
-    """Epoch nanoseconds truncated to the start of their UTC hour."""
-    return floor_div(name, NS_PER_HOUR) * F.lit(NS_PER_HOUR)
-
-
-def timestamp_to_micros(col: Column) -> Column:
-    """Timestamp to epoch microseconds (exact)."""
-    return F.unix_micros(col)

@@ -73,39 +73,10 @@ def is_integer(v: Column) -> Column:
     return integer_value(v).isNotNull()
 
 
-def level_array(v: Column, path: str) -> Column:
-    """A side's levels as array<array<variant>>; null when absent or not a list of lists."""
-    return F.try_variant_get(v, path, "array<array<variant>>")
 
 
-def _decimal_text_ok(x: Column) -> Column:
-    return is_string(x) & F.coalesce(
-        F.regexp_like(F.try_variant_get(x, "$", "string"), F.lit(DECIMAL_18_8_TEXT)), F.lit(False)
-    )
-
-
-def levels_shape_ok(levels: Column, exact_two: bool) -> Column:
-    """Every level has exactly two (binance) or at least two (okx) elements."""
-    if exact_two:
-        return F.forall(levels, lambda lv: F.size(lv) == 2)
-    return F.forall(levels, lambda lv: F.size(lv) >= 2)
 
 
-def levels_numbers_ok(levels: Column) -> Column:
-    """Price and quantity of every level are decimal strings that fit decimal(18,8) exactly."""
-    return F.forall(levels, lambda lv: _decimal_text_ok(F.get(lv, 0)) & _decimal_text_ok(F.get(lv, 1)))
-
-
-def typed_levels(levels: Column) -> Column:
-    """(price, qty) structs from the first two elements of every level, message order kept."""
-    return F.transform(
-        levels,
-        lambda lv: F.struct(
-            F.try_variant_get(F.get(lv, 0), "$", "string").try_cast(DEC).alias("price"),
-            F.try_variant_get(F.get(lv, 1), "$", "string").try_cast(DEC).alias("qty"),
-        ),
-    )
-
 
 # -- levels as text --------------------------------------------------------------------
 # Validating on string arrays keeps the per-level work to native casts and one regex

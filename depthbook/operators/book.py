@@ -451,12 +451,6 @@ def top_levels(merged: DataFrame, n: int = DEFAULT_DEPTH) -> DataFrame:
     )
 
 
-def sorted_top(levels: Column, side: str, n: int) -> Column:
-    """Best ``n`` of an array of levels: bids by descending price, asks ascending."""
-    key = F.transform(levels, lambda x: F.struct(x["price"].alias("k"), x["qty"].alias("q")))
-    ordered = F.sort_array(key, asc=(side == "ask"))
-    return F.slice(F.transform(ordered, lambda x: F.struct(x["k"].alias("price"), x["q"].alias("qty"))), 1, n).cast(LEVELS)
-
 
 def merge_book_table(spark, changes: DataFrame, table_path: str) -> DataFrame:
     """Merge level writes into the persisted book table at ``table_path``.

@@ -19,10 +19,6 @@ def distinct_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe_captures(read_frames_table(spark, tables_dir))
 
 
-def classified_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct frames with route, reject reason and typed message columns."""
-    return normalize.classify_frames(distinct_frames(spark, tables_dir))
-
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The merged message table of both venues (diffs, snapshots, resets), one row per capture.

@@ -8,7 +8,6 @@ lake) write it under the session's shared scratch folder first.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from depthbook.operators import book as B
 from depthbook.operators import checks, normalize, sequence

@@ -40,18 +40,6 @@ def read_frames_stream(spark: SparkSession, folder: str, file_glob: str = "*.par
     return reader.parquet(folder)
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that arrives in fewer splits than the session has cores.
-
-    Parsing is the costliest per-row step; a small table stored as one row group
-    would otherwise be parsed by a single task. Large inputs already arrive in
-    many splits and pass through unchanged (no extra shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
 
 def read_frames_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``frames`` table of a folder of Parquet tables."""
