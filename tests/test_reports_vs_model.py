@@ -107,3 +107,101 @@ def test_epoch_spans(spark, model):
             want.add(feed + (open_epoch["epoch"], open_epoch["wall"], open_epoch["first"], open_epoch["last"], open_epoch["last_seq"], "END", None, open_epoch["rows"]))
     got = {tuple(r) for r in queries.epoch_spans(spark, data_dir(SCALE)).collect()}
     assert got == want
+
+
+def _sessions(verdicts):
+    by_feed = defaultdict(list)
+    for key, v in verdicts.items():
+        by_feed[key[:2]].append((key[2], v))
+    for vs in by_feed.values():
+        vs.sort()
+    return by_feed
+
+
+def test_session_summary_and_feed_status(spark, model):
+    rows, verdicts, _, _, frames = model
+    want = set()
+    for feed, vs in _sessions(verdicts).items():
+        groups = defaultdict(list)
+        session = None
+        for seq, v in vs:
+            if v[1] == "RESET":
+                session = seq
+            groups[session].append((seq, v))
+        for session, items in groups.items():
+            walls = [frames[feed + (s,)]["ts_wall_ns"] for s, _ in items]
+            want.add(
+                feed
+                + (
+                    session,
+                    min(walls),
+                    max(walls),
+                    len(items),
+                    sum(1 for _, v in items if v[0] == "diff"),
+                    sum(1 for _, v in items if v[0] == "snapshot"),
+                    sum(1 for _, v in items if v[1] == "APPLIED"),
+                    sum(1 for _, v in items if v[1] == "GAP_DETECTED"),
+                    items[-1][1][2] == "LIVE",
+                )
+            )
+    assert {tuple(r) for r in queries.session_summary(spark, data_dir(SCALE)).collect()} == want
+
+    status = {}
+    marks = defaultdict(list)
+    for r in rows:
+        if r["channel"] in ("connect", "disconnect"):
+            marks[(r["exchange"], r["symbol"])].append((r["arrival_seq"], r["channel"]))
+    feeds = {(r["exchange"], r["symbol"]) for r in rows}
+    sessions = _sessions(verdicts)
+    for feed in feeds:
+        m = sorted(marks.get(feed, []))
+        conn = {"connect": "connected", "disconnect": "disconnected"}[m[-1][1]] if m else None
+        connects = sum(1 for _, c in m if c == "connect")
+        vs = sessions.get(feed)
+        last = vs[-1] if vs else None
+        status[feed] = (conn, connects, last[1][2] if last else None, last[1][3] if last else None, last[0] if last else None)
+    got = {(r.exchange, r.symbol): tuple(r)[2:] for r in reports.feed_status(spark, data_dir(SCALE)).collect()}
+    assert got == status
+
+
+def test_recovery_episodes(spark, model):
+    _, verdicts, _, _, frames = model
+    want = set()
+    for feed, vs in _sessions(verdicts).items():
+        ever_live = False
+        episodes = []
+        for seq, (kind, status, state, _, _) in vs:
+            starts = status == "RESET" or (kind == "diff" and status == "GAP_DETECTED")
+            if starts:
+                cause = "GAP" if status == "GAP_DETECTED" else ("RESET" if ever_live else "COLD_START")
+                episodes.append({"start": seq, "cause": cause, "items": [], "rec": None})
+            elif episodes and episodes[-1]["rec"] is None:
+                episodes[-1]["items"].append((seq, kind, status))
+                if kind == "snapshot" and status == "APPLIED":
+                    episodes[-1]["rec"] = seq
+            if state in ("LIVE", "RESYNCING"):
+                ever_live = True
+        for e in episodes:
+            items = e["items"]
+            stale = sum(1 for _, _, s in items if s == "SNAPSHOT_STALE")
+            gaps = sum(1 for _, k, s in items if k == "snapshot" and s == "GAP_DETECTED")
+            dur = None
+            if e["rec"] is not None:
+                dur = (frames[feed + (e["rec"],)]["ts_wall_ns"] - frames[feed + (e["start"],)]["ts_wall_ns"]) / 1e9
+            want.add(
+                feed
+                + (
+                    e["start"],
+                    e["cause"],
+                    e["rec"] is not None,
+                    e["rec"],
+                    dur,
+                    sum(1 for _, k, _ in items if k == "snapshot"),
+                    stale,
+                    gaps,
+                    sum(1 for _, _, s in items if s == "BUFFERED"),
+                    stale + gaps >= 20,
+                )
+            )
+    got = {tuple(r) for r in queries.recovery_episodes(spark, data_dir(SCALE)).collect()}
+    assert got == want
