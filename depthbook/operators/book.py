@@ -425,6 +425,37 @@ def merge_levels(changes: DataFrame, extra_keys: list[str] | None = None) -> Dat
     )
 
 
+def epoch_final_top(books: DataFrame, n: int = DEFAULT_DEPTH) -> DataFrame:
+    """Best ``n`` levels per side of each epoch's final book, from the top-N book rows.
+
+    The book after an epoch's last APPLIED message is its final book, so the last
+    row per epoch (``max_by`` with map-side partial aggregation) carries the answer;
+    ``books`` must hold at least ``n`` levels a side.
+    """
+    n = _check_depth(n)
+    last = books.groupBy("exchange", "symbol", "epoch").agg(
+        F.max_by(F.struct("bids", "asks"), "arrival_seq").alias("b")
+    )
+    sides = F.array(
+        F.struct(F.lit("bid").alias("side"), F.col("b.bids").alias("levels")),
+        F.struct(F.lit("ask").alias("side"), F.col("b.asks").alias("levels")),
+    )
+    return (
+        last.select("exchange", "symbol", "epoch", F.explode(sides).alias("s"))
+        .select("exchange", "symbol", "epoch", "s.side", F.posexplode("s.levels").alias("pos", "l"))
+        .filter(F.col("pos") < n)
+        .select(
+            "exchange",
+            "symbol",
+            "epoch",
+            "side",
+            (F.col("pos") + 1).cast("int").alias("rank"),
+            F.col("l.price").alias("price"),
+            F.col("l.qty").alias("qty"),
+        )
+    )
+
+
 def final_live_epochs(verdicts: DataFrame) -> DataFrame:
     """(exchange, symbol, epoch) of instruments whose last message leaves them LIVE."""
     last = verdicts.groupBy("exchange", "symbol").agg(F.max_by(F.struct("book_state", "epoch"), "arrival_seq").alias("l"))

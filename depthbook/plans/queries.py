@@ -133,9 +133,9 @@ def full_book(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Best 20 levels per side of each epoch's final book."""
-    msgs = common.messages(spark, tables_dir)
-    return B.top_levels(B.merge_levels(B.level_changes(msgs, sequence.run_sequencer(msgs))), DEFAULT_DEPTH)
+    """Best 20 levels per side of each epoch's final book (the epoch fold's last row;
+    the same as ranking the merged level table, without exploding every write)."""
+    return B.epoch_final_top(common.books(spark, tables_dir, DEFAULT_DEPTH), DEFAULT_DEPTH)
 
 
 def book_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
