@@ -99,3 +99,28 @@ def test_time_range_scan_prunes_and_filters(spark, scratch):
     assert sorted(r.hour for r in df.collect()) == ["06", "12"]
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "hour" in plan
+
+
+def test_partition_keys_truncate_to_the_hour(spark):
+    from depthbook.operators.book import partition_keys
+
+    rows = [
+        ("okx", "A-B", 1, 1, 1, 123_000_000_000, _ns(2026, 7, 13, 10, 59, 59) + 999_999_999, 1, [], []),
+        ("okx", "A-B", 2, 1, 1, 1, _ns(2026, 12, 31, 23, 59, 59), 2, [], []),
+    ]
+    got = sorted((r.arrival_seq, r.date, r.hour) for r in partition_keys(_books(spark, rows)).collect())
+    assert got == [(1, "2026-07-13", "10"), (2, "2026-12-31", "23")]
+
+
+def test_crossed_and_empty_books_are_reported(spark):
+    from depthbook.operators.checks import crossed_books
+
+    d = Decimal
+    rows = [
+        ("okx", "A-B", 1, 1, 1, 1, _ns(2026, 3, 2, 6), 1, [(d("100"), d("1"))], [(d("101"), d("1"))]),
+        ("okx", "A-B", 2, 1, 1, 1, _ns(2026, 3, 2, 6), 2, [(d("100"), d("1"))], [(d("100"), d("0"))]),
+        ("okx", "A-B", 3, 1, 1, 1, _ns(2026, 3, 2, 6), 3, [(d("100"), d("1"))], []),
+        ("okx", "A-B", 4, 1, 1, 1, _ns(2026, 3, 2, 6), 4, [], []),
+    ]
+    got = sorted((r.arrival_seq, r.problem) for r in crossed_books(flatten_book(_books(spark, rows), 2)).collect())
+    assert got == [(2, "CROSSED"), (3, "EMPTY_SIDE"), (4, "EMPTY_SIDE")]
