@@ -7,7 +7,6 @@ fewer groups, until one group closes what is left.
 
 from __future__ import annotations
 
-import array
 import math
 from collections.abc import Iterator
 
@@ -26,6 +25,7 @@ SEQUENCE_TOKENS = 1024
 DOCUMENT_END = 2
 NEARLY_FULL = 1 - 1 / 128
 PIECES_PER_TASK = 100_000
+DOCUMENTS_AT_ONCE = 100
 
 
 def token_pieces(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, path: str | None = None) -> DataFrame:
@@ -37,27 +37,25 @@ def token_pieces(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, path: str | N
     are ignored.
     """
     path = path or vocabulary_path()
+    schema = T.StructType([docs.schema["doc_id"], *(T.StructField(n, T.LongType()) for n in ("piece", "start", "length")), T.StructField("ids", T.BinaryType())])
 
-    @F.pandas_udf("binary")
-    def token_ids(texts: pd.Series) -> pd.Series:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = encoder(path)
-
-        def ids(text: str | None) -> bytes:
-            text = text or ""
-            found = vocabulary.encode(text, allowed_special="all") if END_OF_TEXT in text else vocabulary.encode_ordinary(text)
-            found.append(DOCUMENT_END)
-            return array.array("I", found).tobytes()
-
-        return pd.Series([ids(t) for t in texts], dtype=object)
-
-    tokens = docs.select("doc_id", token_ids("text").alias("tokens")).withColumn("n", (F.length("tokens") / 4).cast("long"))
-    tokens = tokens.withColumn("pieces", F.ceil(F.col("n") / capacity))
-    cut = tokens.select("doc_id", "tokens", "n", "pieces", F.explode(F.sequence(F.lit(0), F.col("pieces").cast("int") - 1)).alias("piece"))
-    head = F.col("n") - (F.col("pieces") - 1) * capacity
-    cut = cut.withColumn("start", F.when(F.col("piece") == 0, F.lit(0)).otherwise(head + (F.col("piece") - 1) * capacity))
-    cut = cut.withColumn("length", F.when(F.col("piece") == 0, head).otherwise(F.lit(capacity)))
-    ids = F.substring("tokens", (F.col("start") * 4 + 1).cast("int"), (F.col("length") * 4).cast("int"))
-    return cut.select("doc_id", "piece", F.col("start").cast("long").alias("start"), F.col("length").cast("long").alias("length"), ids.alias("ids"))
+        for batch in batches:
+            for first in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
+                part = batch.slice(first, DOCUMENTS_AT_ONCE)
+                rows = []
+                for row, text in enumerate(part.column(1).to_pylist()):
+                    text = text or ""
+                    found = vocabulary.encode(text, allowed_special="all") if END_OF_TEXT in text else vocabulary.encode_ordinary(text)
+                    ids = np.array([*found, DOCUMENT_END], "<u4")
+                    head = (len(ids) - 1) % capacity + 1
+                    starts = [0, *range(head, len(ids), capacity)]
+                    rows += [(row, n, a, b - a, ids[a:b].tobytes()) for n, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)]))]
+                row, *columns = zip(*rows)
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(row)), *map(pa.array, columns)], schema.names)
+
+    return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
