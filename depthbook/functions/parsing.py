@@ -16,9 +16,9 @@ from depthbook.schemas import DEC
 #: A plain decimal number exactly representable as decimal(18,8): at most ten
 #: integer digits (ignoring leading zeros) and eight fraction digits (ignoring
 #: trailing zeros). No exponent, no spaces.
-DECIMAL_18_8_TEXT = r"^[+-]?0*[0-9]{1,10}(\.[0-9]{0,8}0*)?$"
+DECIMAL_18_8_TEXT = r"^[+-]?0*[0-9]{1,10}(\.[0-9]{0,8}0*)?\z"
 #: An integer written as text, as okx writes its millisecond times.
-INTEGER_TEXT = r"^[+-]?[0-9]{1,18}$"
+INTEGER_TEXT = r"^[+-]?[0-9]{1,18}\z"
 
 
 def parse_json(payload: Column) -> Column:

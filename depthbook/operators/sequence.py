@@ -184,7 +184,9 @@ def recovery_episodes(verdicts: DataFrame, retry_limit: int = SNAPSHOT_RETRY_LIM
     at the next APPLIED snapshot, or unrecovered at the next start or the end.
     """
     is_start = (F.col("status") == "RESET") | ((F.col("kind") == "diff") & (F.col("status") == "GAP_DETECTED"))
-    v = verdicts.withColumn("episode", F.sum(is_start.cast("int")).over(_running())).filter(F.col("episode") > 0)
+    earlier = _by_arrival().rowsBetween(Window.unboundedPreceding, -1)
+    was_live = F.coalesce(F.max(F.col("book_state") == "LIVE").over(earlier), F.lit(False))
+    v = verdicts.withColumns({"episode": F.sum(is_start.cast("int")).over(_running()), "was_live": was_live}).filter(F.col("episode") > 0)
     ep = ["exchange", "symbol", "episode"]
     v = v.withColumn("is_start", is_start)
     recovering = (F.col("kind") == "snapshot") & (F.col("status") == "APPLIED")
@@ -197,7 +199,7 @@ def recovery_episodes(verdicts: DataFrame, retry_limit: int = SNAPSHOT_RETRY_LIM
         F.min("arrival_seq").alias("start_seq"),
         F.min_by(
             F.when(F.col("status") == "GAP_DETECTED", F.lit("GAP"))
-            .when(F.col("book_state") == "BUFFERING", F.lit("COLD_START"))
+            .when(~F.col("was_live"), F.lit("COLD_START"))
             .otherwise(F.lit("RESET")),
             F.col("arrival_seq"),
         ).alias("cause"),

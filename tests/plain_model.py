@@ -1,8 +1,7 @@
-"""A plain-Python model of the feed rules, used as a brute-force test oracle.
+"""A second way to every verdict and book, for comparison with the Spark jobs.
 
-It parses frames with the standard json module and Decimal, sequences each
-instrument message by message and keeps each book in dicts, so it shares no code
-with the Spark jobs it checks. It is meant for small inputs only.
+Frames are parsed with the standard json module and Decimal. Verdicts come from a
+recursive query, books from the lifetimes of price levels. Meant for small inputs only.
 """
 
 from __future__ import annotations
@@ -10,10 +9,15 @@ from __future__ import annotations
 import json
 import re
 from collections import defaultdict
+from collections.abc import Mapping
 from decimal import Decimal
+from functools import cached_property
 
-DEC_TEXT = re.compile(r"^[+-]?0*[0-9]{1,10}(\.[0-9]{0,8}0*)?$")
-INT_TEXT = re.compile(r"^[+-]?[0-9]{1,18}$")
+import duckdb
+import pyarrow as pa
+
+DEC_TEXT = re.compile(r"^[+-]?0*[0-9]{1,10}(\.[0-9]{0,8}0*)?\Z")
+INT_TEXT = re.compile(r"^[+-]?[0-9]{1,18}\Z")
 
 
 def _int(v):
@@ -109,107 +113,141 @@ def parse_frame(exchange, channel, payload):
     return "malformed", None
 
 
-def _apply(side, levels):
-    for p, q in levels:
-        if q == 0:
-            side.pop(p, None)
-        else:
-            side[p] = q
-
-
-class Engine:
-    def __init__(self):
-        self.state = "BUFFERING"
-        self.bids, self.asks = {}, {}
-        self.c = None
-        self.buffer = []  # (seq, prev, final, bids, asks)
-        self.epoch = None
-
-    def top(self, n):
-        bids = sorted(self.bids.items(), reverse=True)[:n]
-        asks = sorted(self.asks.items())[:n]
-        return bids, asks
-
-    def step(self, seq, msg):
-        kind, prev, final, bids, asks, _ = msg
-        if kind == "reset":
-            if self.state != "BUFFERING":
-                self.state = "RESYNCING"
-            self.bids, self.asks, self.c, self.buffer, self.epoch = {}, {}, None, [], None
-            return "RESET"
-        if kind == "diff":
-            if self.state != "LIVE":
-                self.buffer.append((seq, prev, final, bids, asks))
-                return "BUFFERED"
-            return self._live(seq, prev, final, bids, asks)
-        if self.state == "LIVE":
-            return "SNAPSHOT_WHILE_LIVE"
-        survivors = [e for e in self.buffer if e[2] > final]
-        if survivors and not (survivors[0][1] <= final < survivors[0][2]):
-            return "SNAPSHOT_STALE"
-        self.bids = {p: q for p, q in bids}
-        self.asks = {p: q for p, q in asks}
-        self.buffer = []
-        self.state = "LIVE"
-        self.epoch = seq
-        if not survivors:
-            self.c = final
-            return "APPLIED"
-        first = survivors[0]
-        _apply(self.bids, first[3])
-        _apply(self.asks, first[4])
-        self.c = first[2]
-        for e in survivors[1:]:
-            if self._live(*e) == "GAP_DETECTED":
-                return "GAP_DETECTED"
-        return "APPLIED"
-
-    def _live(self, seq, prev, final, bids, asks):
-        if prev != self.c:
-            self.state = "RESYNCING"
-            self.bids, self.asks, self.c, self.epoch = {}, {}, None, None
-            self.buffer = [(seq, prev, final, bids, asks)]
-            return "GAP_DETECTED"
-        _apply(self.bids, bids)
-        _apply(self.asks, asks)
-        self.c = final
-        return "APPLIED"
+#: Verdicts, one message of every feed at a time. ``waiting`` holds the buffered diffs.
+#: Within a replay, ``broken`` is the place of the first diff that does not follow on.
+VERDICTS_SQL = """
+WITH RECURSIVE walk AS (
+  SELECT DISTINCT feed, 0 AS n, 0::BIGINT AS seq, NULL::TEXT AS kind, NULL::TEXT AS status, 'BUFFERING' AS state, NULL::BIGINT AS at_id,
+         NULL::BIGINT AS epoch, []::STRUCT(seq BIGINT, prev BIGINT, final BIGINT)[] AS waiting,
+         []::STRUCT(seq BIGINT, prev BIGINT, final BIGINT)[] AS replayed
+  FROM messages
+  UNION ALL
+  SELECT feed, n, seq, kind, status,
+         CASE WHEN status IN ('BUFFERED', 'SNAPSHOT_STALE', 'SNAPSHOT_WHILE_LIVE') THEN state
+              WHEN status = 'APPLIED' THEN 'LIVE'
+              WHEN status = 'RESET' AND state = 'BUFFERING' THEN 'BUFFERING' ELSE 'RESYNCING' END,
+         CASE WHEN status IN ('SNAPSHOT_STALE', 'SNAPSHOT_WHILE_LIVE', 'BUFFERED') THEN at_id
+              WHEN status = 'APPLIED' THEN coalesce(fresh[-1].final, final) END,
+         CASE WHEN status IN ('SNAPSHOT_STALE', 'SNAPSHOT_WHILE_LIVE', 'BUFFERED') THEN epoch
+              WHEN status = 'APPLIED' THEN CASE kind WHEN 'diff' THEN epoch ELSE seq END END,
+         CASE status WHEN 'BUFFERED' THEN list_append(waiting, own) WHEN 'SNAPSHOT_STALE' THEN waiting
+                     WHEN 'GAP_DETECTED' THEN CASE kind WHEN 'diff' THEN [own] ELSE [fresh[broken]] END ELSE [] END,
+         CASE WHEN kind = 'snapshot' AND status = 'APPLIED' THEN fresh ELSE [] END
+  FROM (
+    SELECT *, CASE
+        WHEN kind = 'reset' THEN 'RESET'
+        WHEN kind = 'diff' AND state != 'LIVE' THEN 'BUFFERED'
+        WHEN kind = 'diff' THEN CASE WHEN prev = at_id THEN 'APPLIED' ELSE 'GAP_DETECTED' END
+        WHEN state = 'LIVE' THEN 'SNAPSHOT_WHILE_LIVE'
+        WHEN len(fresh) > 0 AND fresh[1].prev > final THEN 'SNAPSHOT_STALE'
+        WHEN broken IS NOT NULL THEN 'GAP_DETECTED' ELSE 'APPLIED' END AS status
+    FROM (
+      SELECT *, list_filter(range(2, len(fresh) + 1), lambda i: fresh[i].prev != fresh[i - 1].final)[1] AS broken
+      FROM (
+        SELECT m.*, w.state, w.at_id, w.epoch, w.waiting, {'seq': m.seq, 'prev': m.prev, 'final': m.final} AS own,
+               CASE WHEN m.kind = 'snapshot' THEN list_filter(w.waiting, lambda d: d.final > m.final) ELSE [] END AS fresh
+        FROM walk w JOIN messages m ON m.feed = w.feed AND m.n = w.n + 1)))
+)
+SELECT feed, seq, kind, status, state, at_id, epoch, replayed FROM walk WHERE n > 0
+"""
+
+#: How long each price level holds a quantity: from the message that takes effect until the next write of that price.
+LIFETIMES_SQL = """
+WITH applied AS (
+  SELECT feed, epoch, seq AS source, seq AS start FROM verdicts WHERE status = 'APPLIED'
+  UNION ALL
+  SELECT feed, epoch, unnest(replayed).seq, seq FROM verdicts WHERE kind = 'snapshot' AND status = 'APPLIED'),
+writes AS (
+  SELECT a.feed, a.epoch, a.start, l.side, l.price, l.qty, l.kind,
+         row_number() OVER (PARTITION BY a.feed, a.epoch, a.start, l.side, l.price ORDER BY l.kind = 'snapshot', a.source DESC, l.place DESC) AS age
+  FROM applied a JOIN levels l ON l.feed = a.feed AND l.seq = a.source),
+lives AS (
+  SELECT *, lead(start) OVER (PARTITION BY feed, epoch, side, price ORDER BY start) AS stop FROM writes WHERE age = 1)
+SELECT feed, epoch, side, price, qty, start, coalesce(stop, 9223372036854775807) AS stop FROM lives WHERE qty != 0 OR kind = 'snapshot'
+"""
+
+TOP_LEVELS_SQL = """
+SELECT feed, seq, side, list((price, qty) ORDER BY place) FROM (
+  SELECT v.feed, v.seq, l.side, l.price, l.qty,
+         row_number() OVER (PARTITION BY v.feed, v.seq, l.side ORDER BY CASE l.side WHEN 'bid' THEN -l.price ELSE l.price END) AS place
+  FROM verdicts v JOIN lives l ON l.feed = v.feed AND l.epoch = v.epoch AND l.start <= v.seq AND v.seq < l.stop
+  WHERE v.status = 'APPLIED')
+WHERE place <= ? GROUP BY ALL
+"""
+
+
+class Levels(Mapping):
+    """The whole book at one message, looked up when first asked for."""
+
+    def __init__(self, lives, seq):
+        self.lives, self.seq = lives, seq
+
+    @cached_property
+    def found(self):
+        return {(side, price): qty for side, price, qty, start, stop in self.lives if start <= self.seq < stop}
+
+    def __getitem__(self, key):
+        return self.found[key]
+
+    def __iter__(self):
+        return iter(self.found)
+
+    def __len__(self):
+        return len(self.found)
+
+
+def judge(messages, depth=20):
+    """Verdicts, lifetimes of levels and top levels of {feed: [(seq, message), ...]}, by SQL."""
+    db = duckdb.connect()
+    db.execute("SET threads = 4")
+    ids = [(str(feed), n, seq, m[0], m[1], m[2]) for feed, listed in messages.items() for n, (seq, m) in enumerate(sorted(listed, key=lambda x: x[0]), 1)]
+    levels = [
+        (str(feed), seq, m[0], side, place, p, q)
+        for feed, listed in messages.items()
+        for seq, m in listed
+        for side, pairs in (("bid", m[3]), ("ask", m[4]))
+        for place, (p, q) in enumerate(pairs or [])
+    ]
+
+    def table(name, columns, rows):
+        fields = [(c.split()[0], pa.decimal128(20, 8) if "DECIMAL" in c else pa.string() if "TEXT" in c else pa.int64()) for c in columns]
+        arrays = [pa.array(list(values), t) for (_, t), values in zip(fields, zip(*rows))] if rows else [pa.array([], t) for _, t in fields]
+        db.register(name, pa.table(arrays, names=[f for f, _ in fields]))
+
+    table("messages", ["feed TEXT", "n", "seq", "kind TEXT", "prev", "final"], ids)
+    table("levels", ["feed TEXT", "seq", "kind TEXT", "side TEXT", "place", "price DECIMAL", "qty DECIMAL"], levels)
+    db.execute(f"CREATE TABLE verdicts AS {VERDICTS_SQL}")
+    db.execute(f"CREATE TABLE lives AS {LIFETIMES_SQL}")
+    names = {str(feed): feed for feed in messages}
+    verdicts = {(names[f], seq): rest for f, seq, *rest in db.execute("SELECT feed, seq, kind, status, state, at_id, epoch FROM verdicts").fetchall()}
+    lives = defaultdict(list)
+    for f, epoch, *life in db.execute("SELECT * FROM lives").fetchall():
+        lives[names[f], epoch].append(life)
+    tops = {(names[f], seq, side): found for f, seq, side, found in db.execute(TOP_LEVELS_SQL, [depth]).fetchall()}
+    return verdicts, lives, tops
 
 
 def run_frames(rows, depth=20, full=None):
-    """rows: iterable of dicts with frames columns. Returns (verdicts, books) dicts keyed
-    by (exchange, symbol, arrival_seq). When ``full`` is a dict, it receives for every
-    message (ts_wall_ns, book_state, full book as {(side, price): qty})."""
-    seen = set()
-    by_key = defaultdict(list)
-    for r in rows:
-        if r["capture_id"] in seen:
-            continue
-        seen.add(r["capture_id"])
-        by_key[(r["exchange"], r["symbol"])].append(r)
+    """Verdicts and top levels after every applied message of ``frames`` rows, keyed by (exchange, symbol, arrival_seq).
+
+    When ``full`` is a dict, it gets (ts_wall_ns, book_state, whole book as {(side, price): qty}) for every message.
+    """
+    frames = {r["capture_id"]: r for r in rows}
+    messages, by_key = defaultdict(list), {}
+    for r in frames.values():
+        message = parse_frame(r["exchange"], r["channel"], r["payload"])[1]
+        if message is not None:
+            messages[r["exchange"], r["symbol"]].append((r["arrival_seq"], message))
+            by_key[r["exchange"], r["symbol"], r["arrival_seq"]] = r, message
+    judged, lives, tops = judge(messages, depth)
     verdicts, books = {}, {}
-    for key, frames in by_key.items():
-        frames.sort(key=lambda r: r["arrival_seq"])
-        eng = Engine()
-        for r in frames:
-            _, msg = parse_frame(r["exchange"], r["channel"], r["payload"])
-            if msg is None:
-                continue
-            status = eng.step(r["arrival_seq"], msg)
-            verdicts[key + (r["arrival_seq"],)] = (msg[0], status, eng.state, eng.c, eng.epoch)
-            if full is not None:
-                levels = {("bid", p): q for p, q in eng.bids.items()}
-                levels.update({("ask", p): q for p, q in eng.asks.items()})
-                full[key + (r["arrival_seq"],)] = (r["ts_wall_ns"], eng.state, levels)
-            if status == "APPLIED":
-                b, a = eng.top(depth)
-                books[key + (r["arrival_seq"],)] = (
-                    eng.epoch,
-                    msg[5],
-                    r["ts_local_ns"],
-                    r["ts_wall_ns"],
-                    eng.c,
-                    [(p, q) for p, q in b],
-                    [(p, q) for p, q in a],
-                )
+    for (feed, seq), (kind, status, state, at_id, epoch) in judged.items():
+        key = (*feed, seq)
+        frame, message = by_key[key]
+        verdicts[key] = (kind, status, state, at_id, epoch)
+        if full is not None:
+            full[key] = (frame["ts_wall_ns"], state, Levels(lives.get((feed, epoch), []), seq))
+        if status == "APPLIED":
+            bids, asks = (tops.get((feed, seq, side), []) for side in ("bid", "ask"))
+            books[key] = (epoch, message[5], frame["ts_local_ns"], frame["ts_wall_ns"], at_id, bids, asks)
     return verdicts, books
