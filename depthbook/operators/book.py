@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from depthbook.functions.clocks import utc_date_key, utc_hour_key
 from depthbook.operators import folds
 from depthbook.schemas import DEC, DEFAULT_DEPTH, LEVELS
+from depthbook.sources.tables import existing_table
 
 KEY = ["exchange", "symbol"]
 
@@ -492,17 +493,12 @@ def merge_book_table(spark, changes: DataFrame, table_path: str) -> DataFrame:
     nothing. The merged result is checkpointed before it replaces the table, so the
     overwrite never reads the files it is replacing.
     """
-    from pyspark.errors import AnalysisException
-
     keys = ["exchange", "symbol", "epoch", "side", "price"]
     new = changes.select(*keys, "qty", "is_delete", "apply_order")
-    try:
-        existing = spark.read.parquet(table_path).select(
-            *keys, "qty", F.lit(False).alias("is_delete"), F.lit(0).cast("bigint").alias("apply_order")
-        )
-        new = existing.unionByName(new)
-    except AnalysisException:
-        pass
+    existing = existing_table(spark, table_path)
+    if existing is not None:
+        held = existing.select(*keys, "qty", F.lit(False).alias("is_delete"), F.lit(0).cast("bigint").alias("apply_order"))
+        new = held.unionByName(new)
     merged = merge_levels(new).checkpoint(eager=True)
     merged.write.mode("overwrite").option("compression", "zstd").parquet(table_path)
     return spark.read.parquet(table_path)

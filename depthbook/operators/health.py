@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from depthbook.operators import feedlog, metrics
 from depthbook.sources.logs import split_feed
+from depthbook.sources.tables import existing_table
 
 KEY = ["exchange", "symbol"]
 
@@ -241,10 +242,16 @@ def feed_health_daily(
 
 
 def upsert_daily(spark, daily: DataFrame, table_path: str) -> DataFrame:
-    """Upsert daily rows into a table partitioned by day: a rerun replaces exactly
-    the days it produces (dynamic partition overwrite) and leaves other days alone."""
+    """Upsert daily rows into a table partitioned by day: a rerun replaces its own feeds
+    on the days that it produces. Other feeds of those days, and other days, stay."""
+    existing, merged = existing_table(spark, table_path), daily
+    if existing is not None:
+        touched = existing.join(daily.select("day").distinct(), "day", "left_semi")
+        others = touched.join(daily.select(*KEY, "day"), [*KEY, "day"], "left_anti")
+        # Written elsewhere first, so that the overwrite never reads what it replaces.
+        merged = daily.unionByName(others.select(*daily.columns)).checkpoint(eager=True)
     (
-        daily.write.mode("overwrite")
+        merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "zstd")
         .partitionBy("day")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,14 +25,12 @@ def merge_by_line(spark: SparkSession, rows: DataFrame, table_path: str, key: li
     files, so the overwrite never reads what it is replacing.
     """
     rows = rows.withColumn("day", utc_day("ts"))
-    try:
-        existing = spark.read.parquet(table_path)
+    existing, merged = tables.existing_table(spark, table_path), rows
+    if existing is not None:
         days = rows.select("day").distinct()
         old = existing.join(days, "day", "left_semi").select(*rows.columns)
         fresh = rows.join(old.select(*key), key, "left_anti")
         merged = old.unionByName(fresh)
-    except AnalysisException:
-        merged = rows
     merged = merged.dropDuplicates(key).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")

@@ -28,17 +28,17 @@ def read_frames(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.FRAMES).parquet(path)
 
 
-def read_frames_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming scan of Parquet frame files landing in ``folder``.
+def read_frames_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming scan of a frames table: one Parquet file, or a folder in which files land.
 
     ``max_files_per_trigger`` limits intake per micro-batch so load is spread over
     triggers instead of being dropped.
     """
-    reader = spark.readStream.schema(schemas.FRAMES).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schemas.FRAMES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
-
+    # A stream takes a single file only as a pattern; this one matches just the path itself.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def read_frames_table(spark: SparkSession, tables_dir: str) -> DataFrame:

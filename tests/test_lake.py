@@ -124,3 +124,28 @@ def test_crossed_and_empty_books_are_reported(spark):
     ]
     got = sorted((r.arrival_seq, r.problem) for r in crossed_books(flatten_book(_books(spark, rows), 2)).collect())
     assert got == [(2, "CROSSED"), (3, "EMPTY_SIDE"), (4, "EMPTY_SIDE")]
+
+
+def test_rebuilding_a_range_empties_partitions_without_rows(spark, scratch):
+    from conftest import data_dir
+    from pyspark.sql import functions as F
+
+    from depthbook.functions.clocks import NS_PER_HOUR
+    from depthbook.plans import lake_jobs
+    from depthbook.sources import lake as lake_io
+
+    folder = data_dir("sf0.001")
+    lake = lake_jobs.frames_to_lake(spark, folder, scratch)["lake"]
+    right = lake_io.read_lake(spark, lake)
+    first, last = right.agg(F.min("ts_wall_ns"), F.max("ts_wall_ns")).first()
+    start, middle, end = first // NS_PER_HOUR * NS_PER_HOUR, (first + last) // 2 // NS_PER_HOUR * NS_PER_HOUR, (last // NS_PER_HOUR + 1) * NS_PER_HOUR
+    columns = ["exchange", "symbol", "date", "hour", "ts_wall_ns", "last_applied_id"]
+    expected = sorted(map(tuple, right.select(columns).collect()))
+    # An instrument that the frames no longer hold left rows in every hour.
+    wrong = right.filter("exchange = 'okx'").withColumn("symbol", F.lit("GONE/USDT+1"))
+    lake_io.write_lake(wrong, lake)
+    assert lake_io.read_lake(spark, lake).count() > len(expected)
+    rebuilt = lake_jobs.rebuild_lake_range(spark, folder, lake, start, middle)
+    assert sorted(map(tuple, rebuilt.select(columns).collect())) == [r for r in expected if start <= r[4] < middle]
+    lake_jobs.rebuild_lake_range(spark, folder, lake, middle, end)
+    assert sorted(map(tuple, lake_io.read_lake(spark, lake).select(columns).collect())) == expected

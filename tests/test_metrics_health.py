@@ -140,3 +140,17 @@ def test_uptime(spark):
     f = _frames(spark, [("ws", 0), ("connect", 10), ("ws", 20), ("disconnect", 30), ("disconnect", 35), ("connect", 40), ("ws", 100)])
     r = health.feed_uptime(f).collect()[0]
     assert r.observed_s == pytest.approx(100) and r.connected_s == pytest.approx(80) and r.uptime == pytest.approx(0.8)
+
+
+def test_daily_upsert_replaces_only_its_own_feeds(spark, scratch):
+    import datetime as dt
+
+    from depthbook.operators.health import upsert_daily
+
+    def rows(*items):
+        return spark.createDataFrame([("binance", s, dt.date(2026, 3, d), n) for s, d, n in items], "exchange string, symbol string, day date, frames bigint")
+
+    path = f"{scratch}/daily"
+    upsert_daily(spark, rows(("A", 1, 5), ("B", 1, 6), ("A", 2, 7)), path)
+    found = upsert_daily(spark, rows(("A", 1, 50), ("C", 1, 8)), path)
+    assert sorted((r.symbol, r.day.day, r.frames) for r in found.collect()) == [("A", 1, 50), ("A", 2, 7), ("B", 1, 6), ("C", 1, 8)]
