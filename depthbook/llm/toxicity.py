@@ -30,6 +30,7 @@ HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 DIMENSIONS = 16
 REMEMBERED_WORDS = 300_000
 TEXTS_AT_ONCE = 200
+WORDS_AT_ONCE = 20_000
 WORD = re.compile(r"\w+")
 
 
@@ -104,13 +105,16 @@ def fit_softmax(texts: list[str], y: np.ndarray, epochs: int = 12, rate: float =
     """
     rng = np.random.default_rng(seed)
     vocabulary: dict[str, int] = {}
-    documents = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in WORD.findall(t.lower())], int) for t in texts]
+    documents = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in WORD.findall(t.lower())], np.int32) for t in texts]
     used = [i for i, d in enumerate(documents) if len(d)]
     toxic, clean = [i for i in used if y[i]], [i for i in used if not y[i]]
     if not toxic or not clean:
         return SubwordSoftmax(np.zeros(BUCKETS), -5.0)
-    flat, sizes = subwords(list(vocabulary))
+    words = list(vocabulary)
+    parts = [subwords(words[k : k + WORDS_AT_ONCE]) for k in range(0, len(words), WORDS_AT_ONCE)]
+    flat, sizes = np.concatenate([b.astype(np.int32) for b, _ in parts]), np.concatenate([n for _, n in parts])
     begin = np.cumsum(sizes) - sizes
+    del words, vocabulary, parts, texts
 
     vectors = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS))
     softmax = rng.normal(0, 0.1, (2, DIMENSIONS))
@@ -126,7 +130,7 @@ def fit_softmax(texts: list[str], y: np.ndarray, epochs: int = 12, rate: float =
         if epoch == 0:
             chosen = [(anywhere(i), 1.0) for i in rng.choice(toxic, 40_000)] + [(anywhere(i), 0.0) for i in rng.choice(clean, 40_000)]
         else:
-            per_bucket = vectors @ (softmax[1] - softmax[0])
+            per_bucket = (vectors @ (softmax[1] - softmax[0])).astype(np.float32)
             per_word = np.add.reduceat(per_bucket[flat], begin) / sizes
             top = {i: passage(documents[i], int(passage_means(per_word[documents[i]]).argmax())) for i in used}
             chosen = [(top[i], 1.0) for i in toxic for _ in range(4)] + [(p, 0.0) for i in clean for p in (top[i], anywhere(i))]
