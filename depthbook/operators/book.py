@@ -502,3 +502,27 @@ def merge_book_table(spark, changes: DataFrame, table_path: str) -> DataFrame:
     merged = merge_levels(new).checkpoint(eager=True)
     merged.write.mode("overwrite").option("compression", "zstd").parquet(table_path)
     return spark.read.parquet(table_path)
+
+
+#: Distances from the best price, in hundredths of a percent.
+PROFILE_DISTANCES = (1, 5, 10, 50, 100)
+
+
+def depth_profile(books: DataFrame, distances: tuple[int, ...] = PROFILE_DISTANCES) -> DataFrame:
+    """Levels and quantity within fixed distances of each side's best price.
+
+    ``books`` is the output of :func:`book_as_of`. Distances are compared as exact
+    decimals, and the limit itself counts as near. One row per book, side and distance.
+    """
+    key = ["exchange", "symbol", "at_wall_ns", "side"]
+    side = Window.partitionBy(*key)
+    best = F.when(F.col("side") == "bid", F.max("price").over(side)).otherwise(F.min("price").over(side))
+    gap = F.abs(F.col("price") - F.col("best_price")) * F.lit(10_000)
+    near = {d: gap <= F.col("best_price") * F.lit(d) for d in distances}
+    rows = books.withColumn("best_price", best).groupBy(*key, "best_price").agg(
+        F.count("*").alias("side_levels"),
+        *(F.struct(F.count_if(near[d]).alias("levels"), F.sum(F.when(near[d], F.col("qty"))).alias("qty")).alias(f"within_{d}") for d in distances),
+    )
+    listed = F.array(*(F.struct(F.lit(d).alias("distance_bps"), F.col(f"within_{d}.levels").alias("levels"), F.col(f"within_{d}.qty").alias("qty")) for d in distances))
+    found = rows.select(*key, "best_price", "side_levels", F.inline(listed))
+    return found.select(*key, "distance_bps", "best_price", "side_levels", "levels", F.coalesce("qty", F.lit(0)).cast("decimal(28,8)").alias("qty"))

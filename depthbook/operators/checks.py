@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from depthbook.functions.clocks import NS_PER_HOUR
 from depthbook.operators.book import book_at_markers
 from depthbook.schemas import DEFAULT_DEPTH
 
@@ -89,3 +90,14 @@ def reconcile(messages: DataFrame, run: DataFrame, n: int = DEFAULT_DEPTH) -> tu
         )
     )
     return diffs, results
+
+
+def hourly_results(results: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Per feed and UTC hour of receipt: how many live snapshots matched, differed or went unchecked."""
+    received = verdicts.select("exchange", "symbol", F.col("arrival_seq").alias("snapshot_seq"), "ts_wall_ns")
+    hour_start = F.timestamp_seconds(F.expr(f"ts_wall_ns div {NS_PER_HOUR}") * 3600).alias("hour_start")
+    return (
+        results.join(received, ["exchange", "symbol", "snapshot_seq"])
+        .groupBy("exchange", "symbol", hour_start)
+        .agg(*(F.count_if(F.col("result") == kind).alias(name) for kind, name in (("matched", "matched"), ("differs", "differing"), ("unchecked", "unchecked"))))
+    )

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from depthbook.operators import normalize, sequence
 from depthbook.operators.book import reconstruct_books as _reconstruct
 from depthbook.schemas import DEFAULT_DEPTH
-from depthbook.sources.frames import dedupe_captures, read_frames_table
+from depthbook.sources.frames import dedupe_captures, read_frames, read_frames_table
+from depthbook.sources.tables import table_path
 
 
 def distinct_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,6 +51,16 @@ def messages_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written(spark, messages(spark, tables_dir), "messages")
 
 
+def sequenced(spark: SparkSession, tables_dir: str, table: str = "frames") -> tuple[DataFrame, DataFrame]:
+    """The messages of a frames table and their sequencer output, each written once and read back.
+
+    Full books, books as of a time and reconciliation read both several times over.
+    """
+    frames = dedupe_captures(read_frames(spark, table_path(tables_dir, table)))
+    msgs = written(spark, normalize.distinct_messages(normalize.classify_frames(frames)), "messages")
+    return msgs, written(spark, sequence.run_sequencer(msgs), "sequenced")
+
+
 def books(spark: SparkSession, tables_dir: str, depth: int = DEFAULT_DEPTH) -> DataFrame:
     """Top-N book rows after every applied message."""
     msgs = messages_table(spark, tables_dir)

@@ -8,6 +8,7 @@ lake) write it under the session's shared scratch folder first.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from depthbook.operators import book as B
 from depthbook.operators import checks, normalize, sequence
@@ -140,11 +141,15 @@ def top_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def book_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full-depth book at every whole UTC minute of each instrument's span."""
-    msgs = common.messages(spark, tables_dir)
-    run = sequence.run_sequencer(msgs)
+    msgs, run = common.sequenced(spark, tables_dir)
     return B.book_as_of(msgs, run, B.minute_requests(sequence.verdicts_of(run)))
 
 
+def book_depth_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Levels and quantity near the best price of every instrument's book, minute by minute."""
+    return B.depth_profile(book_as_of(spark, tables_dir))
+
+
 def reconstruct_books(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-20 book rows after every applied diff or snapshot, written as the books table."""
     return common.written(spark, common.books(spark, tables_dir), "books")
@@ -167,12 +172,23 @@ def crossed_books(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reconcile_books(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Differences between rebuilt books and live snapshots; per-snapshot results are written beside."""
-    msgs = common.messages(spark, tables_dir)
-    diffs, results = checks.reconcile(msgs, sequence.run_sequencer(msgs), DEFAULT_DEPTH)
+    msgs, run = common.sequenced(spark, tables_dir)
+    diffs, results = checks.reconcile(msgs, run, DEFAULT_DEPTH)
     common.written(spark, results, "reconcile_results")
     return diffs
 
 
+def reconcile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live snapshots that matched the rebuilt book, differed or went unchecked, for regular and drill captures."""
+
+    def hourly(source: str) -> DataFrame:
+        msgs, run = common.sequenced(spark, tables_dir, source)
+        results = checks.reconcile(msgs, run, DEFAULT_DEPTH)[1]
+        return checks.hourly_results(results, sequence.verdicts_of(run)).select(F.lit(source).alias("source"), "*")
+
+    return hourly("frames").union(hourly("drill_frames"))
+
+
 # -- the lake ----------------------------------------------------------------------------
 
 
