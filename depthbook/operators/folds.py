@@ -39,54 +39,47 @@ STALE = "STALE"
 SCALE = 100_000_000
 
 
-class _IdBuffer:
-    """Growable columns of buffered diffs: arrival_seq, prev_id, final_id."""
+# Columns of a buffered run: first diff's arrival_seq, prev_id and final_id, the last
+# diff's final_id, and the number of diffs.
+SEQ, PREV, FINAL, LAST, COUNT = range(5)
 
-    __slots__ = ("seq", "prev", "final", "n")
 
-    def __init__(self, capacity: int = 64) -> None:
-        self.seq = np.empty(capacity, dtype=np.int64)
-        self.prev = np.empty(capacity, dtype=np.int64)
-        self.final = np.empty(capacity, dtype=np.int64)
-        self.n = 0
+class RunBuffer:
+    """Runs of diffs held while the book is not LIVE, in a growable array."""
 
-    def clear(self) -> None:
-        self.n = 0
+    __slots__ = ("_rows", "n", "diffs")
 
-    def append(self, seq: int, prev: int, final: int) -> None:
-        if self.n == len(self.seq):
-            cap = 2 * len(self.seq)
-            for name in ("seq", "prev", "final"):
-                old = getattr(self, name)
-                new = np.empty(cap, dtype=np.int64)
-                new[: self.n] = old[: self.n]
-                setattr(self, name, new)
-        self.seq[self.n] = seq
-        self.prev[self.n] = prev
-        self.final[self.n] = final
+    def __init__(self, runs: Iterable[tuple] = ()) -> None:
+        self._rows = np.empty((64, 5), dtype=np.int64)
+        self.n = 0
+        self.diffs = 0
+        for run in runs:
+            self.append(run)
+
+    @property
+    def runs(self) -> np.ndarray:
+        return self._rows[: self.n]
+
+    def append(self, run: tuple) -> None:
+        if self.n == len(self._rows):
+            self._rows = np.concatenate([self._rows, np.empty_like(self._rows)])
+        self._rows[self.n] = run
         self.n += 1
-
-    def to_lists(self) -> tuple[list[int], list[int], list[int]]:
-        n = self.n
-        return self.seq[:n].tolist(), self.prev[:n].tolist(), self.final[:n].tolist()
-
-    @classmethod
-    def from_lists(cls, seq: list[int], prev: list[int], final: list[int]) -> _IdBuffer:
-        b = cls(max(64, len(seq)))
-        for s, p, f in zip(seq, prev, final):
-            b.append(s, p, f)
-        return b
+        self.diffs += int(run[COUNT])
 
 
 class Sequencer:
     """Verdicts for one instrument's messages in arrival order.
 
-    State: whether the book is LIVE, the checkpoint ``C`` (last applied id), the
-    open epoch (arrival_seq of the snapshot that made the book LIVE), the buffer
-    of diffs held while not LIVE, and whether the book has ever been LIVE.
+    Diffs may be handed over in runs: consecutive diffs that follow on from each
+    other, with no snapshot id of the instrument falling inside. All diffs of a run
+    share its fate, except that the first may break the chain. A run of one is a
+    plain diff.
 
-    Each ``step`` returns a verdict tuple; accepted or replay-gapped snapshots
-    also record the diffs they replayed in :attr:`replays`.
+    State: whether the book is LIVE, the checkpoint (last applied id), the open epoch
+    (arrival_seq of the snapshot that made the book LIVE), the runs held while not
+    LIVE, and whether the book has ever been LIVE. Snapshots record the runs they
+    replayed in :attr:`replays` as (run's seq, snapshot's seq, order, diffs, status).
     """
 
     __slots__ = ("live", "checkpoint", "epoch", "live_seen", "buffer", "replays")
@@ -96,209 +89,104 @@ class Sequencer:
         self.checkpoint: int | None = None
         self.epoch: int | None = None
         self.live_seen = False
-        self.buffer = _IdBuffer()
-        self.replays: list[tuple[int, int, int, int, int, str]] = []
+        self.buffer = RunBuffer()
+        self.replays: list[tuple[int, int, int, int, str]] = []
 
-    # -- state as plain values (streaming state store) --------------------------------
     def to_state(self) -> dict:
-        seq, prev, final = self.buffer.to_lists()
-        return {
-            "live": self.live,
-            "checkpoint": self.checkpoint,
-            "epoch": self.epoch,
-            "live_seen": self.live_seen,
-            "buf_seq": seq,
-            "buf_prev": prev,
-            "buf_final": final,
-        }
+        """The state as plain values, for a streaming state store."""
+        plain = {name: getattr(self, name) for name in ("live", "checkpoint", "epoch", "live_seen")}
+        return plain | {"buffer": self.buffer.runs.tolist()}
 
     @classmethod
     def from_state(cls, state: dict) -> Sequencer:
         s = cls()
-        s.live = bool(state["live"])
-        s.checkpoint = state["checkpoint"]
-        s.epoch = state["epoch"]
-        s.live_seen = bool(state["live_seen"])
-        s.buffer = _IdBuffer.from_lists(state["buf_seq"], state["buf_prev"], state["buf_final"])
+        for name in ("live", "checkpoint", "epoch", "live_seen"):
+            setattr(s, name, state[name])
+        s.buffer = RunBuffer(state["buffer"])
         return s
 
-    # -- transitions -----------------------------------------------------------------
-    def _gap(self, seq: int, prev: int, final: int) -> None:
-        self.live = False
-        self.checkpoint = None
-        self.epoch = None
-        self.buffer.clear()
-        self.buffer.append(seq, prev, final)
+    @property
+    def book_state(self) -> str:
+        return "LIVE" if self.live else "RESYNCING" if self.live_seen else "BUFFERING"
+
+    def _close(self, *held: tuple) -> None:
+        """The book is no longer valid; only ``held`` stays in the buffer."""
+        self.live, self.checkpoint, self.epoch = False, None, None
+        self.buffer = RunBuffer(held)
 
-    def step(self, seq: int, kind: int, prev: int, final: int) -> tuple:
-        """Apply one message.
+    def _open(self, seq: int, checkpoint: int) -> None:
+        self.live, self.checkpoint, self.epoch, self.live_seen = True, checkpoint, seq, True
+        self.buffer = RunBuffer()
+
+    def step(self, seq: int, kind: int, prev: int, final: int, last: int | None = None, count: int = 1) -> tuple:
+        """Apply one message, or a run of ``count`` diffs ending at id ``last``.
 
         Returns ``(status, expected_prev_id, align_buffered, align_discarded,
-        align_first_survivor, align_outcome)``; the state after the message is on
-        the instance.
+        align_first_survivor, align_outcome)`` of the first message; the state after
+        the last one is on the instance.
         """
-        if kind == DIFF:
-            if not self.live:
-                self.buffer.append(seq, prev, final)
-                return (BUFFERED, None, None, None, None, None)
-            if prev == self.checkpoint:
-                self.checkpoint = final
-                return (APPLIED, None, None, None, None, None)
-            expected = self.checkpoint
-            self._gap(seq, prev, final)
-            return (GAP_DETECTED, expected, None, None, None, None)
-
+        if kind == SNAPSHOT:
+            return self._snapshot(seq, final)
         if kind == RESET:
-            self.live = False
-            self.checkpoint = None
-            self.epoch = None
-            self.buffer.clear()
+            self._close()
             return (RESET_STATUS, None, None, None, None, None)
-
-        # snapshot with id ``final``
+        run = (seq, prev, final, final if last is None else last, count)
+        if not self.live:
+            self.buffer.append(run)
+            return (BUFFERED, None, None, None, None, None)
+        if prev == self.checkpoint:
+            self.checkpoint = run[LAST]
+            return (APPLIED, None, None, None, None, None)
+        expected = self.checkpoint
+        self._close(run)
+        return (GAP_DETECTED, expected, None, None, None, None)
+
+    def _snapshot(self, seq: int, snapshot_id: int) -> tuple:
         if self.live:
             return (SNAPSHOT_WHILE_LIVE, None, None, None, None, None)
-        b = self.buffer
-        n = b.n
-        mask = b.final[:n] > final
-        survivors = np.flatnonzero(mask)
-        buffered = n
-        discarded = n - len(survivors)
-        if len(survivors) == 0:
-            self.live = True
-            self.live_seen = True
-            self.checkpoint = final
-            self.epoch = seq
-            b.clear()
-            return (APPLIED, None, buffered, discarded, None, NO_SURVIVORS)
-        first = int(survivors[0])
-        first_seq = int(b.seq[first])
-        if not (b.prev[first] <= final < b.final[first]):
-            return (SNAPSHOT_STALE, None, buffered, discarded, first_seq, STALE)
-
-        # The first survivor straddles: replay survivors while they chain.
-        self.live_seen = True
-        sp = b.prev[survivors]
-        sf = b.final[survivors]
-        breaks = np.flatnonzero(sp[1:] != sf[:-1])
-        n_ok = len(survivors) if len(breaks) == 0 else int(breaks[0]) + 1
+        held = self.buffer.diffs
+        newer = self.buffer.runs[self.buffer.runs[:, LAST] > snapshot_id]
+        discarded = held - int(newer[:, COUNT].sum())
+        if len(newer) == 0:
+            self._open(seq, snapshot_id)
+            return (APPLIED, None, held, discarded, None, NO_SURVIVORS)
+        alignment = (held, discarded, int(newer[0, SEQ]))
+        if not newer[0, PREV] <= snapshot_id < newer[0, FINAL]:
+            return (SNAPSHOT_STALE, None, *alignment, STALE)
+
+        breaks = np.flatnonzero(newer[1:, PREV] != newer[:-1, LAST])
+        replayed = newer[: breaks[0] + 1] if len(breaks) else newer
+        reached = int(replayed[-1, LAST])
+        status, expected = (GAP_DETECTED, reached) if len(breaks) else (APPLIED, None)
         order = 1
-        for j in range(n_ok):
-            i = int(survivors[j])
-            self.replays.append((int(b.seq[i]), seq, order, int(b.prev[i]), int(b.final[i]), ""))
-            order += 1
-        if len(breaks) == 0:
-            self.live = True
-            self.checkpoint = int(sf[-1])
-            self.epoch = seq
-            b.clear()
-            status = APPLIED
-            expected = None
+        for run_seq, count in replayed[:, [SEQ, COUNT]].tolist():
+            self.replays.append((run_seq, seq, order, count, status))
+            order += count
+        if len(breaks):
+            # Of the run that breaks the chain, only the first diff is kept.
+            first = newer[breaks[0] + 1].tolist()
+            self.live_seen = True
+            self._close((first[SEQ], first[PREV], first[FINAL], first[FINAL], 1))
         else:
-            bi = int(survivors[n_ok])
-            expected = int(sf[n_ok - 1])
-            bseq, bprev, bfinal = int(b.seq[bi]), int(b.prev[bi]), int(b.final[bi])
-            self._gap(bseq, bprev, bfinal)
-            status = GAP_DETECTED
-        # record the snapshot's final status on its replay rows
-        k = len(self.replays) - n_ok
-        for j in range(k, len(self.replays)):
-            r = self.replays[j]
-            self.replays[j] = (r[0], r[1], r[2], r[3], r[4], status)
-        return (status, expected, buffered, discarded, first_seq, STRADDLES)
-
-
-SEQUENCE_OUTPUT = (
-    "row_type string, arrival_seq bigint, kind string, ts_wall_ns bigint, status string, live boolean, live_seen boolean, "
-    "last_applied_id bigint, expected_prev_id bigint, epoch bigint, buffer_size bigint, "
-    "snapshot_seq bigint, replay_order bigint, prev_id bigint, final_id bigint, "
-    "align_buffered bigint, align_discarded bigint, align_first_survivor bigint, align_outcome string"
-)
-_SEQ_FIELDS = [f.strip().split(" ")[0] for f in SEQUENCE_OUTPUT.split(",")]
+            self._open(seq, reached)
+        return (status, expected, *alignment, STRADDLES)
 
 
-def _check_order(seq: np.ndarray, last: int | None) -> int | None:
-    if len(seq) == 0:
-        return last
-    if (last is not None and seq[0] <= last) or (len(seq) > 1 and np.any(seq[1:] <= seq[:-1])):
-        raise ValueError("messages of a group must reach the fold in strictly increasing arrival_seq order")
-    return int(seq[-1])
-
-
-def sequence_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Run a :class:`Sequencer` over one group's batches (columns arrival_seq,
-    kind_code, prev_id, final_id, sorted by arrival_seq) and yield verdict rows
-    and replay rows."""
-    sq = Sequencer()
-    last = None
-    for batch in batches:
-        seqs = batch.column("arrival_seq").to_numpy(zero_copy_only=False)
-        last = _check_order(seqs, last)
-        kinds = batch.column("kind_code").to_numpy(zero_copy_only=False).tolist()
-        prevs = batch.column("prev_id").fill_null(0).to_numpy(zero_copy_only=False).tolist()
-        finals = batch.column("final_id").fill_null(0).to_numpy(zero_copy_only=False).tolist()
-        walls = batch.column("ts_wall_ns").to_pylist()
-        cols: dict[str, list] = {f: [] for f in _SEQ_FIELDS}
-        for s, k, p, f, tw in zip(seqs.tolist(), kinds, prevs, finals, walls):
-            status, expected, a_buf, a_disc, a_first, a_out = sq.step(s, k, p, f)
-            cols["row_type"].append("verdict")
-            cols["arrival_seq"].append(s)
-            cols["kind"].append(KIND_NAMES[k])
-            cols["ts_wall_ns"].append(tw)
-            cols["status"].append(status)
-            cols["live"].append(sq.live)
-            cols["live_seen"].append(sq.live_seen)
-            cols["last_applied_id"].append(sq.checkpoint)
-            cols["expected_prev_id"].append(expected)
-            cols["epoch"].append(sq.epoch)
-            cols["buffer_size"].append(sq.buffer.n)
-            cols["snapshot_seq"].append(None)
-            cols["replay_order"].append(None)
-            cols["prev_id"].append(p if k == DIFF else None)
-            cols["final_id"].append(f if k != RESET else None)
-            cols["align_buffered"].append(a_buf)
-            cols["align_discarded"].append(a_disc)
-            cols["align_first_survivor"].append(a_first)
-            cols["align_outcome"].append(a_out)
-        for dseq, sseq, order, p, f, st in sq.replays:
-            cols["row_type"].append("replay")
-            cols["arrival_seq"].append(dseq)
-            cols["kind"].append("diff")
-            cols["ts_wall_ns"].append(None)
-            cols["status"].append(st)
-            cols["live"].append(None)
-            cols["live_seen"].append(None)
-            cols["last_applied_id"].append(None)
-            cols["expected_prev_id"].append(None)
-            cols["epoch"].append(sseq if st == APPLIED else None)
-            cols["buffer_size"].append(None)
-            cols["snapshot_seq"].append(sseq)
-            cols["replay_order"].append(order)
-            cols["prev_id"].append(p)
-            cols["final_id"].append(f)
-            for a in ("align_buffered", "align_discarded", "align_first_survivor", "align_outcome"):
-                cols[a].append(None)
-        sq.replays = []
-        yield pa.RecordBatch.from_pydict(cols, schema=SEQUENCE_ARROW_SCHEMA)
-
-
-SEQUENCE_ARROW_SCHEMA = pa.schema(
+#: One row per run, snapshot or reset ('verdict') and per replayed run ('replay').
+SEQUENCE_OUTPUT = pa.schema(
     [
         ("row_type", pa.string()),
-        ("arrival_seq", pa.int64()),
-        ("kind", pa.string()),
-        ("ts_wall_ns", pa.int64()),
+        ("run_seq", pa.int64()),
+        ("diffs", pa.int64()),
         ("status", pa.string()),
-        ("live", pa.bool_()),
-        ("live_seen", pa.bool_()),
-        ("last_applied_id", pa.int64()),
-        ("expected_prev_id", pa.int64()),
+        ("session", pa.int64()),
+        ("book_state", pa.string()),
+        ("checkpoint", pa.int64()),
         ("epoch", pa.int64()),
         ("buffer_size", pa.int64()),
         ("snapshot_seq", pa.int64()),
         ("replay_order", pa.int64()),
-        ("prev_id", pa.int64()),
-        ("final_id", pa.int64()),
+        ("expected_prev_id", pa.int64()),
         ("align_buffered", pa.int64()),
         ("align_discarded", pa.int64()),
         ("align_first_survivor", pa.int64()),
@@ -307,6 +195,38 @@ SEQUENCE_ARROW_SCHEMA = pa.schema(
 )
 
 
+def sequence_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Run a :class:`Sequencer` over an instrument's batches (columns run_seq, kind_code,
+    prev_id, final_id, last_id, diffs, sorted by run_seq)."""
+    sq = Sequencer()
+    latest = session = None
+    for batch in batches:
+        columns = [batch.column(c).fill_null(0).to_pylist() for c in ("run_seq", "kind_code", "prev_id", "final_id", "last_id", "diffs")]
+        latest = _check_order(np.array(columns[0]), latest)
+        rows = []
+        for message in zip(*columns):
+            status, *details = sq.step(*message)
+            if status == RESET_STATUS:
+                session = message[0]
+            rows.append(
+                ("verdict", message[0], message[-1], status, session, sq.book_state, sq.checkpoint, sq.epoch, sq.buffer.diffs, None, None, *details)
+            )
+            for run_seq, snapshot_seq, order, count, outcome in sq.replays:
+                epoch = snapshot_seq if outcome == APPLIED else None
+                rows.append(("replay", run_seq, count, outcome, session, None, None, epoch, None, snapshot_seq, order, *[None] * 5))
+            sq.replays = []
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), SEQUENCE_OUTPUT)], schema=SEQUENCE_OUTPUT)
+
+
+def _check_order(seq: np.ndarray, last: int | None) -> int | None:
+    if len(seq) == 0:
+        return last
+    if (last is not None and seq[0] <= last) or np.any(seq[1:] <= seq[:-1]):
+        raise ValueError("messages of a group must reach the fold in strictly increasing arrival_seq order")
+    return int(seq[-1])
+
+
 # ---------------------------------------------------------------------------------------
 # Book fold
 # ---------------------------------------------------------------------------------------

@@ -1,10 +1,10 @@
 """Sequencing: sessions, gaps, verdicts, snapshot alignment, replays and recoveries.
 
 Every instrument is sequenced on its own, in ``arrival_seq`` order. A connect
-(reset) starts an independent session. Within a session the verdict fold runs
-in an ``applyInArrow`` task over the id columns only (no price levels), so the
-Python side sees a few longs per message. Reports derived from the verdicts are
-window functions and aggregates over that narrow table.
+(reset) starts an independent session. Diffs that follow on from each other are first
+joined into runs by window functions over slices of an instrument's messages; the
+verdict fold, an ``applyInArrow`` task per instrument, sees one row per run, snapshot or
+reset. Reports derived from the verdicts are window functions and aggregates.
 """
 
 from __future__ import annotations
@@ -14,8 +14,10 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from depthbook.operators import folds
+from depthbook.sources.scratch import written
 
 KEY = ["exchange", "symbol"]
 
@@ -31,14 +33,34 @@ def _running(*partition: str) -> Window:
     return _by_arrival(*partition).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def split_sessions(messages: DataFrame) -> DataFrame:
+#: Span of arrival_seq, or of ids, that one task of a window handles.
+SLICE_SPAN = 1 << 20
+
+
+def running_max(rows: DataFrame, value: Column, by: str, name: str, before: int = 0, span: int = SLICE_SPAN) -> DataFrame:
+    """Add ``name``: the largest ``value`` among the instrument's rows whose ``by`` is
+    at most the row's own ``by`` less ``before`` (0 or 1).
+
+    An instrument's rows are cut into slices of ``by``, each with the largest value of
+    the slices before it, so that a busy instrument spreads over many tasks. ``rows``
+    is read twice.
+    """
+    sliced = rows.withColumns({"_slice": F.expr(f"{by} div {span}"), "_value": value})
+    earlier = Window.partitionBy(*KEY).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sliced.groupBy(*KEY, "_slice").agg(F.max("_value").alias("_top")).select(*KEY, "_slice", F.max("_top").over(earlier).alias("_carried"))
+    within = Window.partitionBy(*KEY, "_slice").orderBy(by).rangeBetween(Window.unboundedPreceding, -before)
+    largest = F.greatest("_carried", F.max("_value").over(within))
+    return sliced.join(carried.hint("merge"), [*KEY, "_slice"]).withColumn(name, largest).drop("_slice", "_value", "_carried")
+
+
+def split_sessions(messages: DataFrame, span: int = SLICE_SPAN) -> DataFrame:
     """Add ``session``: arrival_seq of the latest reset at or before each message
     of the same instrument (null before the first reset)."""
     reset_seq = F.when(F.col("kind") == "reset", F.col("arrival_seq"))
-    return messages.withColumn("session", F.max(reset_seq).over(_running()))
+    return running_max(messages, reset_seq, "arrival_seq", "session", span=span)
 
 
-def detect_gaps(messages: DataFrame) -> DataFrame:
+def detect_gaps(messages: DataFrame, span: int = SLICE_SPAN) -> DataFrame:
     """Every break in the diff id chain within a session.
 
     Over diffs only (snapshots skipped), in arrival order, a diff breaks the chain
@@ -46,11 +68,13 @@ def detect_gaps(messages: DataFrame) -> DataFrame:
     diff's ``final_id``. Drops, resends and reorders all show up here; the verdicts
     of :func:`sequence_messages` report only the breaks that end a valid book.
     """
-    diffs = split_sessions(messages).filter(F.col("kind") == "diff")
-    w = Window.partitionBy("exchange", "symbol", "session").orderBy("arrival_seq")
+    narrow = messages.select(*KEY, "arrival_seq", "kind", "prev_id", "final_id")
+    diffs = split_sessions(narrow, span).filter(F.col("kind") == "diff")
+    earlier = running_max(diffs, F.struct("arrival_seq", "final_id", "session"), "arrival_seq", "earlier", before=1, span=span)
     return (
-        diffs.withColumn("expected_prev_id", F.lag("final_id").over(w))
-        .filter(F.col("expected_prev_id").isNotNull() & (F.col("prev_id") != F.col("expected_prev_id")))
+        earlier.filter(F.col("earlier").isNotNull() & F.col("earlier.session").eqNullSafe(F.col("session")))
+        .withColumn("expected_prev_id", F.col("earlier.final_id"))
+        .filter(F.col("prev_id") != F.col("expected_prev_id"))
         .select("exchange", "symbol", "arrival_seq", "session", "expected_prev_id", "prev_id", "final_id")
     )
 
@@ -64,53 +88,75 @@ def _kind_code() -> Column:
     )
 
 
-def run_sequencer(messages: DataFrame) -> DataFrame:
-    """Fold every session's messages into verdict rows and replay rows.
+def diff_runs(messages: DataFrame, span: int = SLICE_SPAN) -> DataFrame:
+    """Id columns of every message with ``run_seq``, the arrival_seq that its run starts
+    at, and ``position`` within the run (from 1).
 
-    Returns the raw fold output keyed by exchange, symbol and session:
-    ``row_type`` 'verdict' (one per message) or 'replay' (one per diff replayed
-    onto a straddling snapshot), with ``book_state`` added for verdict rows.
+    A run is a series of consecutive diffs, each following on from the one before, that
+    no snapshot id of the instrument falls inside: a snapshot is then older or newer
+    than all of it. Snapshots and resets stand alone. Runs end at slice boundaries.
     """
-    # An explicit partition count: the id columns are small, and adaptive execution
-    # would otherwise merge them into very few tasks for a CPU-bound fold.
-    n = fold_partitions(messages.sparkSession)
-    narrow = messages.select("exchange", "symbol", "arrival_seq", "kind", "prev_id", "final_id", "ts_wall_ns")
-    ids = split_sessions(narrow.repartition(n, "exchange", "symbol")).select("exchange", "symbol", "session", "arrival_seq", _kind_code().alias("kind_code"), "prev_id", "final_id", "ts_wall_ns")
-    # The session window already hash-partitions by instrument; sorting within
-    # partitions by (instrument, session, arrival_seq) satisfies the grouping's
-    # required order, so each group reaches the fold in arrival order.
-    ids = ids.sortWithinPartitions("exchange", "symbol", "session", "arrival_seq")
-
-    def fold(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        exchange, symbol, session = (k.as_py() for k in key)
-        for out in folds.sequence_batches(batches):
-            n = out.num_rows
-            yield out.append_column("exchange", _const(exchange, n, "string")).append_column(
-                "symbol", _const(symbol, n, "string")
-            ).append_column("session", _const(session, n, "int64"))
-
-    schema = folds.SEQUENCE_OUTPUT + ", exchange string, symbol string, session bigint"
-    raw = ids.groupBy("exchange", "symbol", "session").applyInArrow(fold, schema)
-    # BUFFERING (never valid so far) and RESYNCING (was valid) differ only by
-    # whether the instrument was LIVE at any earlier point, across sessions.
-    is_verdict = F.col("row_type") == "verdict"
-    ever_live = F.max(F.when(is_verdict, F.col("live_seen"))).over(_running())
-    book_state = (
-        F.when(~is_verdict, F.lit(None).cast("string"))
-        .when(F.col("live"), F.lit("LIVE"))
-        .when(F.coalesce(ever_live, F.lit(False)), F.lit("RESYNCING"))
-        .otherwise(F.lit("BUFFERING"))
+    ids = messages.select(*KEY, "arrival_seq", "kind", "prev_id", "final_id", "ts_wall_ns", F.coalesce("final_id", F.lit(0)).alias("point"))
+    snapshot_id = F.when(F.col("kind") == "snapshot", F.col("final_id"))
+    ids = running_max(ids, snapshot_id, "point", "snapshot_below", before=1, span=span)
+    ids = ids.withColumn("slice", F.expr(f"arrival_seq div {span}"))
+    w = _by_arrival(*KEY, "slice")
+    follows = (
+        (F.col("kind") == "diff")
+        & (F.lag("kind").over(w) == "diff")
+        & (F.col("prev_id") == F.lag("final_id").over(w))
+        & (F.col("final_id") >= F.col("prev_id"))
+        & (F.col("snapshot_below").isNull() | (F.col("snapshot_below") < F.col("prev_id")))
+    )
+    ids = ids.withColumns({"starts": ~F.coalesce(follows, F.lit(False)), "number": F.row_number().over(w)})
+    start = F.max(F.when(F.col("starts"), F.struct("arrival_seq", "number"))).over(_running(*KEY, "slice"))
+    return ids.withColumn("start", start).select(
+        *KEY, "arrival_seq", "kind", "prev_id", "final_id", "ts_wall_ns",
+        F.col("start.arrival_seq").alias("run_seq"),
+        (F.col("number") - F.col("start.number") + 1).alias("position"),
     )
-    return raw.withColumn("book_state", book_state)
 
 
-def fold_partitions(spark) -> int:
-    """Tasks for a Python fold stage: the session's shuffle partition count."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def run_sequencer(messages: DataFrame, span: int = SLICE_SPAN) -> DataFrame:
+    """Verdict rows (one per message) and replay rows (one per diff replayed onto a
+    straddling snapshot), told apart by ``row_type``.
+
+    Only runs of diffs, snapshots and resets go through the fold, a row for each, so a
+    busy instrument costs its one task little; their outcomes are then spread over the
+    messages. ``messages`` is read twice: pass a stored table.
+    """
+    ids = written(messages.sparkSession, diff_runs(messages, span), "runs")
+    first = F.col("position") == 1
+    runs = ids.groupBy(*KEY, "run_seq").agg(
+        F.max(F.when(first, _kind_code())).alias("kind_code"),
+        F.max(F.when(first, F.col("prev_id"))).alias("prev_id"),
+        F.max(F.when(first, F.col("final_id"))).alias("final_id"),
+        F.max("final_id").alias("last_id"),
+        F.count(F.lit(1)).alias("diffs"),
+    )
+    runs = runs.repartition(*KEY).sortWithinPartitions(*KEY, "run_seq")
 
+    def fold(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for out in folds.sequence_batches(batches):
+            for name, value in zip(KEY, key):
+                out = out.append_column(name, pa.array([value.as_py()] * out.num_rows, value.type))
+            yield out
 
-def _const(value, n: int, arrow_type: str) -> pa.Array:
-    return pa.array([value] * n, type=pa.int64() if arrow_type == "int64" else pa.string())
+    schema = from_arrow_schema(folds.SEQUENCE_OUTPUT).add("exchange", "string").add("symbol", "string")
+    outcomes = runs.groupBy(*KEY).applyInArrow(fold, schema)
+    is_verdict = F.col("row_type") == "verdict"
+    spread = ids.join(outcomes.hint("merge"), [*KEY, "run_seq"]).filter(F.col("position") <= F.col("diffs"))
+    live = F.col("book_state") == "LIVE"
+    later_status = F.when(live, F.lit(folds.APPLIED)).otherwise(F.lit(folds.BUFFERED))
+    return spread.select(
+        *KEY, "session", "row_type", "arrival_seq", "kind", "ts_wall_ns", "prev_id", "final_id", "book_state", "epoch", "snapshot_seq",
+        F.when(~is_verdict | first, F.col("status")).otherwise(later_status).alias("status"),
+        F.when(live & (F.col("kind") == "diff"), F.col("final_id")).otherwise(F.col("checkpoint")).alias("last_applied_id"),
+        F.when(live, F.lit(0)).otherwise(F.col("buffer_size") - F.col("diffs") + F.col("position")).alias("buffer_size"),
+        (F.col("replay_order") + F.col("position") - 1).alias("replay_order"),
+        F.when(first, F.col("expected_prev_id")).alias("expected_prev_id"),
+        "align_buffered", "align_discarded", "align_first_survivor", "align_outcome",
+    )
 
 
 def verdicts_of(run: DataFrame) -> DataFrame:
@@ -227,6 +273,36 @@ def recovery_episodes(verdicts: DataFrame, retry_limit: int = SNAPSHOT_RETRY_LIM
     )
 
 
+def gap_causes(run: DataFrame, rejects: DataFrame) -> DataFrame:
+    """What broke the chain of a live book, for every diff that did.
+
+    The first that applies: OLD, the diff ends at or before the checkpoint (a repeat or
+    a late delivery); OVERLAP, it starts before the checkpoint; REORDERED, the diff that
+    was due arrives later in the session; REJECTED, a frame of the instrument failed
+    validation since the last applied message; LOST, none of these. ``run`` is the
+    sequencer's stored output.
+    """
+    messages = run.filter(F.col("row_type") == "verdict").withColumn("rejected", F.lit(False))
+    frames = messages.unionByName(rejects.select(*KEY, "arrival_seq", F.lit(True).alias("rejected")), allowMissingColumns=True)
+    event = F.when(F.col("rejected") | (F.col("status") == folds.APPLIED), F.struct("arrival_seq", "rejected"))
+    gaps = running_max(frames, event, "arrival_seq", "latest", before=1).filter((F.col("kind") == "diff") & (F.col("status") == folds.GAP_DETECTED))
+    due = (
+        messages.filter((F.col("kind") == "diff") & (F.col("final_id") > F.col("prev_id")))
+        .groupBy(*KEY, F.coalesce("session", F.lit(-1)).alias("due_session"), F.col("prev_id").alias("expected_prev_id"))
+        .agg(F.max("arrival_seq").alias("due_seq"))
+    )
+    gaps = gaps.withColumn("due_session", F.coalesce("session", F.lit(-1))).join(due, [*KEY, "due_session", "expected_prev_id"], "left")
+    expected = F.col("expected_prev_id")
+    cause = (
+        F.when(F.col("final_id") <= expected, "OLD")
+        .when(F.col("prev_id") < expected, "OVERLAP")
+        .when(F.col("due_seq") > F.col("arrival_seq"), "REORDERED")
+        .when(F.col("latest.rejected"), "REJECTED")
+        .otherwise("LOST")
+    )
+    return gaps.select(*KEY, "arrival_seq", expected.alias("expected_id"), "prev_id", "final_id", cause.alias("cause"))
+
+
 def epoch_spans(verdicts: DataFrame) -> DataFrame:
     """Each span in which an instrument's book was valid: opening snapshot, first
     and last checkpoint, the message that closed it (GAP, RESET, or END)."""

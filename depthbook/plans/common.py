@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from depthbook.operators import normalize, sequence
 from depthbook.operators.book import reconstruct_books as _reconstruct
 from depthbook.schemas import DEFAULT_DEPTH
 from depthbook.sources.frames import dedupe_captures, read_frames, read_frames_table
+from depthbook.sources.scratch import scratch_dir as scratch_dir
+from depthbook.sources.scratch import written
 from depthbook.sources.tables import table_path
 
 
@@ -33,7 +31,7 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sequencer_run(spark: SparkSession, tables_dir: str, msgs: DataFrame | None = None) -> DataFrame:
     """Raw sequencer output (verdict and replay rows) for all instruments."""
-    return sequence.run_sequencer(msgs if msgs is not None else messages(spark, tables_dir))
+    return sequence.run_sequencer(msgs if msgs is not None else messages_table(spark, tables_dir))
 
 
 def verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,34 +63,3 @@ def books(spark: SparkSession, tables_dir: str, depth: int = DEFAULT_DEPTH) -> D
     """Top-N book rows after every applied message."""
     msgs = messages_table(spark, tables_dir)
     return _reconstruct(msgs, sequence.run_sequencer(msgs), depth)
-
-
-def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A new folder for intermediate output, under the session's shared checkpoint folder.
-
-    On a cluster ``spark.checkpoint.dir`` must name shared storage; a local master
-    without one gets a fresh temporary folder (and the session is pointed at it).
-    """
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a shared folder before running this job")
-        base = tempfile.mkdtemp(prefix="depthbook-")
-        spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir() or base
-    path = os.path.join(base.replace("file:", "", 1) if base.startswith("file:") else base, f"{purpose}-{uuid.uuid4().hex[:12]}")
-    return path
-
-
-def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a zstd Parquet table in a new scratch folder and read it back.
-
-    Used for the tables a job must leave behind (messages, verdicts, rejects, ...);
-    the write also cuts the lineage of everything downstream.
-    """
-    path = scratch_dir(spark, name)
-    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
-    return spark.read.parquet(path)

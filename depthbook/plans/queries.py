@@ -71,18 +71,18 @@ def normalize_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sequence.split_sessions(common.messages(spark, tables_dir)).select(
+    return sequence.split_sessions(common.messages_table(spark, tables_dir)).select(
         "exchange", "symbol", "arrival_seq", "kind", "session"
     )
 
 
 def detect_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sequence.detect_gaps(common.messages(spark, tables_dir))
+    return sequence.detect_gaps(common.messages_table(spark, tables_dir))
 
 
 def sequence_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict of every message, written as the verdicts table."""
-    return common.written(spark, sequence.sequence_messages(common.messages(spark, tables_dir)), "verdicts")
+    return common.written(spark, sequence.sequence_messages(common.messages_table(spark, tables_dir)), "verdicts")
 
 
 def align_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,6 +97,12 @@ def recovery_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sequence.recovery_episodes(common.verdicts(spark, tables_dir))
 
 
+def gap_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each live book became invalid: old, overlapping, reordered, rejected or lost diffs."""
+    _, run = common.sequenced(spark, tables_dir)
+    return sequence.gap_causes(run, normalize.quarantine_frames(common.distinct_frames(spark, tables_dir)))
+
+
 def epoch_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sequence.epoch_spans(common.verdicts(spark, tables_dir))
 
@@ -109,13 +115,13 @@ def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def level_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    msgs = common.messages(spark, tables_dir)
+    msgs = common.messages_table(spark, tables_dir)
     return B.level_changes(msgs, sequence.run_sequencer(msgs))
 
 
 def merge_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All level writes merged into a persisted book table (last write per price wins)."""
-    msgs = common.messages(spark, tables_dir)
+    msgs = common.messages_table(spark, tables_dir)
     changes = B.level_changes(msgs, sequence.run_sequencer(msgs))
     table = B.merge_book_table(spark, changes, common.scratch_dir(spark, "book_table"))
     return table.select("exchange", "symbol", "epoch", "side", "price", "qty")
@@ -123,8 +129,7 @@ def merge_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def full_book(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full-depth book of every instrument LIVE at the end of the input."""
-    msgs = common.messages(spark, tables_dir)
-    run = sequence.run_sequencer(msgs)
+    msgs, run = common.sequenced(spark, tables_dir)
     verdicts = sequence.verdicts_of(run)
     open_epochs = B.final_live_epochs(verdicts)
     # Only the open epochs' writes are exploded and merged.

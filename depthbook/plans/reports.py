@@ -15,14 +15,13 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _latency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    msgs = common.messages_table(spark, tables_dir)
-    verdicts = sequence.verdicts_of(sequence.run_sequencer(msgs))
+    verdicts, msgs = _verdicts_and_messages(spark, tables_dir)
     return metrics.latency_samples(verdicts, msgs, tables.read_apply_times(spark, tables_dir))
 
 
 def _verdicts_and_messages(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    msgs = common.messages_table(spark, tables_dir)
-    return sequence.verdicts_of(sequence.run_sequencer(msgs)), msgs
+    msgs, run = common.sequenced(spark, tables_dir)
+    return sequence.verdicts_of(run), msgs
 
 
 # -- logs -----------------------------------------------------------------------------------

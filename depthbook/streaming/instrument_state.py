@@ -3,14 +3,14 @@
 Each micro-batch hands an instrument's new frames to :func:`fold_instrument`,
 which sorts them by ``arrival_seq`` and continues from the state left by the
 previous batch. A frame at or below the highest ``arrival_seq`` of an earlier
-batch is late input: reported, never applied. A copy of a frame already processed
-(same ``arrival_seq`` as one of the instrument's recent frames) is dropped; the
-set of recent sequence numbers kept for that check is bounded.
+batch is late input: reported, never applied. A copy of a frame already received
+(same ``arrival_seq``) is dropped; the numbers received are kept as ranges.
 """
 
 from __future__ import annotations
 
 import json
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -18,22 +18,32 @@ import pandas as pd
 from depthbook.operators import folds
 
 #: One output row per event: 'frame' (every frame), 'verdict' (every message),
-#: 'book' (every APPLIED message) and 'late' (frames that arrived too late).
+#: 'book' (every APPLIED message), 'reject' (frames that failed validation) and
+#: 'late' (frames that arrived too late); the last two keep their text.
 EVENT_SCHEMA = (
     "row_type string, exchange string, symbol string, arrival_seq bigint, capture_id bigint, channel string, "
     "route string, kind string, status string, book_state string, last_applied_id bigint, epoch bigint, "
     "ts_exchange_ms bigint, ts_local_ns bigint, ts_wall_ns bigint, "
-    "bid_p array<bigint>, bid_q array<bigint>, ask_p array<bigint>, ask_q array<bigint>"
+    "bid_p array<bigint>, bid_q array<bigint>, ask_p array<bigint>, ask_q array<bigint>, reason string, raw string"
 )
 STATE_SCHEMA = "blob string"
 
-#: How many recently processed sequence numbers an instrument remembers to tell a
-#: re-shipped copy (dropped) from a late frame (reported).
-RECENT_SEQS = 100_000
-
 _COLUMNS = [f.strip().split(" ")[0] for f in EVENT_SCHEMA.split(",")]
 
 
+def remember(ranges: list[list[int]], number: int) -> bool:
+    """Add a number to sorted ranges [first, last]; False if it is in one already."""
+    i = bisect_right(ranges, number, key=lambda r: r[0])
+    if i and number <= ranges[i - 1][1]:
+        return False
+    ranges.insert(i, [number, number])
+    if i + 1 < len(ranges) and ranges[i + 1][0] == number + 1:
+        ranges[i][1] = ranges.pop(i + 1)[1]
+    if i and ranges[i - 1][1] == number - 1:
+        ranges[i - 1][1] = ranges.pop(i)[1]
+    return True
+
+
 def _lst(x) -> list[int]:
     return [] if x is None else [int(v) for v in x]
 
@@ -47,10 +57,9 @@ def fold_instrument(key: tuple, batches: Iterator[pd.DataFrame], state, depth: i
         book = folds.Book.from_state(st["book"])
         buffered = {int(k): v for k, v in st["levels"].items()}
         high = st["high"]
-        recent = st["recent"]
+        received = st["received"]
     else:
-        seq, book, buffered, high, recent = folds.Sequencer(), folds.Book(), {}, None, []
-    seen = set(recent)
+        seq, book, buffered, high, received = folds.Sequencer(), folds.Book(), {}, None, []
 
     frames = pd.concat(list(batches), ignore_index=True).sort_values(["arrival_seq", "capture_id"])
     frames = frames.drop_duplicates(subset=["capture_id"])
@@ -68,19 +77,21 @@ def fold_instrument(key: tuple, batches: Iterator[pd.DataFrame], state, depth: i
         out["ts_exchange_ms"].append(None if pd.isna(r.ts_exchange_ms) else int(r.ts_exchange_ms))
         out["ts_local_ns"].append(int(r.ts_local_ns))
         out["ts_wall_ns"].append(int(r.ts_wall_ns))
-        for c in ("status", "book_state", "last_applied_id", "epoch", "bid_p", "bid_q", "ask_p", "ask_q"):
+        for c in ("status", "book_state", "last_applied_id", "epoch", "bid_p", "bid_q", "ask_p", "ask_q", "reason", "raw"):
             out[c].append(kw.get(c))
 
     batch_high = high
     for r in frames.itertuples(index=False):
         s = int(r.arrival_seq)
+        if not remember(received, s):
+            continue
         if high is not None and s <= high:
-            if s not in seen:
-                emit("late", r)
+            emit("late", r, raw=r.payload)
             continue
         batch_high = s if batch_high is None else max(batch_high, s)
-        recent.append(s)
         emit("frame", r)
+        if isinstance(r.reject_reason, str):
+            emit("reject", r, reason=r.reject_reason, raw=r.payload[:200])
         if r.kind is None or (isinstance(r.kind, float) and pd.isna(r.kind)):
             continue
         kind = folds.KIND_CODES[r.kind]
@@ -94,7 +105,7 @@ def fold_instrument(key: tuple, batches: Iterator[pd.DataFrame], state, depth: i
         if status == folds.APPLIED:
             if kind == folds.SNAPSHOT:
                 book.load_snapshot(*levels)
-                for dseq, _, _, _, _, rst in seq.replays:
+                for dseq, *_, rst in seq.replays:
                     if rst == folds.APPLIED:
                         book.apply_diff(*buffered[dseq])
             else:
@@ -103,23 +114,21 @@ def fold_instrument(key: tuple, batches: Iterator[pd.DataFrame], state, depth: i
             book_row = dict(bid_p=bp, bid_q=bq, ask_p=ap, ask_q=aq)
         seq.replays = []
         if len(buffered) > seq.buffer.n:
-            keep = set(seq.buffer.seq[: seq.buffer.n].tolist())
+            keep = set(seq.buffer.runs[:, folds.SEQ].tolist())
             buffered = {k: v for k, v in buffered.items() if k in keep}
-        label = "LIVE" if seq.live else ("RESYNCING" if seq.live_seen else "BUFFERING")
-        common = dict(status=status, book_state=label, last_applied_id=seq.checkpoint, epoch=seq.epoch)
+        common = dict(status=status, book_state=seq.book_state, last_applied_id=seq.checkpoint, epoch=seq.epoch)
         emit("verdict", r, **common)
         if book_row is not None:
             emit("book", r, **common, **book_row)
         if kind == folds.RESET:
             book = folds.Book()
 
-    recent = recent[-RECENT_SEQS:]
     blob = {
         "seq": seq.to_state(),
         "book": book.to_state(),
         "levels": {str(k): v for k, v in buffered.items()},
         "high": batch_high,
-        "recent": recent,
+        "received": received,
     }
     state.update((json.dumps(blob),))
     yield pd.DataFrame(out, columns=_COLUMNS)
