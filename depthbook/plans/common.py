@@ -29,9 +29,9 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize.distinct_messages(normalize.classify_frames(frames))
 
 
-def sequencer_run(spark: SparkSession, tables_dir: str, msgs: DataFrame | None = None) -> DataFrame:
-    """Raw sequencer output (verdict and replay rows) for all instruments."""
-    return sequence.run_sequencer(msgs if msgs is not None else messages_table(spark, tables_dir))
+def sequencer_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sequencer output (verdict and replay rows) for all instruments."""
+    return sequenced(spark, tables_dir)[1]
 
 
 def verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def messages_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sequenced(spark: SparkSession, tables_dir: str, table: str = "frames") -> tuple[DataFrame, DataFrame]:
     """The messages of a frames table and their sequencer output, each written once and read back.
 
-    Full books, books as of a time and reconciliation read both several times over.
+    Books, reports and reconciliation read both several times over.
     """
     frames = dedupe_captures(read_frames(spark, table_path(tables_dir, table)))
     msgs = written(spark, normalize.distinct_messages(normalize.classify_frames(frames)), "messages")
@@ -61,5 +61,5 @@ def sequenced(spark: SparkSession, tables_dir: str, table: str = "frames") -> tu
 
 def books(spark: SparkSession, tables_dir: str, depth: int = DEFAULT_DEPTH) -> DataFrame:
     """Top-N book rows after every applied message."""
-    msgs = messages_table(spark, tables_dir)
-    return _reconstruct(msgs, sequence.run_sequencer(msgs), depth)
+    msgs, run = sequenced(spark, tables_dir)
+    return _reconstruct(msgs, run, depth)

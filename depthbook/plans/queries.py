@@ -115,14 +115,12 @@ def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def level_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    msgs = common.messages_table(spark, tables_dir)
-    return B.level_changes(msgs, sequence.run_sequencer(msgs))
+    return B.level_changes(*common.sequenced(spark, tables_dir))
 
 
 def merge_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All level writes merged into a persisted book table (last write per price wins)."""
-    msgs = common.messages_table(spark, tables_dir)
-    changes = B.level_changes(msgs, sequence.run_sequencer(msgs))
+    changes = B.level_changes(*common.sequenced(spark, tables_dir))
     table = B.merge_book_table(spark, changes, common.scratch_dir(spark, "book_table"))
     return table.select("exchange", "symbol", "epoch", "side", "price", "qty")
 
