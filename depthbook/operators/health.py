@@ -27,18 +27,58 @@ def signs_of_life(frames: DataFrame) -> DataFrame:
     return frames.filter(F.col("channel").isin("ws", "rest"))
 
 
+def moments_of_life(frames: DataFrame) -> DataFrame:
+    """Every sign of life as a span that starts and ends at the frame."""
+    at = F.col("ts_wall_ns")
+    return signs_of_life(frames).select(*KEY, at.alias("first_ns"), at.alias("last_ns"))
+
+
+def _with_reach(spans: DataFrame, venues: DataFrame) -> DataFrame:
+    """Spans with ``reach_ns``, the latest sign of life in any span that starts earlier.
+
+    Spans that start within one stretch as long as the allowed silence belong together, so
+    they are merged before any row moves: a busy feed reaches the window as one row per stretch.
+    """
+    # venues has one row per exchange (a fixed, tiny table), so it is broadcast.
+    limited = spans.join(F.broadcast(silence_thresholds(venues)), "exchange")
+    stretches = limited.groupBy(*KEY, "limit_ns", F.expr("first_ns div greatest(limit_ns, 1)").alias("stretch")).agg(
+        F.min("first_ns").alias("first_ns"), F.max("last_ns").alias("last_ns")
+    )
+    earlier = Window.partitionBy(*KEY).orderBy("first_ns").rowsBetween(Window.unboundedPreceding, -1)
+    return stretches.withColumn("reach_ns", F.max("last_ns").over(earlier))
+
+
+def spans_of_life(spans: DataFrame, venues: DataFrame) -> DataFrame:
+    """Join spans (``first_ns``, ``last_ns``) that are no further apart than the venue allows.
+
+    Joining the result with later or late signs of life gives the same spans as joining
+    all of them at once, in any order.
+    """
+    begins = F.coalesce(F.col("first_ns") - F.col("reach_ns") > F.col("limit_ns"), F.lit(True))
+    running = Window.partitionBy(*KEY).orderBy("first_ns").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = _with_reach(spans, venues).withColumn("number", F.sum(begins.cast("int")).over(running))
+    return numbered.groupBy(*KEY, "number").agg(F.min("first_ns").alias("first_ns"), F.max("last_ns").alias("last_ns")).drop("number")
+
+
+def silences_between(spans: DataFrame, venues: DataFrame) -> DataFrame:
+    """The silences between spans of life that are longer (strictly) than the venue allows."""
+    silence = F.col("first_ns") - F.col("reach_ns")
+    return _with_reach(spans, venues).filter(silence > F.col("limit_ns")).select(
+        *KEY, F.col("reach_ns").alias("start_ns"), F.col("first_ns").alias("end_ns"), (silence.cast("double") / 1e9).alias("silence_s")
+    )
+
+
 def feed_silences(frames: DataFrame, venues: DataFrame) -> DataFrame:
     """Pairs of consecutive signs of life further apart than the venue allows
     (strictly). Silence after the last frame is not reported here."""
-    life = signs_of_life(frames).select(*KEY, "ts_wall_ns")
-    w = Window.partitionBy(*KEY).orderBy("ts_wall_ns")
-    # venues has one row per exchange (a fixed, tiny table), so it is broadcast.
-    gaps = life.withColumn("end_ns", F.lead("ts_wall_ns").over(w)).join(F.broadcast(silence_thresholds(venues)), "exchange")
-    return gaps.filter((F.col("end_ns") - F.col("ts_wall_ns")) > F.col("limit_ns")).select(
-        *KEY,
-        F.col("ts_wall_ns").alias("start_ns"),
-        "end_ns",
-        ((F.col("end_ns") - F.col("ts_wall_ns")).cast("double") / 1e9).alias("silence_s"),
+    return silences_between(moments_of_life(frames), venues)
+
+
+def open_silences(spans: DataFrame, venues: DataFrame, now_ns: int) -> DataFrame:
+    """Feeds whose last sign of life is longer before ``now_ns`` than the venue allows; the end is null."""
+    last = spans.groupBy(*KEY).agg(F.max("last_ns").alias("start_ns")).join(F.broadcast(silence_thresholds(venues)), "exchange")
+    return last.filter(F.lit(now_ns) - F.col("start_ns") > F.col("limit_ns")).select(
+        *KEY, "start_ns", F.lit(None).cast("bigint").alias("end_ns"), F.lit(None).cast("double").alias("silence_s")
     )
 
 

@@ -44,13 +44,18 @@ def latency_samples(verdicts: DataFrame, messages: DataFrame, apply_times: DataF
     )
 
 
-def _bucket_counts(samples: DataFrame, keys: list[str]) -> DataFrame:
+def bucket_counts(samples: DataFrame, keys: list[str]) -> DataFrame:
     """Per group: cumulative counts for every bound, total and sum (one row)."""
     aggs = [F.count_if(F.col("latency_s") <= F.lit(b)).alias(f"c{i}") for i, b in enumerate(LATENCY_BOUNDS[:-1])]
     aggs += [F.count(F.lit(1)).alias("count"), F.sum("latency_s").alias("sum_s")]
     return samples.groupBy(*keys).agg(*aggs)
 
 
+def merged_counts(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Add up bucket counts of the same group that were taken over parts of its samples."""
+    return counts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts.columns if c not in keys])
+
+
 def histogram_rows(counts: DataFrame, keys: list[str]) -> DataFrame:
     """Unpivot bucket counts to one row per bound ``le`` (the +Inf bucket holds the total)."""
     entries = [
@@ -93,7 +98,7 @@ def quantile_from_buckets(q: float, counts_prefix: str = "c", total: str = "coun
 
 def histogram_quantiles(samples: DataFrame) -> DataFrame:
     """p50, p95, p99 and p99.9 per feed by interpolating inside histogram buckets."""
-    counts = _bucket_counts(samples, KEY)
+    counts = bucket_counts(samples, KEY)
     entries = [F.struct(F.lit(q).alias("quantile"), quantile_from_buckets(q).alias("value_s")) for q in QUANTILES]
     return counts.select(*KEY, F.explode(F.array(*entries)).alias("e")).select(*KEY, "e.quantile", "e.value_s")
 
@@ -103,7 +108,7 @@ def rolling_latency(samples: DataFrame, window_s: int = 60, step_s: int = 15) ->
     every multiple of step_s, merging buckets across symbols."""
     ts = F.timestamp_micros(F.expr("(ts_wall_ns - pmod(ts_wall_ns, 1000)) div 1000"))
     w = samples.withColumn("ts", ts).withColumn("w", F.window("ts", f"{window_s} seconds", f"{step_s} seconds"))
-    counts = _bucket_counts(w.withColumn("window_end", F.col("w.end")), ["exchange", "window_end"])
+    counts = bucket_counts(w.withColumn("window_end", F.col("w.end")), ["exchange", "window_end"])
     return counts.select(
         "exchange",
         "window_end",
@@ -120,7 +125,7 @@ def hour_start_of_ns(name: str = "ts_wall_ns") -> Column:
 
 def latency_report(samples: DataFrame) -> DataFrame:
     """Hourly per-exchange latency: count, total and p50, p95, p99, p99.9."""
-    counts = _bucket_counts(samples.withColumn("hour_start", hour_start_of_ns()), ["exchange", "hour_start"])
+    counts = bucket_counts(samples.withColumn("hour_start", hour_start_of_ns()), ["exchange", "hour_start"])
     return counts.select(
         "exchange",
         "hour_start",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depthbook.operators import book as B
-from depthbook.operators import checks, normalize, sequence
+from depthbook.operators import bars, checks, normalize, sequence
 from depthbook.plans import common
 from depthbook.plans import lake_jobs
 from depthbook.schemas import DEFAULT_DEPTH
@@ -153,6 +153,12 @@ def book_depth_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.depth_profile(book_as_of(spark, tables_dir))
 
 
+def quote_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mid price, spread and quoted time of every instrument, minute by minute."""
+    msgs, run = common.sequenced(spark, tables_dir)
+    return bars.quote_bars(bars.quotes(B.reconstruct_books(msgs, run, 1), sequence.verdicts_of(run)))
+
+
 def reconstruct_books(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-20 book rows after every applied diff or snapshot, written as the books table."""
     return common.written(spark, common.books(spark, tables_dir), "books")

@@ -8,6 +8,7 @@ from depthbook.operators import feedlog, health, metrics, sequence
 from depthbook.plans import common
 from depthbook.sources import logs as logs_io
 from depthbook.sources import tables
+from depthbook.sources.frames import read_frames_table
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +71,8 @@ def sink_stalls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_silences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return health.feed_silences(common.distinct_frames(spark, tables_dir), tables.read_venues(spark, tables_dir))
+    """Silences longer than the watchdogs allow; copies of a frame make no difference to them."""
+    return health.feed_silences(read_frames_table(spark, tables_dir), tables.read_venues(spark, tables_dir))
 
 
 def reconnect_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -95,6 +95,18 @@ VENUES = T.StructType(
     ]
 )
 
+_LEVELS_DDL = "array<struct<price:decimal(18,8),qty:decimal(18,8)>>"
+#: Tables written beside the lake, in folders per instrument. Symbols such as 007 stay text.
+MESSAGES = (
+    "exchange string, symbol string, arrival_seq bigint, kind string, prev_id bigint, final_id bigint, "
+    f"bids {_LEVELS_DDL}, asks {_LEVELS_DDL}, ts_exchange_ms bigint, ts_local_ns bigint, ts_wall_ns bigint"
+)
+VERDICTS = (
+    "exchange string, symbol string, arrival_seq bigint, kind string, status string, book_state string, last_applied_id bigint, "
+    "session bigint, epoch bigint, buffer_size bigint, expected_prev_id bigint, ts_wall_ns bigint"
+)
+REJECTS = "exchange string, symbol string, arrival_seq bigint, ts_wall_ns bigint, reason string, raw_truncated string"
+
 #: Header columns of a lake file, in file order, before the level pairs.
 LAKE_HEADER = ["ts_exchange_ms", "ts_local_ns", "ts_wall_ns", "last_applied_id"]
 #: Folder keys of the lake, outermost first.

@@ -50,10 +50,10 @@ def read_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read(spark, tables_dir, "venues", schemas.VENUES)
 
 
-def existing_table(spark: SparkSession, path: str) -> DataFrame | None:
+def existing_table(spark: SparkSession, path: str, schema: str | T.StructType | None = None) -> DataFrame | None:
     """The table at ``path``, or None if nothing has been written there yet."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
