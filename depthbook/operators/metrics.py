@@ -69,7 +69,7 @@ def histogram_rows(counts: DataFrame, keys: list[str]) -> DataFrame:
 
 def latency_histogram(samples: DataFrame) -> DataFrame:
     """Cumulative histogram, sum and count of latency per feed."""
-    return histogram_rows(_bucket_counts(samples, KEY), KEY).select(*KEY, "le", "cumulative", "sum_s", "count")
+    return histogram_rows(bucket_counts(samples, KEY), KEY).select(*KEY, "le", "cumulative", "sum_s", "count")
 
 
 def quantile_from_buckets(q: float, counts_prefix: str = "c", total: str = "count") -> Column:

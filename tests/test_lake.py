@@ -149,3 +149,148 @@ def test_rebuilding_a_range_empties_partitions_without_rows(spark, scratch):
     assert sorted(map(tuple, rebuilt.select(columns).collect())) == [r for r in expected if start <= r[4] < middle]
     lake_jobs.rebuild_lake_range(spark, folder, lake, middle, end)
     assert sorted(map(tuple, lake_io.read_lake(spark, lake).select(columns).collect())) == expected
+
+
+COLUMNS = ["exchange", "symbol", "date", "hour", "ts_wall_ns", "last_applied_id", "bid_price_0", "ask_qty_19"]
+
+
+def _rows(lake):
+    return sorted(map(repr, lake.select(COLUMNS).collect()))
+
+
+def test_instruments_that_are_not_selected_keep_their_rows(spark, scratch):
+    from conftest import data_dir
+
+    from depthbook import schemas
+    from depthbook.plans import lake_jobs
+
+    folder = data_dir("sf0.001")
+    paths = lake_jobs.frames_to_lake(spark, folder, scratch)
+    stored = {"messages": schemas.MESSAGES, "verdicts": schemas.VERDICTS, "rejects": schemas.REJECTS}
+
+    def keys():
+        return {n: sorted(map(tuple, lake_jobs.read_table(spark, paths[n], s).select("exchange", "symbol", "arrival_seq").collect())) for n, s in stored.items()}
+
+    before, lake = keys(), _rows(lake_io.read_lake(spark, paths["lake"]))
+    lake_jobs.frames_to_lake(spark, folder, scratch, venues=["okx"])
+    assert keys() == before and all(before.values())
+    assert _rows(lake_io.read_lake(spark, paths["lake"])) == lake
+
+
+def test_merging_late_frames_equals_a_full_rebuild(spark, scratch):
+    from conftest import data_dir
+    from pyspark.sql import functions as F
+
+    from depthbook import schemas
+    from depthbook.plans import lake_jobs
+    from depthbook.sources.frames import read_frames_table
+
+    folder = data_dir("sf0.001")
+    frames = read_frames_table(spark, folder)
+    # One instrument comes late as a whole, some frames of others do, the rest is in time.
+    whole = frames.agg(F.max("symbol")).first()[0]
+    late = (F.col("symbol") == whole) | ((F.col("exchange") == "binance") & (F.col("arrival_seq") % 50 == 7))
+    early_dir, out = os.path.join(scratch, "early"), os.path.join(scratch, "merged")
+    frames.filter(~late).write.parquet(os.path.join(early_dir, "frames.parquet"))
+    lake_jobs.frames_to_lake(spark, early_dir, out)
+    full = lake_jobs.frames_to_lake(spark, folder, os.path.join(scratch, "full"))
+    paths = lake_jobs.table_paths(out)
+    old = lake_io.read_lake(spark, paths["lake"]).select(COLUMNS).collect()
+    report = {tuple(r)[:4]: tuple(r)[4:] for r in lake_jobs.merge_late_frames(spark, frames.filter(late), out).collect()}
+    new = lake_io.read_lake(spark, full["lake"]).select(COLUMNS).collect()
+    assert _rows(lake_io.read_lake(spark, paths["lake"])) == sorted(map(repr, new))
+    for name, schema in {"messages": schemas.MESSAGES, "verdicts": schemas.VERDICTS, "rejects": schemas.REJECTS}.items():
+        got, expected = (sorted(map(repr, lake_jobs.read_table(spark, p[name], schema).collect())) for p in (paths, full))
+        assert got == expected
+    parts = {tuple(r)[:4] for r in old + new}
+    counts = {k: (sum(tuple(r)[:4] == k for r in old), sum(tuple(r)[:4] == k for r in new)) for k in parts}
+    assert {k: v[:2] for k, v in report.items()} == counts
+    assert {k for k, v in report.items() if v[2]} >= {k for k, (a, b) in counts.items() if a != b}
+    assert any(not v[2] for v in report.values())
+    again = lake_jobs.merge_late_frames(spark, frames.filter(late), out)
+    assert not any(r.changed for r in again.collect())
+
+
+def _streamed_lake(spark, scratch):
+    """A lake with a file for each of three micro-batches, in three hours of two instruments."""
+    from depthbook.streaming import jobs
+
+    src, lake = os.path.join(scratch, "books"), os.path.join(scratch, "lake")
+    for batch in range(3):
+        rows = [
+            (x, "007", i, 1, None, 1, _ns(2026, 3, 2, 5 + i // 3 % 3, 59 - i), i % 7, [(Decimal(i), Decimal(1))], [])
+            for x in ("okx", "binance") for i in range(batch, 30, 3)
+        ]
+        _books(spark, rows + rows[:1]).coalesce(1).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(BOOKS).parquet(src)
+        jobs.start_lake_writer(stream, lake, lake + "_ckpt", trigger={"availableNow": True}).awaitTermination()
+    return lake, spark.read.parquet(src)
+
+
+def _files(lake):
+    found = glob.glob(os.path.join(lake, "exchange=*", "*", "*", "*", "*.parquet"))
+    return {f: os.path.getmtime(f) for f in found}
+
+
+def test_compaction_of_a_streamed_lake(spark, scratch):
+    lake, books = _streamed_lake(spark, scratch)
+    expected = sorted((r.exchange, r.ts_wall_ns, r.last_applied_id) for r in books.collect())
+
+    def rows():
+        return sorted((r.exchange, r.ts_wall_ns, r.last_applied_id) for r in lake_io.read_lake(spark, lake).collect())
+
+    # A row at 08:00 closes the hours before it.
+    late = ("okx", "008", 99, 1, None, 1, _ns(2026, 3, 2, 8), 1, [], [])
+    for _ in range(2):
+        lake_io.write_lake(flatten_book(_books(spark, [late])), lake, replace_partitions=False)
+        expected.append(("okx", late[6], 1))
+    assert rows() == sorted(expected)
+    is_open = {f: t for f, t in _files(lake).items() if "hour=08" in f}
+    assert len(_files(lake)) - len(is_open) == 18
+    lake_io.compact_lake(spark, lake)
+    assert rows() == sorted(expected)
+    after = _files(lake)
+    assert {f: t for f, t in after.items() if "hour=08" in f} == is_open and len(is_open) == 2
+    closed = [f for f in after if "hour=08" not in f]
+    assert len(closed) == len({os.path.dirname(f) for f in closed}) == 6
+    for f in closed:
+        times = pq.ParquetFile(f).read(["ts_wall_ns"])["ts_wall_ns"].to_pylist()
+        assert times == sorted(times)
+    lake_io.compact_lake(spark, lake)
+    assert _files(lake) == after
+
+
+def test_compaction_goes_on_after_a_stop(spark, scratch, monkeypatch):
+    lake, books = _streamed_lake(spark, scratch)
+    expected, replace = _rows(lake_io.read_lake(spark, lake)), lake_io._replace_hours
+
+    def stopped(*args):
+        # Stopped when a partition's old files are gone and the new ones are not there yet.
+        for f in glob.glob(os.path.join(lake, "exchange=okx", "*", "*", "hour=05", "*.parquet")):
+            os.rename(f, os.path.join(scratch, os.path.basename(f)))
+        raise InterruptedError
+
+    monkeypatch.setattr(lake_io, "_replace_hours", stopped)
+    try:
+        lake_io.compact_lake(spark, lake)
+    except InterruptedError:
+        pass
+    assert _rows(lake_io.read_lake(spark, lake)) != expected
+    monkeypatch.setattr(lake_io, "_replace_hours", replace)
+    lake_io.compact_lake(spark, lake)
+    assert _rows(lake_io.read_lake(spark, lake)) == expected
+
+
+def test_a_batch_stopped_while_it_moves_is_appended_once(spark, scratch):
+    from depthbook.sources import files
+
+    lake, folder = os.path.join(scratch, "lake"), os.path.join(scratch, "batch")
+    flat = flatten_book(_books(spark, [("okx", "A-B", h, 1, 1, 1, _ns(2026, 3, 2, h), h, [], []) for h in range(5)]))
+    lake_io.append_once(flat, lake, folder)
+    moved = sorted(_files(lake))
+    for f in moved[2:]:  # as if only two files had been moved
+        os.rename(f, f.replace(lake, folder))
+    assert lake_io.read_lake(spark, lake).count() == 2
+    lake_io.append_once(flat, lake, folder)
+    lake_io.append_once(flat, lake, folder)
+    assert sorted(_files(lake)) == moved and files.is_complete(spark, folder)
