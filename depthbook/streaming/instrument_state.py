@@ -91,7 +91,7 @@ def fold_instrument(key: tuple, batches: Iterator[pd.DataFrame], state, depth: i
         batch_high = s if batch_high is None else max(batch_high, s)
         emit("frame", r)
         if isinstance(r.reject_reason, str):
-            emit("reject", r, reason=r.reject_reason, raw=r.payload[:200])
+            emit("reject", r, reason=r.reject_reason, raw=r.payload and r.payload[:200])
         if r.kind is None or (isinstance(r.kind, float) and pd.isna(r.kind)):
             continue
         kind = folds.KIND_CODES[r.kind]
