@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depthbook.operators import feedlog, metrics
+from depthbook.operators.sequence import running_max
 from depthbook.sources.logs import split_feed
 from depthbook.sources.tables import existing_table
 
@@ -86,10 +87,8 @@ def reconnect_streaks(frames: DataFrame, budget: int = RECONNECT_BUDGET) -> Data
     """Disconnects in a row per feed: only a received message (ws or rest frame)
     resets the count, connecting does not. The ``budget``-th spends the budget."""
     is_msg = F.col("channel").isin("ws", "rest")
-    w = Window.partitionBy(*KEY).orderBy("arrival_seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = frames.filter(is_msg | (F.col("channel") == "disconnect")).withColumn(
-        "since_msg", F.sum(is_msg.cast("int")).over(w)
-    )
+    events = frames.filter(is_msg | (F.col("channel") == "disconnect")).select(*KEY, "arrival_seq", "channel")
+    marked = running_max(events, F.when(is_msg, F.col("arrival_seq")), "arrival_seq", "since_msg")
     d = marked.filter(F.col("channel") == "disconnect")
     ws = Window.partitionBy(*KEY, "since_msg").orderBy("arrival_seq")
     return d.select(
