@@ -42,3 +42,32 @@ def test_a_long_thread_keeps_its_order(spark):
         mail.append((i, "a", f"{quoted}\nmessage {i}"))
     rows = quotes.link_quotes(spark.createDataFrame(mail, "message_id long, author string, text string")).collect()
     assert sorted((r.conversation_id, r.turn, r.message_id, r.text) for r in rows) == [(0, i, i, f"message {i}") for i in range(40)]
+
+
+def test_trimmed_quotes_find_their_message(spark):
+    # Invented mail: older quotes left out, single passages quoted, the same answer in two threads, a lost message.
+    mail = [
+        (1, "Shall we move the release? The tests are red.\n\nAlso, who writes the notes?"),
+        (2, "> Also, who writes the notes?\nI can do it."),
+        (3, ">> Also, who writes the notes?\n> I can do it.\nThanks.\nPlease begin today."),
+        (4, "> Please begin today.\nDone."),
+        (5, "Where is the key?"),
+        (6, "> Where is the key?\nI can do it."),
+        (7, ">> Also, who writes the notes?\n> I can do it.\nGood."),
+        (8, "> The tests are red.\nNo longer.\n> who knows\nNobody."),
+        (9, "> A letter from elsewhere.\n> It has several lines.\n> Thanks.\nWhat is this?"),
+        (10, ">> Where is the key?\n> Lost answer.\nFound it."),
+    ]
+    rows = quotes.link_quotes(spark.createDataFrame([(i, "a", text) for i, text in mail], "message_id long, author string, text string")).collect()
+    assert {r.message_id: (r.conversation_id, r.turn, r.reply_to) for r in rows} == {
+        1: (1, 0, None),
+        2: (1, 1, 1),
+        3: (1, 2, 2),
+        4: (1, 3, 3),
+        5: (5, 0, None),
+        6: (5, 1, 5),
+        7: (1, 2, 2),
+        8: (1, 1, 1),
+        9: (9, 0, None),
+        10: (5, 2, 5),
+    }
