@@ -20,24 +20,35 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "random")
 REPLACEMENT = "[secret removed]"
 
+PART = re.compile(r"[A-Za-z0-9]+")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 #: Ordinary words and names have 4 characters a token or more, random strings about 1.5.
 MAX_CHARS_PER_TOKEN = 2.2
+#: Long foreign words have 2 or more, random letters less.
+MAX_LETTERS_PER_TOKEN = 1.95
+#: Shorter parts of a name (x86, v2, src) are too short to tell words from random letters.
+MIN_PART = 5
 #: Lengths in hexadecimal digits of MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512.
 DIGEST_LENGTHS = {32, 40, 56, 64, 96, 128}
 HEX_NUMBER = re.compile(r"[0-9a-fA-F]+")
 UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
-IDENTIFIER = re.compile(r"[A-Za-z]+\d{0,4}([_/-]([A-Za-z]+\d{0,4}|\d{1,8}))*|[\d_/+=-]+")
-
 Span = tuple[int, int, str]
 
 
+def randomness(part: str, vocabulary: tiktoken.Encoding) -> float:
+    """Above 0 for letters and digits that take many tokens for their length, below for words; 0 if nothing can be told."""
+    if len(part) < MIN_PART or part.isdigit():
+        return 0.0
+    most = MAX_LETTERS_PER_TOKEN if part.isalpha() else MAX_CHARS_PER_TOKEN
+    return most * len(vocabulary.encode_ordinary(part)) - len(part)
+
+
 def is_random(candidate: str, vocabulary: tiktoken.Encoding) -> bool:
     """True for a string of letters and digits that takes many tokens for its length.
 
     Digests, UUIDs, plain numbers and names made of words are no secrets.
     """
-    if UUID.fullmatch(candidate) or IDENTIFIER.fullmatch(candidate):
+    if UUID.fullmatch(candidate) or all(randomness(part, vocabulary) <= 0 for part in PART.findall(candidate)):
         return False
     if HEX_NUMBER.fullmatch(candidate) and len(candidate) in DIGEST_LENGTHS:
         return False
