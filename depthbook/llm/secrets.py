@@ -20,18 +20,22 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "random")
 REPLACEMENT = "[secret removed]"
 
-PART = re.compile(r"[A-Za-z0-9]+")
+MIN_LENGTH = 16
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+PART = re.compile(r"[A-Za-z0-9]+")
 #: Ordinary words and names have 4 characters a token or more, random strings about 1.5.
 MAX_CHARS_PER_TOKEN = 2.2
 #: Long foreign words have 2 or more, random letters less.
 MAX_LETTERS_PER_TOKEN = 1.95
 #: Shorter parts of a name (x86, v2, src) are too short to tell words from random letters.
 MIN_PART = 5
+#: Randomness above which a neighbour of a random part may belong to the same secret.
+UNCLEAR = -1.0
 #: Lengths in hexadecimal digits of MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512.
 DIGEST_LENGTHS = {32, 40, 56, 64, 96, 128}
 HEX_NUMBER = re.compile(r"[0-9a-fA-F]+")
-UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+UUID = re.compile(r"(?<![A-Za-z0-9])[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![A-Za-z0-9])")
+
 Span = tuple[int, int, str]
 
 
@@ -43,33 +47,62 @@ def randomness(part: str, vocabulary: tiktoken.Encoding) -> float:
     return most * len(vocabulary.encode_ordinary(part)) - len(part)
 
 
-def is_random(candidate: str, vocabulary: tiktoken.Encoding) -> bool:
-    """True for a string of letters and digits that takes many tokens for its length.
+def random_stretches(text: str, start: int, end: int, vocabulary: tiktoken.Encoding) -> list[tuple[int, int]]:
+    """Stretches of whole parts of ``text[start:end]`` that take many tokens for their length.
 
-    Digests, UUIDs, plain numbers and names made of words are no secrets.
+    Parts are what ``/ _ - + =`` separate. Random parts are joined across ordinary ones as
+    long as both sides outweigh what lies between. A stretch takes in its neighbours that may
+    be random, and others only if it is too short for a secret and still fails as a whole.
     """
-    if UUID.fullmatch(candidate) or all(randomness(part, vocabulary) <= 0 for part in PART.findall(candidate)):
-        return False
-    if HEX_NUMBER.fullmatch(candidate) and len(candidate) in DIGEST_LENGTHS:
-        return False
-    return len(candidate) < MAX_CHARS_PER_TOKEN * len(vocabulary.encode_ordinary(candidate))
+    parts = [(m.start(), m.end(), randomness(m[0], vocabulary)) for m in PART.finditer(text, start, end)]
+    joined: list[list] = []  # first part, last part, randomness
+    between = 0.0
+    for i, (_, _, score) in enumerate(parts):
+        if score <= 0:
+            between += score
+            continue
+        if joined and joined[-1][2] + between > 0 and score + between > 0:
+            joined[-1][1:] = [i, joined[-1][2] + between + score]
+        else:
+            joined.append([i, i, score])
+        between = 0.0
+    found, free = [], 0
+    for n, (first, last, score) in enumerate(joined):
+        limit = joined[n + 1][0] if n + 1 < len(joined) else len(parts)
+        while sides := [(parts[i][2], i) for i in (first - 1, last + 1) if free <= i < limit]:
+            more, i = max(sides)
+            short = parts[last][1] - parts[first][0] < MIN_LENGTH
+            if score + more <= 0 or not short and more <= UNCLEAR:
+                break
+            first, last, score = min(first, i), max(last, i), score + more
+        a, b = parts[first][0], parts[last][1]
+        if b - a >= MIN_LENGTH:
+            found.append((a, b))
+            free = last + 1
+    return found
 
 
 def find_spans(text: str | None, vocabulary: tiktoken.Encoding) -> list[Span]:
     """(start, end, kind) of every secret, by start and then in the order of KINDS.
 
     Offsets count characters, the end is exclusive. Spans of different known shapes may
-    overlap; a random string counts only where no known shape lies. A null text has none.
+    overlap; a random string counts only where no known shape lies. Digests, UUIDs, plain
+    numbers and names made of words are no secrets. A null text has none.
     """
     text = text or ""
     spans = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
     if "AKIA" in text:
         spans += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text)]
     spans += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
-    known = list(spans)
+    known = sorted((start, end) for start, end, _ in spans)
     for m in CANDIDATE.finditer(text):
-        if not any(m.start() < end and start < m.end() for start, end, _ in known) and is_random(m[0], vocabulary):
-            spans.append((m.start(), m.end(), "random"))
+        harmless = [u.span() for u in UUID.finditer(text, m.start(), m.end())]
+        harmless += [p.span() for p in PART.finditer(text, m.start(), m.end()) if len(p[0]) in DIGEST_LENGTHS and HEX_NUMBER.fullmatch(p[0])]
+        at = m.start()
+        for start, end in sorted([*harmless, *(k for k in known if m.start() < k[1] and k[0] < m.end()), (m.end(), m.end())]):
+            if start - at >= MIN_LENGTH:
+                spans += [(a, b, "random") for a, b in random_stretches(text, at, start, vocabulary)]
+            at = max(at, end)
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
