@@ -174,10 +174,11 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``fingerprint`` (long) and ``component_id`` for every row.
+    """``doc_id``, ``text_hash``, ``fingerprint`` (long), ``component_id`` and ``component`` for every row.
 
     Documents whose fingerprints differ in at most ``max_distance`` bits are linked;
-    ``component_id`` is the smallest doc_id that links lead to. Texts without words share
+    ``component_id`` is the smallest doc_id that links lead to, ``component`` the smallest
+    fingerprint, which tells components apart even if doc_ids are null or repeated. Texts without words share
     fingerprint 0 and are linked like all others. Rows with a null doc_id take part, but
     name no component unless it has no other id. Only distinct fingerprints are compared,
     so exact copies cost nothing. Other columns are ignored.
@@ -191,11 +192,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     member = members.select(F.col("node").alias("fingerprint"), F.col("component").alias("star"))
     linked = distinct.join(member, "fingerprint")
     lowest = linked.groupBy("star").agg(F.min("first_id").alias("lowest"))
-    named = linked.join(lowest, "star").select("fingerprint", "lowest")
+    named = linked.join(lowest, "star").select("fingerprint", "star", "lowest")
     return (
         prints.join(distinct, "fingerprint")
         .join(named, "fingerprint", "left")
-        .select("doc_id", "text_hash", "fingerprint", F.coalesce("lowest", "first_id").alias("component_id"))
+        .select("doc_id", "text_hash", "fingerprint", F.when(F.col("star").isNull(), F.col("first_id")).otherwise(F.col("lowest")).alias("component_id"), F.coalesce("star", "fingerprint").alias("component"))
     )
 
 
@@ -208,7 +209,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     """One row of ``docs`` for each group of near duplicates: the smallest doc_id, all columns unchanged."""
     found = near_duplicates(docs, shingle_words, max_distance)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash")).alias("first")
-    kept = found.groupBy("component_id").agg(first).select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"))
+    kept = found.groupBy("component").agg(first).select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_hash"))
     same = F.col("own_hash").eqNullSafe(F.col("kept_hash")) & F.col("own_id").eqNullSafe(F.col("kept_id"))
     return rows.join(kept, same, "left_semi").dropDuplicates(["own_hash", "own_id"]).select("row.*")
