@@ -19,16 +19,26 @@ PHRASES = (
     ("apache", "apache license"),
     ("gpl", "general public license"),
 )
+#: Creative Commons licences: label and terms.
+CREATIVE_COMMONS = (
+    ("cc-by", "attribution"),
+    ("cc-by-nc", "attribution noncommercial"),
+    ("cc-by-nc-nd", "attribution noncommercial noderivatives"),
+    ("cc-by-nc-sa", "attribution noncommercial sharealike"),
+    ("cc-by-nd", "attribution noderivatives"),
+    ("cc-by-sa", "attribution sharealike"),
+)
 #: Opening words of common notices, of at most 64 words each: label and words.
 NOTICES = (
     ("apache", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
-    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    *((label, f"this work is licensed under a creative commons {terms} 4 0 international license") for label, terms in CREATIVE_COMMONS),
+    *((label, f"licensed under a creative commons {terms} 4 0 international license") for label, terms in CREATIVE_COMMONS),
+    *((label, f"licensed under {label.replace('-', ' ')} 4 0") for label, _ in CREATIVE_COMMONS),
 )
 #: Words left out or added within a notice, at most so many in a row.
 MERGED_SHIFT = 2
@@ -60,7 +70,8 @@ def find_notices(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_hash``, ``label``, ``exact``, ``first_word``, ``last_word``, ``share`` of every span found.
 
     Word positions count from 0. ``share`` is the part of the template's word pairs that
-    the span holds: 1 for the exact phrases. Repeated rows give each span once.
+    the span holds: 1 for the exact phrases. Of notices that overlap, the one with the
+    largest share stays, since many differ in a word only. Repeated rows give each span once.
     """
     pairs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(word_pairs(words(F.col("text")))).alias("at", "two"))
     pairs = pairs.select("doc_id", "text_hash", "at", F.xxhash64(F.col("two")["0"], F.col("two")["1"]).alias("pair"))
@@ -79,7 +90,14 @@ def find_notices(docs: DataFrame) -> DataFrame:
     spans = spans.withColumn("share", F.bit_count("places") / F.col("pairs"))
     # A span much longer than its notice only shares common words with it.
     close = F.col("last_word") - F.col("first_word") <= F.col("pairs") * (2 - F.lit(NOTICE_SHARE))
-    return spans.filter(F.when(F.col("exact"), F.col("share") == 1).otherwise((F.col("share") >= NOTICE_SHARE) & close)).drop("template", "pairs", "span", "places")
+    spans = spans.filter(F.when(F.col("exact"), F.col("share") == 1).otherwise((F.col("share") >= NOTICE_SHARE) & close))
+    in_text = Window.partitionBy(*text, "exact").orderBy("first_word", "last_word", "template")
+    apart = F.col("first_word") > F.coalesce(F.max("last_word").over(in_text.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
+    spans = spans.withColumn("apart", apart.cast("int")).withColumn("place", F.sum("apart").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+    # Between equal shares the longer notice decides: it has the terms that the shorter one lacks.
+    rank = F.struct("share", "pairs")
+    best = F.max(rank).over(Window.partitionBy(*text, "exact", "place"))
+    return spans.withColumn("best", F.col("exact") | (rank == best)).filter("best").drop("template", "pairs", "span", "places", "apart", "place", "best")
 
 
 def license_report(docs: DataFrame) -> DataFrame:
