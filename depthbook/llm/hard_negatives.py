@@ -29,8 +29,8 @@ LEAST_SHARE, GREATEST_SHARE = 30, 90
 CANDIDATES_PER_BLOCK = 8192
 WINDOWS_PER_BLOCK = 4096
 #: Windows searched at once within a block, which bounds the products in memory.
-WINDOWS_AT_ONCE = 256
-LEAF_ROWS = 64
+WINDOWS_AT_ONCE = 1024
+LEAF_ROWS = 256
 CHILDREN = 16
 #: Largest product that 100 times itself still fits in 64 bits.
 LARGEST_PRODUCT = (2**63 - 1) // 100
@@ -123,7 +123,7 @@ def best_in_windows(windows: pa.Table, rows: pa.Table, k: int, same_label: bool)
         bound = np.where(within, most, -np.inf)[:, leaves]
         by_bound = np.argsort(-bound, axis=1, kind="stable")
         found = (np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.int64))
-        worst = np.full(len(own), -np.inf)
+        worst = np.full(len(own), -LARGEST_PRODUCT)
         done, step = 0, 1
         # Every window visits its most promising leaves first, twice as many each time.
         while done < len(leaves):
@@ -133,15 +133,18 @@ def best_in_windows(windows: pa.Table, rows: pa.Table, k: int, same_label: bool)
             if not len(window):
                 break
             leaf = turn[window, place]
+            by_leaf = np.argsort(leaf, kind="stable")
+            window, leaf = window[by_leaf], leaf[by_leaf]
+            needed = np.maximum(worst, low[own])
             hits = [found]
-            for n in np.unique(leaf).tolist():
-                at, below = window[leaf == n], tree.leaves[leaves[n]]
-                score = (queries[own[at]] @ vectors[below].T).astype(np.int64)
-                counts = (labels[below] == own_labels[own[at], None]) == same_label
-                counts &= (ids[below] != own_ids[own[at], None]) & (score >= worst[at, None])
-                counts &= (score >= low[own[at], None]) & (score <= high[own[at], None])
-                a, b = np.nonzero(counts)
-                hits.append((at[a], below[b], score[a, b]))
+            ends = [0, *(np.flatnonzero(np.diff(leaf)) + 1).tolist(), len(leaf)]
+            for start, stop in zip(ends, ends[1:]):
+                at, below = window[start:stop], tree.leaves[leaves[leaf[start]]]
+                score = queries[own[at]] @ vectors[below].T
+                a, b = np.nonzero(score >= needed[at, None])
+                at, row, score = at[a], below[b], score[a, b].astype(np.int64)
+                counts = ((labels[row] == own_labels[own[at]]) == same_label) & (ids[row] != own_ids[own[at]]) & (score <= high[own[at]])
+                hits.append((at[counts], row[counts], score[counts]))
             at, row, score = (np.concatenate(column) for column in zip(*hits))
             best = np.lexsort((row, -score, at))
             at, row, score = at[best], row[best], score[best]
