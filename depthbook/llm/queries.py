@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depthbook.llm import approx_search, exact_search, licenses, mixing, packing, quality, secrets, simhash, toxicity
+from depthbook.llm import approx_search, exact_search, first_fit, licenses, mixing, packing, quality, secrets, simhash, toxicity
 from depthbook.llm.tables import read
 
 
@@ -51,3 +51,8 @@ def mixture_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document for toxicity."""
     return toxicity.score_documents(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"))
+
+
+def unpadded_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 2048 tokens or a smaller power of two."""
+    return first_fit.packing_report(read(spark, sf_dir, "documents"))
