@@ -1,7 +1,13 @@
-"""Token ids of a vocabulary that splits texts into words first, with every word encoded once."""
+"""Token ids of a vocabulary that splits texts into words first, with every word encoded once.
+
+Its tokens end in a mark where a word ends. With a space in place of the mark, they form a
+byte-pair vocabulary in which a token's id is its rank, and new words are encoded many times
+faster than by the tokenizer, with the same ids.
+"""
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import unicodedata
@@ -9,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import regex
+import tiktoken
 from tokenizers import Tokenizer
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
@@ -16,8 +23,9 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 ASCII_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\t-\r a-z0-9]+"
 #: Texts with these are left to the tokenizer: its special tokens, control characters that
 #: only some call white space, and characters on whose kind versions of Unicode differ.
-UNSETTLED = re.compile(r"<\||[\x1c-\x1f՘-῿₀-₟Ɤ-꯿\U00010000-\U0010ffff]")
-WORDS_KEPT = 400_000
+UNSETTLED = re.compile(r"<\||[\x1c-\x1f՘-῿₀-₟Ꟁ-꯿\U00010000-\U0010ffff]")
+WORDS_KEPT = 300_000
+WORD_END = "</w>"
 
 
 def vocabulary_path() -> str:
@@ -25,11 +33,27 @@ def vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def byte_tokens(path: str) -> dict[bytes, int]:
+    """The vocabulary's tokens as bytes, with a space where a word ends, and their ids."""
+    with open(path, encoding="utf-8") as file:
+        vocabulary = json.load(file)["model"]["vocab"]
+    # In such files printable bytes stand for themselves, the others for characters from 256 on.
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    byte_of = {chr(b): b for b in printable}
+    byte_of |= {chr(0x100 + n): b for n, b in enumerate(sorted({*range(0x100)} - {*printable}))}
+    words = ((token.removesuffix(WORD_END), token.endswith(WORD_END), number) for token, number in vocabulary.items())
+    return {bytes(map(byte_of.get, token)) + b" " * ends: number for token, ends, number in words}
+
+
 class WordEncoder:
-    """Encodes texts as the tokenizer does, but asks it only for words not seen lately."""
+    """Encodes texts as the tokenizer does, but every word only once while it is remembered."""
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
+        tokens = byte_tokens(path)
+        self.byte_pairs = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=tokens, special_tokens={})
+        self.ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self.ends_word[[number for token, number in tokens.items() if len(token) > 1 and token.endswith(b" ")]] = True
         self.known: dict[str, bytes] = {}
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.split_ascii = re.compile(ASCII_PATTERN).findall
@@ -41,14 +65,10 @@ class WordEncoder:
         return self.split(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
     def learn(self, words: list[str]) -> None:
-        """Encode new words as one text; white space between them separates words and has no ids."""
-        encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids, word = np.array(encoded.ids, "<u4"), np.array(encoded.word_ids)
-        ends = [*(np.flatnonzero(np.diff(word)) + 1).tolist(), len(ids)]
-        if len(ends) != len(words):
-            raise ValueError("the tokenizer splits these words again")
-        data = ids.tobytes()
-        self.known.update((w, data[4 * a : 4 * b]) for w, a, b in zip(words, [0, *ends], ends))
+        """Remember the ids of new words."""
+        ids = np.array(self.byte_pairs.encode_ordinary(" ".join(words) + " "), "<u4")
+        ends, data = (np.flatnonzero(self.ends_word[ids]) + 1).tolist(), ids.tobytes()
+        self.known.update((word, data[4 * a : 4 * b]) for word, a, b in zip(words, [0, *ends], ends))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""

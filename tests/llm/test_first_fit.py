@@ -40,6 +40,8 @@ def test_ids_equal_those_of_the_tokenizer():
     """Over all characters, and invented texts with contractions, marks and special tokens."""
     tokenizer = Tokenizer.from_file(vocabulary_path())
     texts = [f"a{chr(n)}b {chr(n)}1" for n in range(0x11000) if not 0xD800 <= n < 0xE000]
+    rng = random.Random(4)
+    texts += ["".join(rng.choices("etaoinshrdlucmß", k=rng.randrange(2, 14))) for _ in range(50_000)]
     texts += ["", " ", "They'll say it's 1234!! ''s", "ΟΔΟΣ Σ", "été ́x", "a<|endoftext|>b", "<|start", "ǅ İstanbul ß ﬁ", "x" * 3000, "日本語 テスト", "a\x85b\xa0c d"]
     found = [np.frombuffer(ids, "<u4").tolist() for ids in word_encoder(vocabulary_path()).encode(texts)]
     assert found == [encoded.ids for encoded in tokenizer.encode_batch(texts, add_special_tokens=False)]
