@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from depthbook.llm.tables import written
+
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 #: Phrases that name a licence: label and words. They must stand in a text as they are.
@@ -19,14 +21,20 @@ PHRASES = (
     ("apache", "apache license"),
     ("gpl", "general public license"),
 )
-#: Creative Commons licences: label and terms.
+#: Creative Commons licences: label, and how their terms are spelled.
 CREATIVE_COMMONS = (
-    ("cc-by", "attribution"),
-    ("cc-by-nc", "attribution noncommercial"),
-    ("cc-by-nc-nd", "attribution noncommercial noderivatives"),
-    ("cc-by-nc-sa", "attribution noncommercial sharealike"),
-    ("cc-by-nd", "attribution noderivatives"),
-    ("cc-by-sa", "attribution sharealike"),
+    ("cc-by", ("",)),
+    ("cc-by-nc", (" noncommercial", " non commercial")),
+    ("cc-by-nc-nd", (" noncommercial noderivatives", " noncommercial no derivatives", " noncommercial noderivs", " noncommercial no derivs", " non commercial no derivatives", " non commercial no derivs", " non commercial noderivatives", " non commercial noderivs")),
+    ("cc-by-nc-sa", (" noncommercial sharealike", " noncommercial share alike", " non commercial sharealike", " non commercial share alike")),
+    ("cc-by-nd", (" noderivatives", " no derivatives", " noderivs", " no derivs")),
+    ("cc-by-sa", (" sharealike", " share alike")),
+)
+CREATIVE_COMMONS_VERSIONS = ("1 0", "2 0", "2 5", "3 0", "4 0")
+#: Names of licences that differ in single words, so they too must stand as they are.
+NAMES = (
+    *((label, f"creative commons attribution{terms}") for label, spellings in CREATIVE_COMMONS for terms in spellings),
+    *((label, f"{label.replace('-', ' ')} {version}") for label, _ in CREATIVE_COMMONS for version in CREATIVE_COMMONS_VERSIONS),
 )
 #: Opening words of common notices, of at most 64 words each: label and words.
 NOTICES = (
@@ -37,8 +45,6 @@ NOTICES = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0"),
     *((label, f"this work is licensed under a creative commons {terms} 4 0 international license") for label, terms in CREATIVE_COMMONS),
-    *((label, f"licensed under a creative commons {terms} 4 0 international license") for label, terms in CREATIVE_COMMONS),
-    *((label, f"licensed under {label.replace('-', ' ')} 4 0") for label, _ in CREATIVE_COMMONS),
 )
 #: Words left out or added within a notice, at most so many in a row.
 MERGED_SHIFT = 2
@@ -52,52 +58,71 @@ def words(text: Column) -> Column:
 
 
 def word_pairs(listed: Column) -> Column:
-    """Array of structs ``0`` and ``1``: each word with the next (null after the last)."""
-    return F.arrays_zip(listed.alias("0"), F.slice(listed, F.lit(2), F.greatest(F.size(listed), F.lit(1))).alias("1"))
+    """Array of structs ``0`` and ``1``: each word after the one before it, null at both ends.
+
+    The last struct, at the number of words, is the only one without a ``1``.
+    """
+    return F.arrays_zip(F.concat(F.array(F.lit(None).cast("string")), listed).alias("0"), listed.alias("1"))
 
 
 def template_pairs(spark: SparkSession) -> DataFrame:
-    """``pair`` (hash), ``template``, ``label``, ``exact``, ``place``, ``pairs``: every word pair of the templates."""
-    known = [(label, text, True) for label, text in PHRASES] + [(label, text, False) for label, text in NOTICES]
-    rows = F.array(*(F.struct(F.lit(i).alias("template"), F.lit(label).alias("label"), F.lit(text).alias("text"), F.lit(exact).alias("exact")) for i, (label, text, exact) in enumerate(known)))
+    """``pair`` (hash), ``template``, ``label``, ``exact``, ``whole``, ``place``, ``pairs``: every word pair of the templates.
+
+    ``exact`` ones are the phrases; ``whole`` ones must stand in a text as they are.
+    """
+    known = [(*row, True, True) for row in PHRASES] + [(*row, False, True) for row in NAMES] + [(*row, False, False) for row in NOTICES]
+    names = ("template", "label", "text", "exact", "whole")
+    rows = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in zip(names, (i, *row)))) for i, row in enumerate(known)))
     templates = spark.range(1).select(F.inline(rows)).withColumn("words", F.split("text", " "))
     templates = templates.withColumn("pairs", F.size("words") - 1)
-    placed = templates.select("template", "label", "exact", "pairs", F.posexplode("words").alias("place", "first"), "words").filter("place < pairs")
-    return placed.select(F.xxhash64("first", F.element_at("words", F.col("place") + 2)).alias("pair"), "template", "label", "exact", "place", "pairs")
+    placed = templates.select("template", "label", "exact", "whole", "pairs", F.posexplode("words").alias("place", "first"), "words").filter("place < pairs")
+    return placed.select(F.xxhash64("first", F.element_at("words", F.col("place") + 2)).alias("pair"), "template", "label", "exact", "whole", "place", "pairs")
 
 
-def find_notices(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``label``, ``exact``, ``first_word``, ``last_word``, ``share`` of every span found.
+def votes_and_ends(docs: DataFrame) -> DataFrame:
+    """Every word pair that a template also has, and a row without a template for the end of each text.
 
-    Word positions count from 0. ``share`` is the part of the template's word pairs that
-    the span holds: 1 for the exact phrases. Of notices that overlap, the one with the
-    largest share stays, since many differ in a word only. Repeated rows give each span once.
+    ``at`` is the place of the pair's first word; at the end, it is the number of words.
     """
-    pairs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(word_pairs(words(F.col("text")))).alias("at", "two"))
-    pairs = pairs.select("doc_id", "text_hash", "at", F.xxhash64(F.col("two")["0"], F.col("two")["1"]).alias("pair"))
+    # An array of one element names the words, so that they are extracted once.
+    pairs = F.element_at(F.transform(F.array(words(F.col("text"))), word_pairs), 1)
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(pairs).alias("place_after", "two"))
+    rows = rows.select("doc_id", "text_hash", "place_after", F.col("two")["1"].isNull().alias("is_end"), F.xxhash64(F.col("two")["0"], F.col("two")["1"]).alias("pair"))
     # The templates are the constants above, so they are small on any input.
-    votes = pairs.join(F.broadcast(template_pairs(docs.sparkSession)), "pair")
-    text, template = ["doc_id", "text_hash"], ["template", "label", "exact", "pairs"]
+    found = rows.join(F.broadcast(template_pairs(docs.sparkSession)), "pair", "left").filter(F.col("is_end") | F.col("template").isNotNull())
+    return found.withColumn("at", F.col("place_after") - F.when(F.col("is_end"), 0).otherwise(1)).drop("pair", "place_after")
+
+
+def find_notices(votes: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``label``, ``exact``, ``first_word``, ``last_word``, ``share`` of every span found.
+
+    ``votes`` comes from :func:`votes_and_ends`. Word positions count from 0. ``share`` is
+    the part of the template's word pairs that the span holds: 1 for phrases and names.
+    Of notices and names that overlap, the one with the largest share stays, then the
+    longest, since many differ in a word only. Repeated rows give each span once.
+    """
+    votes = votes.filter(~F.col("is_end"))
+    text, template = ["doc_id", "text_hash"], ["template", "label", "exact", "whole", "pairs"]
     # One bit for each place in the template: repeated rows vote once.
     diagonals = votes.groupBy(*text, *template, (F.col("at") - F.col("place")).alias("diagonal")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("place"))).alias("places"), F.min("at").alias("first_word"), (F.max("at") + 1).alias("last_word")
     )
     in_order = Window.partitionBy(*text, "template").orderBy("diagonal")
     shift = F.col("diagonal") - F.lag("diagonal").over(in_order)
-    starts = F.col("exact") | shift.isNull() | (shift > MERGED_SHIFT)
+    starts = F.col("whole") | shift.isNull() | (shift > MERGED_SHIFT)
     spans = diagonals.withColumn("starts", starts.cast("int")).withColumn("span", F.sum("starts").over(in_order))
     spans = spans.groupBy(*text, *template, "span").agg(F.bit_or("places").alias("places"), F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"))
     spans = spans.withColumn("share", F.bit_count("places") / F.col("pairs"))
     # A span much longer than its notice only shares common words with it.
     close = F.col("last_word") - F.col("first_word") <= F.col("pairs") * (2 - F.lit(NOTICE_SHARE))
-    spans = spans.filter(F.when(F.col("exact"), F.col("share") == 1).otherwise((F.col("share") >= NOTICE_SHARE) & close))
+    spans = spans.filter(F.when(F.col("whole"), F.col("share") == 1).otherwise((F.col("share") >= NOTICE_SHARE) & close))
     in_text = Window.partitionBy(*text, "exact").orderBy("first_word", "last_word", "template")
     apart = F.col("first_word") > F.coalesce(F.max("last_word").over(in_text.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
     spans = spans.withColumn("apart", apart.cast("int")).withColumn("place", F.sum("apart").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
     # Between equal shares the longer notice decides: it has the terms that the shorter one lacks.
     rank = F.struct("share", "pairs")
     best = F.max(rank).over(Window.partitionBy(*text, "exact", "place"))
-    return spans.withColumn("best", F.col("exact") | (rank == best)).filter("best").drop("template", "pairs", "span", "places", "apart", "place", "best")
+    return spans.withColumn("best", F.col("exact") | (rank == best)).filter("best").drop("template", "whole", "pairs", "span", "places", "apart", "place", "best")
 
 
 def license_report(docs: DataFrame) -> DataFrame:
@@ -113,7 +138,8 @@ def license_report(docs: DataFrame) -> DataFrame:
     def joined(label: Column) -> Column:
         return F.array_join(F.array_sort(F.collect_set(label)), ",")
 
-    found = find_notices(docs).groupBy(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")).agg(
+    votes = written(votes_and_ends(docs), "votes")
+    found = find_notices(votes).groupBy(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")).agg(
         F.count_if(exact).alias("n_base"),
         F.min(F.when(exact, F.col("first_word"))).alias("first_word"),
         F.max(F.when(exact, F.col("first_word"))).alias("last_word"),
@@ -121,7 +147,7 @@ def license_report(docs: DataFrame) -> DataFrame:
         joined(F.col("label")).alias("labels"),
         F.max("share").alias("score"),
     )
-    counted = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.size(words(F.col("text"))).cast("long").alias("n_words"))
+    counted = votes.filter("is_end").select("doc_id", "text_hash", F.col("at").cast("long").alias("n_words"))
     same = F.col("text_hash").eqNullSafe(F.col("found_hash")) & F.col("doc_id").eqNullSafe(F.col("found_id"))
     return counted.join(found, same, "left").select(
         "doc_id",
