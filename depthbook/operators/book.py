@@ -208,7 +208,9 @@ def _fold_epochs(rows: DataFrame, fold_fn, schema: str, span: int = SLICE_SPAN)
     )
 
 
-def reconstruct_books(messages: DataFrame, run: DataFrame, depth: int = DEFAULT_DEPTH, slice_span: int = SLICE_SPAN) -> DataFrame:
+def reconstruct_books(
+    messages: DataFrame, run: DataFrame, depth: int = DEFAULT_DEPTH, slice_span: int = SLICE_SPAN, whole_at_end: bool = False
+) -> DataFrame:
     """One top-``depth`` book row per APPLIED message of every instrument.
 
     ``bids`` holds the highest-priced levels and ``asks`` the lowest, best first.
@@ -217,7 +219,8 @@ def reconstruct_books(messages: DataFrame, run: DataFrame, depth: int = DEFAULT_
     message. The full book is kept in the fold; depth applies only on output.
 
     Epochs longer than ``slice_span`` arrival_seq values are folded in seeded
-    slices (checked first with :func:`spans_slices`).
+    slices (checked first with :func:`spans_slices`). With ``whole_at_end`` the last row
+    of each epoch, or slice of one, has every level.
     """
     depth = _check_depth(depth)
     if not spans_slices(run, slice_span):
@@ -228,7 +231,7 @@ def reconstruct_books(messages: DataFrame, run: DataFrame, depth: int = DEFAULT_
         "asks array<struct<price:decimal(18,8),qty:decimal(18,8)>>"
     )
     return _fold_epochs(
-        epoch_writes(messages, run), lambda batches: folds.book_batches(batches, depth), schema, slice_span
+        epoch_writes(messages, run), lambda batches: folds.book_batches(batches, depth, whole_at_end=whole_at_end), schema, slice_span
     ).select(*BOOK_ROW_COLUMNS)
 
 

@@ -191,13 +191,17 @@ SEQUENCE_OUTPUT = pa.schema(
         ("align_discarded", pa.int64()),
         ("align_first_survivor", pa.int64()),
         ("align_outcome", pa.string()),
+        ("kept_seq", pa.int64()),
     ]
 )
 
 
 def sequence_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Run a :class:`Sequencer` over an instrument's batches (columns run_seq, kind_code,
-    prev_id, final_id, last_id, diffs, sorted by run_seq)."""
+    prev_id, final_id, last_id, diffs, sorted by run_seq).
+
+    ``kept_seq`` names the one diff that stays in the buffer after a gap.
+    """
     sq = Sequencer()
     latest = session = None
     for batch in batches:
@@ -208,12 +212,13 @@ def sequence_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
             status, *details = sq.step(*message)
             if status == RESET_STATUS:
                 session = message[0]
+            kept = int(sq.buffer.runs[0, SEQ]) if status == GAP_DETECTED else None
             rows.append(
-                ("verdict", message[0], message[-1], status, session, sq.book_state, sq.checkpoint, sq.epoch, sq.buffer.diffs, None, None, *details)
+                ("verdict", message[0], message[-1], status, session, sq.book_state, sq.checkpoint, sq.epoch, sq.buffer.diffs, None, None, *details, kept)
             )
             for run_seq, snapshot_seq, order, count, outcome in sq.replays:
                 epoch = snapshot_seq if outcome == APPLIED else None
-                rows.append(("replay", run_seq, count, outcome, session, None, None, epoch, None, snapshot_seq, order, *[None] * 5))
+                rows.append(("replay", run_seq, count, outcome, session, None, None, epoch, None, snapshot_seq, order, *[None] * 6))
             sq.replays = []
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), SEQUENCE_OUTPUT)], schema=SEQUENCE_OUTPUT)
@@ -366,8 +371,8 @@ class _RowSink:
         return out
 
 
-def book_batches(batches: Iterable[pa.RecordBatch], depth: int, rows_per_batch: int = 4096) -> Iterator[pa.RecordBatch]:
-    """Fold one epoch's writes into top-``depth`` rows.
+def book_batches(batches: Iterable[pa.RecordBatch], depth: int, rows_per_batch: int = 4096, whole_at_end: bool = False) -> Iterator[pa.RecordBatch]:
+    """Fold one epoch's writes into top-``depth`` rows; with ``whole_at_end`` the last has every level.
 
     Input columns: eff_seq (arrival_seq of the message that owns the write, the
     snapshot for replayed diffs), sub (0 for the message itself, replay order for
@@ -419,7 +424,8 @@ def book_batches(batches: Iterable[pa.RecordBatch], depth: int, rows_per_batch:
                 book.apply_diff(b_p[bs:be], b_q[bs:be], a_p[as_:ae], a_q[as_:ae])
             checkpoint = final[i]
     if cur is not None:
-        sink.add(cur[0], cur[1], cur[2], cur[3], checkpoint, book.top(depth))
+        levels = max(depth, len(book.bids), len(book.asks)) if whole_at_end else depth
+        sink.add(cur[0], cur[1], cur[2], cur[3], checkpoint, book.top(levels))
     if len(sink):
         yield sink.batch()
 

@@ -155,7 +155,7 @@ def run_sequencer(messages: DataFrame, span: int = SLICE_SPAN) -> DataFrame:
         F.when(live, F.lit(0)).otherwise(F.col("buffer_size") - F.col("diffs") + F.col("position")).alias("buffer_size"),
         (F.col("replay_order") + F.col("position") - 1).alias("replay_order"),
         F.when(first, F.col("expected_prev_id")).alias("expected_prev_id"),
-        "align_buffered", "align_discarded", "align_first_survivor", "align_outcome",
+        "align_buffered", "align_discarded", "align_first_survivor", "align_outcome", F.when(first, F.col("kept_seq")).alias("kept_seq"),
     )
 
 

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from depthbook.operators import book as B
 from depthbook.operators import bars, checks, normalize, sequence
-from depthbook.plans import common
-from depthbook.plans import lake_jobs
+from depthbook.plans import common, hourly, lake_jobs
 from depthbook.schemas import DEFAULT_DEPTH
 from depthbook.sources import frames as frames_io
 from depthbook.sources import lake as lake_io
@@ -214,3 +213,8 @@ def frames_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = lake_jobs.frames_to_lake(spark, tables_dir, out)
     return lake_io.lake_slots(lake_io.read_lake(spark, paths["lake"]))
 
+
+def hourly_lake_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the lake hour by hour and show the state that every run saved for the next."""
+    frames = frames_io.read_frames_table(spark, tables_dir)
+    return hourly.extend_lake_by_hours(spark, frames, common.scratch_dir(spark, "hourly_lake"))

@@ -105,6 +105,11 @@ VERDICTS = (
     "exchange string, symbol string, arrival_seq bigint, kind string, status string, book_state string, last_applied_id bigint, "
     "session bigint, epoch bigint, buffer_size bigint, expected_prev_id bigint, ts_wall_ns bigint"
 )
+#: Where an instrument's sequencer and book stood after a message.
+STATES = (
+    "exchange string, symbol string, last_seq bigint, book_state string, last_applied_id bigint, session bigint, epoch bigint, "
+    f"bids {_LEVELS_DDL}, asks {_LEVELS_DDL}"
+)
 REJECTS = "exchange string, symbol string, arrival_seq bigint, ts_wall_ns bigint, reason string, raw_truncated string"
 
 #: Header columns of a lake file, in file order, before the level pairs.
