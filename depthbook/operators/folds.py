@@ -67,6 +67,15 @@ class RunBuffer:
         self.n += 1
         self.diffs += int(run[COUNT])
 
+    def extend(self, seq: np.ndarray, prev: np.ndarray, final: np.ndarray) -> None:
+        """Append single diffs."""
+        needed = self.n + len(seq)
+        if needed > len(self._rows):
+            self._rows = np.concatenate([self.runs, np.empty((needed, 5), dtype=np.int64)])
+        self._rows[self.n : needed] = np.column_stack([seq, prev, final, final, np.ones_like(seq)])
+        self.n = needed
+        self.diffs += len(seq)
+
 
 class Sequencer:
     """Verdicts for one instrument's messages in arrival order.
@@ -79,7 +88,8 @@ class Sequencer:
     State: whether the book is LIVE, the checkpoint (last applied id), the open epoch
     (arrival_seq of the snapshot that made the book LIVE), the runs held while not
     LIVE, and whether the book has ever been LIVE. Snapshots record the runs they
-    replayed in :attr:`replays` as (run's seq, snapshot's seq, order, diffs, status).
+    replayed in :attr:`replays` as (run's seq, snapshot's seq, order, diffs, status, and the
+    first diff's prev_id and final_id).
     """
 
     __slots__ = ("live", "checkpoint", "epoch", "live_seen", "buffer", "replays")
@@ -159,8 +169,8 @@ class Sequencer:
         reached = int(replayed[-1, LAST])
         status, expected = (GAP_DETECTED, reached) if len(breaks) else (APPLIED, None)
         order = 1
-        for run_seq, count in replayed[:, [SEQ, COUNT]].tolist():
-            self.replays.append((run_seq, seq, order, count, status))
+        for run_seq, count, before, after in replayed[:, [SEQ, COUNT, PREV, FINAL]].tolist():
+            self.replays.append((run_seq, seq, order, count, status, before, after))
             order += count
         if len(breaks):
             # Of the run that breaks the chain, only the first diff is kept.
@@ -216,7 +226,7 @@ def sequence_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
             rows.append(
                 ("verdict", message[0], message[-1], status, session, sq.book_state, sq.checkpoint, sq.epoch, sq.buffer.diffs, None, None, *details, kept)
             )
-            for run_seq, snapshot_seq, order, count, outcome in sq.replays:
+            for run_seq, snapshot_seq, order, count, outcome, *_ in sq.replays:
                 epoch = snapshot_seq if outcome == APPLIED else None
                 rows.append(("replay", run_seq, count, outcome, session, None, None, epoch, None, snapshot_seq, order, *[None] * 6))
             sq.replays = []
@@ -224,6 +234,99 @@ def sequence_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), SEQUENCE_OUTPUT)], schema=SEQUENCE_OUTPUT)
 
 
+#: Stands for null among integers.
+NONE = np.iinfo(np.int64).min
+STATUSES = (APPLIED, BUFFERED, GAP_DETECTED, SNAPSHOT_STALE, SNAPSHOT_WHILE_LIVE, RESET_STATUS)
+BOOK_STATES = ("BUFFERING", "RESYNCING", "LIVE")
+OUTCOMES = (NO_SURVIVORS, STRADDLES, STALE)
+#: Numbers that the sequencer adds to a message, in the order in which they are kept.
+NUMBERS = ("last_applied_id", "session", "epoch", "buffer_size", "expected_prev_id", "align_buffered", "align_discarded", "align_first_survivor", "kept_seq")
+LAST_APPLIED, SESSION, EPOCH, BUFFER_SIZE, EXPECTED, KEPT = 0, 1, 2, 3, 4, 8
+
+MESSAGE_FIELDS = ("arrival_seq", "kind", "ts_wall_ns", "prev_id", "final_id")
+MESSAGE_OUTPUT = pa.schema(
+    [("arrival_seq", pa.int64()), ("kind", pa.string()), ("ts_wall_ns", pa.int64()), ("prev_id", pa.int64()), ("final_id", pa.int64())]
+    + [("row_type", pa.string()), ("status", pa.string()), ("book_state", pa.string()), ("align_outcome", pa.string())]
+    + [("snapshot_seq", pa.int64()), ("replay_order", pa.int64())]
+    + [(name, pa.int64()) for name in NUMBERS]
+)
+
+
+def _named(names: tuple[str, ...], codes: np.ndarray) -> pa.Array:
+    return pa.array(names, pa.string()).take(pa.array(codes, mask=codes < 0))
+
+
+def message_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Verdict and replay rows of an instrument's messages (``MESSAGE_FIELDS``, sorted by arrival_seq).
+
+    Diffs that follow on from each other, or that are only buffered, are handled as one
+    slice of the batch; a step in Python is taken for each snapshot, reset and gap.
+    """
+    sq = Sequencer()
+    latest, session = None, NONE
+    for batch in batches:
+        seq, prev, final = (batch.column(c).fill_null(0).to_numpy(zero_copy_only=False) for c in ("arrival_seq", "prev_id", "final_id"))
+        kinds = [KIND_CODES[kind] for kind in batch.column("kind").dictionary_encode().dictionary.to_pylist()]
+        kind = np.array(kinds, int)[batch.column("kind").dictionary_encode().indices.to_numpy()]
+        latest = _check_order(seq, latest)
+        n = len(seq)
+        others = np.append(np.flatnonzero(kind != DIFF), n)
+        status, state, outcome = np.zeros(n, int), np.zeros(n, int), np.full(n, -1)
+        numbers = np.full((len(NUMBERS), n), NONE)
+        replays = []
+
+        def note(rows: slice, code: int) -> None:
+            """What holds after each of these messages."""
+            status[rows], state[rows] = code, BOOK_STATES.index(sq.book_state)
+            numbers[SESSION, rows], numbers[BUFFER_SIZE, rows] = session, sq.buffer.diffs
+            if sq.live:
+                numbers[EPOCH, rows], numbers[LAST_APPLIED, rows] = sq.epoch, sq.checkpoint
+
+        at = 0
+        while at < n:
+            end = int(others[np.searchsorted(others, at)])
+            if at < end and not sq.live:
+                held = sq.buffer.diffs
+                sq.buffer.extend(seq[at:end], prev[at:end], final[at:end])
+                note(slice(at, end), STATUSES.index(BUFFERED))
+                numbers[BUFFER_SIZE, at:end] = held + np.arange(1, end - at + 1)
+                at = end
+                continue
+            if at < end:
+                breaks = np.flatnonzero(prev[at:end] != np.append(sq.checkpoint, final[at : end - 1]))
+                chained = at + int(breaks[0]) if len(breaks) else end
+                if at < chained:
+                    sq.checkpoint = int(final[chained - 1])
+                    note(slice(at, chained), STATUSES.index(APPLIED))
+                    numbers[LAST_APPLIED, at:chained] = final[at:chained]
+                    at = chained
+                    continue
+            found, expected, *alignment, aligned = sq.step(int(seq[at]), int(kind[at]), int(prev[at]), int(final[at]))
+            if found == RESET_STATUS:
+                session = seq[at]
+            note(slice(at, at + 1), STATUSES.index(found))
+            kept = int(sq.buffer.runs[0, SEQ]) if found == GAP_DETECTED else None
+            numbers[EXPECTED:, at] = [NONE if value is None else value for value in (expected, *alignment, kept)]
+            outcome[at] = -1 if aligned is None else OUTCOMES.index(aligned)
+            replays += [(*replay, session) for replay in sq.replays]
+            sq.replays = []
+            at += 1
+        columns = {name: batch.column(name) for name in MESSAGE_FIELDS}
+        columns |= {"row_type": pa.array(["verdict"] * n), "status": _named(STATUSES, status), "book_state": _named(BOOK_STATES, state), "align_outcome": _named(OUTCOMES, outcome)}
+        columns |= {name: pa.array(values, mask=values == NONE) for name, values in zip(NUMBERS, numbers)}
+        columns |= {name: pa.nulls(n, pa.int64()) for name in ("snapshot_seq", "replay_order")}
+        yield pa.RecordBatch.from_arrays([columns[name] for name in MESSAGE_OUTPUT.names], schema=MESSAGE_OUTPUT)
+        if replays:
+            yield pa.RecordBatch.from_pylist(
+                [
+                    {"row_type": "replay", "kind": "diff", "arrival_seq": diff, "prev_id": before, "final_id": after, "snapshot_seq": snapshot, "replay_order": order}
+                    | {"status": result, "epoch": snapshot if result == APPLIED else None, "session": None if own == NONE else int(own)}
+                    for diff, snapshot, order, _, result, before, after, own in replays
+                ],
+                schema=MESSAGE_OUTPUT,
+            )
+
+
 def _check_order(seq: np.ndarray, last: int | None) -> int | None:
     if len(seq) == 0:
         return last

@@ -1,15 +1,15 @@
 """Sequencing: sessions, gaps, verdicts, snapshot alignment, replays and recoveries.
 
 Every instrument is sequenced on its own, in ``arrival_seq`` order. A connect
-(reset) starts an independent session. Diffs that follow on from each other are first
-joined into runs by window functions over slices of an instrument's messages; the
-verdict fold, an ``applyInArrow`` task per instrument, sees one row per run, snapshot or
-reset. Reports derived from the verdicts are window functions and aggregates.
+(reset) starts an independent session. The verdict fold, an ``applyInArrow`` task per
+instrument, handles diffs that follow on from each other as one slice. For very busy
+instruments, window functions over slices of their messages join such diffs into runs
+first, and the fold sees one row per run, snapshot or reset. Reports derived from the verdicts are window functions and aggregates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -117,10 +117,46 @@ def diff_runs(messages: DataFrame, span: int = SLICE_SPAN) -> DataFrame:
     )
 
 
-def run_sequencer(messages: DataFrame, span: int = SLICE_SPAN) -> DataFrame:
+RUN_COLUMNS = [
+    "exchange", "symbol", "session", "row_type", "arrival_seq", "kind", "ts_wall_ns", "prev_id", "final_id", "book_state", "epoch", "snapshot_seq",
+    "status", "last_applied_id", "buffer_size", "replay_order", "expected_prev_id",
+    "align_buffered", "align_discarded", "align_first_survivor", "align_outcome", "kept_seq",
+]
+
+#: Instruments with more messages are sequenced in runs of diffs, which spreads their work.
+MOST_IN_ONE_TASK = 20_000_000
+
+
+def _fold_instruments(rows: DataFrame, by: str, fold_batches: Callable, output: pa.Schema) -> DataFrame:
+    """Fold each instrument's rows, in the order of ``by``, in a task of its own."""
+
+    def fold(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for out in fold_batches(batches):
+            for name, value in zip(KEY, key):
+                out = out.append_column(name, pa.array([value.as_py()] * out.num_rows, value.type))
+            yield out
+
+    schema = from_arrow_schema(output).add("exchange", "string").add("symbol", "string")
+    return rows.repartition(*KEY).sortWithinPartitions(*KEY, by).groupBy(*KEY).applyInArrow(fold, schema)
+
+
+def run_sequencer(messages: DataFrame, most_in_one_task: int = MOST_IN_ONE_TASK) -> DataFrame:
     """Verdict rows (one per message) and replay rows (one per diff replayed onto a
     straddling snapshot), told apart by ``row_type``.
 
+    A fold sees the ids of an instrument's messages. If any instrument has more than
+    ``most_in_one_task``, all go through :func:`sequence_in_runs`, with the same result.
+    ``messages`` is read twice: pass a stored table.
+    """
+    if not messages.groupBy(*KEY).count().filter(F.col("count") > most_in_one_task).isEmpty():
+        return sequence_in_runs(messages)
+    found = _fold_instruments(messages.select(*KEY, *folds.MESSAGE_FIELDS), "arrival_seq", folds.message_batches, folds.MESSAGE_OUTPUT)
+    return found.select(*RUN_COLUMNS)
+
+
+def sequence_in_runs(messages: DataFrame, span: int = SLICE_SPAN) -> DataFrame:
+    """The same as :func:`run_sequencer`, for instruments of any size.
+
     Only runs of diffs, snapshots and resets go through the fold, a row for each, so a
     busy instrument costs its one task little; their outcomes are then spread over the
     messages. ``messages`` is read twice: pass a stored table.
@@ -134,29 +170,22 @@ def run_sequencer(messages: DataFrame, span: int = SLICE_SPAN) -> DataFrame:
         F.max("final_id").alias("last_id"),
         F.count(F.lit(1)).alias("diffs"),
     )
-    runs = runs.repartition(*KEY).sortWithinPartitions(*KEY, "run_seq")
-
-    def fold(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for out in folds.sequence_batches(batches):
-            for name, value in zip(KEY, key):
-                out = out.append_column(name, pa.array([value.as_py()] * out.num_rows, value.type))
-            yield out
-
-    schema = from_arrow_schema(folds.SEQUENCE_OUTPUT).add("exchange", "string").add("symbol", "string")
-    outcomes = runs.groupBy(*KEY).applyInArrow(fold, schema)
+    outcomes = _fold_instruments(runs, "run_seq", folds.sequence_batches, folds.SEQUENCE_OUTPUT)
     is_verdict = F.col("row_type") == "verdict"
     spread = ids.join(outcomes.hint("merge"), [*KEY, "run_seq"]).filter(F.col("position") <= F.col("diffs"))
     live = F.col("book_state") == "LIVE"
     later_status = F.when(live, F.lit(folds.APPLIED)).otherwise(F.lit(folds.BUFFERED))
-    return spread.select(
-        *KEY, "session", "row_type", "arrival_seq", "kind", "ts_wall_ns", "prev_id", "final_id", "book_state", "epoch", "snapshot_seq",
-        F.when(~is_verdict | first, F.col("status")).otherwise(later_status).alias("status"),
-        F.when(live & (F.col("kind") == "diff"), F.col("final_id")).otherwise(F.col("checkpoint")).alias("last_applied_id"),
-        F.when(live, F.lit(0)).otherwise(F.col("buffer_size") - F.col("diffs") + F.col("position")).alias("buffer_size"),
-        (F.col("replay_order") + F.col("position") - 1).alias("replay_order"),
-        F.when(first, F.col("expected_prev_id")).alias("expected_prev_id"),
-        "align_buffered", "align_discarded", "align_first_survivor", "align_outcome", F.when(first, F.col("kept_seq")).alias("kept_seq"),
-    )
+    return spread.withColumns(
+        {
+            "ts_wall_ns": F.when(is_verdict, F.col("ts_wall_ns")),
+            "status": F.when(~is_verdict | first, F.col("status")).otherwise(later_status),
+            "last_applied_id": F.when(live & (F.col("kind") == "diff"), F.col("final_id")).otherwise(F.col("checkpoint")),
+            "buffer_size": F.when(live, F.lit(0)).otherwise(F.col("buffer_size") - F.col("diffs") + F.col("position")),
+            "replay_order": F.col("replay_order") + F.col("position") - 1,
+            "expected_prev_id": F.when(first, F.col("expected_prev_id")),
+            "kept_seq": F.when(first, F.col("kept_seq")),
+        }
+    ).select(*RUN_COLUMNS)
 
 
 def verdicts_of(run: DataFrame) -> DataFrame:

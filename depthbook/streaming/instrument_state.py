@@ -105,7 +105,7 @@ def fold_instrument(key: tuple, batches: Iterator[pd.DataFrame], state, depth: i
         if status == folds.APPLIED:
             if kind == folds.SNAPSHOT:
                 book.load_snapshot(*levels)
-                for dseq, *_, rst in seq.replays:
+                for dseq, _, _, _, rst, *_ in seq.replays:
                     if rst == folds.APPLIED:
                         book.apply_diff(*buffered[dseq])
             else:
