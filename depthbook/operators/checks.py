@@ -20,8 +20,8 @@ def crossed_books(flat: DataFrame) -> DataFrame:
     )
 
 
-def _snapshot_top(snapshots: DataFrame, n: int) -> DataFrame:
-    """Best ``n`` levels per side of each snapshot; a repeated price keeps its last entry."""
+def _snapshot_levels(snapshots: DataFrame) -> DataFrame:
+    """Every price of each snapshot's sides; a repeated price keeps its last entry."""
     sides = F.array(
         F.struct(F.lit("bid").alias("side"), F.col("bids").alias("levels")),
         F.struct(F.lit("ask").alias("side"), F.col("asks").alias("levels")),
@@ -29,12 +29,78 @@ def _snapshot_top(snapshots: DataFrame, n: int) -> DataFrame:
     lv = snapshots.select("exchange", "symbol", "snapshot_seq", F.explode(sides).alias("s")).select(
         "exchange", "symbol", "snapshot_seq", "s.side", F.posexplode("s.levels").alias("pos", "l")
     )
-    dedup = lv.groupBy("exchange", "symbol", "snapshot_seq", "side", F.col("l.price").alias("price")).agg(
+    return lv.groupBy("exchange", "symbol", "snapshot_seq", "side", F.col("l.price").alias("price")).agg(
         F.max_by("l.qty", "pos").alias("snapshot_qty")
     )
+
+
+def _snapshot_top(snapshots: DataFrame, n: int) -> DataFrame:
+    """Best ``n`` levels per side of each snapshot."""
     order = F.when(F.col("side") == "bid", -F.col("price")).otherwise(F.col("price"))
     w = Window.partitionBy("exchange", "symbol", "snapshot_seq", "side").orderBy(order)
-    return dedup.withColumn("r", F.row_number().over(w)).filter(F.col("r") <= n).drop("r")
+    return _snapshot_levels(snapshots).withColumn("r", F.row_number().over(w)).filter(F.col("r") <= n).drop("r")
+
+
+def _live_snapshots(run: DataFrame) -> DataFrame:
+    """Snapshots that arrived while the book was LIVE; those with the checkpoint's id can be checked."""
+    return run.filter((F.col("row_type") == "verdict") & (F.col("status") == "SNAPSHOT_WHILE_LIVE")).select(
+        "exchange", "symbol", "epoch", F.col("arrival_seq").alias("snapshot_seq"), F.col("final_id").alias("snapshot_id"), "last_applied_id"
+    )
+
+
+def _books_before(messages: DataFrame, run: DataFrame, checked: DataFrame) -> DataFrame:
+    """The rebuilt book just before each checked snapshot, price by price.
+
+    The fold emits it at a marker placed at the snapshot, which itself writes nothing while LIVE.
+    """
+    markers = checked.select("exchange", "symbol", "epoch", F.col("snapshot_seq").alias("eff_seq"), F.col("snapshot_seq").alias("tag"))
+    return book_at_markers(messages, run, markers).select(
+        "exchange", "symbol", F.col("tag").alias("snapshot_seq"), "side", "price", F.col("qty").alias("book_qty")
+    )
+
+
+def reconcile_full_depth(messages: DataFrame, run: DataFrame, venues: DataFrame) -> DataFrame:
+    """Compare whole rebuilt books with the snapshots that :func:`reconcile` checks, a row per snapshot and side.
+
+    A venue sends at most ``snapshot_levels`` levels a side. A snapshot that has so many
+    tells nothing of prices beyond its last one, and a book that such a snapshot opened
+    lacks them; these prices are left out. Of the rest, ``compared`` counts all,
+    ``missing`` those that only the snapshot has, ``extra`` those that only the book has,
+    and ``differing`` those with unequal quantities; ``first_price`` is the best of these.
+    """
+    checked = _live_snapshots(run).filter(F.col("snapshot_id") == F.col("last_applied_id"))
+    key = ["exchange", "symbol", "snapshot_seq"]
+    snapshots = messages.filter(F.col("kind") == "snapshot").select("exchange", "symbol", F.col("arrival_seq").alias("snapshot_seq"), "bids", "asks")
+    shown = snapshots.join(venues.select("exchange", "snapshot_levels"), "exchange")
+    # How far each side reaches: null if it is shown whole.
+    last_bid = F.when(F.size("bids") >= F.col("snapshot_levels"), F.array_min("bids.price"))
+    last_ask = F.when(F.size("asks") >= F.col("snapshot_levels"), F.array_max("asks.price"))
+    reach = shown.select(*key, last_bid.alias("last_bid"), last_ask.alias("last_ask"))
+    opened = reach.select("exchange", "symbol", F.col("snapshot_seq").alias("epoch"), F.col("last_bid").alias("opening_bid"), F.col("last_ask").alias("opening_ask"))
+    sides = F.array(
+        F.struct(F.lit("bid").alias("side"), F.greatest("last_bid", "opening_bid").alias("last_price")),
+        F.struct(F.lit("ask").alias("side"), F.least("last_ask", "opening_ask").alias("last_price")),
+    )
+    rows = checked.join(reach, key).join(opened, ["exchange", "symbol", "epoch"]).select(*key, F.inline(sides))
+
+    levels = _snapshot_levels(snapshots.join(checked.select(*key), key, "left_semi"))
+    both = _books_before(messages, run, checked).withColumn("in_book", F.lit(True)).join(levels.withColumn("in_snapshot", F.lit(True)), [*key, "side", "price"], "full_outer")
+    is_bid = F.col("side") == "bid"
+    told = F.col("last_price").isNull() | F.when(is_bid, F.col("price") >= F.col("last_price")).otherwise(F.col("price") <= F.col("last_price"))
+    missing, extra = told & F.col("in_book").isNull() & F.col("in_snapshot"), told & F.col("in_snapshot").isNull() & F.col("in_book")
+    differing = told & (F.col("book_qty") != F.col("snapshot_qty"))
+    wrong = F.when(F.coalesce(missing, F.lit(False)) | F.coalesce(extra, F.lit(False)) | F.coalesce(differing, F.lit(False)), F.col("price"))
+    return (
+        rows.join(both, [*key, "side"], "left")
+        .groupBy(*key, "side")
+        .agg(
+            F.count_if(told & F.col("price").isNotNull()).alias("compared"),
+            F.count_if(missing).alias("missing"),
+            F.count_if(extra).alias("extra"),
+            F.count_if(differing).alias("differing"),
+            F.when(is_bid, F.max(wrong)).otherwise(F.min(wrong)).alias("first_price"),
+        )
+    )
 
 
 def reconcile(messages: DataFrame, run: DataFrame, n: int = DEFAULT_DEPTH) -> tuple[DataFrame, DataFrame]:
@@ -46,23 +112,12 @@ def reconcile(messages: DataFrame, run: DataFrame, n: int = DEFAULT_DEPTH) -> tu
     ``n`` whose quantities differ (null where a side lacks the price), and one result
     per snapshot: matched, differs or unchecked.
     """
-    verdict = F.col("row_type") == "verdict"
-    live_snaps = run.filter(verdict & (F.col("status") == "SNAPSHOT_WHILE_LIVE")).select(
-        "exchange", "symbol", "epoch", F.col("arrival_seq").alias("snapshot_seq"), F.col("final_id").alias("snapshot_id"), "last_applied_id"
-    )
+    live_snaps = _live_snapshots(run)
     checked = live_snaps.filter(F.col("snapshot_id") == F.col("last_applied_id"))
-
-    # The rebuilt book just before each checked snapshot: the fold emits it at a
-    # marker placed at the snapshot (which itself writes nothing while LIVE).
-    markers = checked.select("exchange", "symbol", "epoch", F.col("snapshot_seq").alias("eff_seq"), F.col("snapshot_seq").alias("tag"))
-    book = book_at_markers(messages, run, markers)
+    book = _books_before(messages, run, checked)
     order = F.when(F.col("side") == "bid", -F.col("price")).otherwise(F.col("price"))
-    ranked = Window.partitionBy("exchange", "symbol", "tag", "side").orderBy(order)
-    book_levels = (
-        book.withColumn("r", F.row_number().over(ranked))
-        .filter(F.col("r") <= n)
-        .select("exchange", "symbol", F.col("tag").alias("snapshot_seq"), "side", "price", F.col("qty").alias("book_qty"))
-    )
+    ranked = Window.partitionBy("exchange", "symbol", "snapshot_seq", "side").orderBy(order)
+    book_levels = book.withColumn("r", F.row_number().over(ranked)).filter(F.col("r") <= n).drop("r")
     snap_msgs = messages.join(
         checked.select("exchange", "symbol", F.col("snapshot_seq").alias("arrival_seq")), ["exchange", "symbol", "arrival_seq"], "left_semi"
     ).select("exchange", "symbol", F.col("arrival_seq").alias("snapshot_seq"), "bids", "asks")

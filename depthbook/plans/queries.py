@@ -16,6 +16,7 @@ from depthbook.plans import common, hourly, lake_jobs
 from depthbook.schemas import DEFAULT_DEPTH
 from depthbook.sources import frames as frames_io
 from depthbook.sources import lake as lake_io
+from depthbook.sources import tables
 
 # -- scans ------------------------------------------------------------------------------
 
@@ -197,6 +198,16 @@ def reconcile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly("frames").union(hourly("drill_frames"))
 
 
+def reconcile_full_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole rebuilt books against live snapshots, for regular and drill captures."""
+    venues = tables.read_venues(spark, tables_dir)
+
+    def compared(source: str) -> DataFrame:
+        return checks.reconcile_full_depth(*common.sequenced(spark, tables_dir, source), venues).select(F.lit(source).alias("source"), "*")
+
+    return compared("frames").union(compared("drill_frames"))
+
+
 # -- the lake ----------------------------------------------------------------------------
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from depthbook import schemas
 from depthbook.functions.clocks import ns_to_timestamp
-from depthbook.sources.tables import table_path
+from depthbook.sources.tables import read_parquet_stream, table_path
 
 
 def with_receive_timestamp(frames: DataFrame) -> DataFrame:
@@ -34,16 +34,7 @@ def read_frames_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     ``max_files_per_trigger`` limits intake per micro-batch so load is spread over
     triggers instead of being dropped.
     """
-    reader = spark.readStream.schema(schemas.FRAMES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    # A stream takes a single file only as a pattern; this one matches just the path itself.
-    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
-
-
-def read_frames_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ``frames`` table of a folder of Parquet tables."""
-    return read_frames(spark, table_path(tables_dir, "frames"))
+    return read_parquet_stream(spark, path, schemas.FRAMES, max_files_per_trigger)
 
 
 def dedupe_captures(frames: DataFrame) -> DataFrame:

@@ -20,6 +20,15 @@ def _read(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType)
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))
 
 
+def read_parquet_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table as a stream: one Parquet file, or a folder in which files land."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    # A stream takes a single file only as a pattern; this one matches just the path itself.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 def read_apply_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When the live recorder finished applying each parsed frame.
 
@@ -35,6 +44,11 @@ def read_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read(spark, tables_dir, "log_lines", schemas.LOG_LINES)
 
 
+def read_log_lines_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The same as a stream."""
+    return read_parquet_stream(spark, table_path(tables_dir, "log_lines"), schemas.LOG_LINES, max_files_per_trigger)
+
+
 def read_metric_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scraped metric samples, one per series and scrape (a sample stored twice counts once)."""
     return _read(spark, tables_dir, "metric_samples", schemas.METRIC_SAMPLES).distinct()
