@@ -17,10 +17,14 @@ COORDINATE_FROM = 0.7
 NOTHING = np.iinfo(np.int64).min
 
 
+def largest_product(queries: np.ndarray, candidates: np.ndarray) -> float:
+    """No inner product of these vectors exceeds this size."""
+    return float(np.abs(queries.astype(float)).max(initial=0)) * float(np.abs(candidates.astype(float)).max(initial=0)) * queries.shape[1]
+
+
 def products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     """Exact inner products; in floating point where its 53 bits hold every sum."""
-    largest = int(np.abs(queries).max(initial=0)) * int(np.abs(candidates).max(initial=0)) * queries.shape[1]
-    if largest < 2**53:
+    if largest_product(queries, candidates) < 2**53:
         return (queries.astype(float) @ candidates.astype(float).T).astype(np.int64)
     return queries @ candidates.T
 
@@ -38,6 +42,8 @@ def largest_products(k: int, queries: np.ndarray, query_ids: np.ndarray, candida
     query_length = np.maximum(np.sqrt((queries.astype(float) ** 2).sum(1)), 1e-300)
     by_length = np.argsort(-length, kind="stable")
     n = len(ids)
+    if largest_product(queries, candidates) * n >= 2**63:
+        raise ValueError("inner products are too large to rank in 64 bits; scale the vectors down")
     # A product and the candidate's place in id order make one number, largest first.
     best = np.full((len(queries), k), NOTHING)
 
@@ -80,7 +86,9 @@ def top_products(embeddings: DataFrame, k: int = NEIGHBOURS, query_every: int =
     Components are taken in steps of 1/64, rounded down. Every vector whose id is
     divisible by ``query_every`` is a query against all rows but its own id. Ties go to
     the smaller id. Vectors that are null or hold null or non-finite components take no
-    part, nor do null ids; repeated rows count once; other columns are ignored.
+    part, nor do null ids; repeated rows count once; other columns are ignored. Components
+    beyond about 50,000 (for 64 dimensions) raise an error, as their products do not fit
+    in 64 bits together with the place of a candidate.
     """
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * STEPS_PER_UNIT))
     vectors = embeddings.filter(finite(F.col("embedding"))).select("vec_id", steps.alias("vector"))

@@ -62,7 +62,8 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     # of weight gets once all sources before have reached theirs; the highest one holds.
     by_limit = Window.orderBy(F.col("most") / F.col("weight"), "source_no")
     before = F.coalesce(F.sum("most").over(by_limit.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    weights_left = F.sum("weight").over(by_limit.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    # From the sum of all, since a window up to the last row would add up anew at every row.
+    weights_left = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(by_limit.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     wanted = F.lit(TOTAL_SHARE) * F.sum("source_size").over(everything)
     sources = sources.withColumn("level", (wanted - before) / weights_left)
     sources = sources.withColumn("target", F.least("most", F.max("level").over(everything) * F.col("weight")))
@@ -80,11 +81,13 @@ def schedule(sources: DataFrame) -> DataFrame:
     nearly that many; the few slots too many of some sources go to the others.
     """
     needed = sources.select("source_no", "low", "high", F.ceil(F.round("target") / BLOCK_WORDS).alias("blocks"))
-    slots = needed.agg(F.sum("blocks")).first()[0] or 0
+    slots, parts = needed.agg(F.coalesce(F.sum("blocks"), F.lit(0)), F.count("*")).first()
+    # With as many cells as sources, a cell meets few of them on average.
+    grid = max(GRID, parts)
     point = (F.col("slot") + 1) * GOLDEN_RATIO
     points = sources.sparkSession.range(slots).withColumnRenamed("id", "slot").withColumn("point", point - F.floor(point))
-    points = points.withColumn("cell", F.floor(F.col("point") * GRID))
-    cells = F.sequence(F.floor(F.col("low") * GRID), F.least(F.floor(F.col("high") * GRID), F.lit(GRID - 1)))
+    points = points.withColumn("cell", F.floor(F.col("point") * grid))
+    cells = F.sequence(F.floor(F.col("low") * grid), F.least(F.floor(F.col("high") * grid), F.lit(grid - 1)))
     shares = needed.filter("high > low").withColumn("cell", F.explode(cells))
     inside = (F.col("point") >= F.col("low")) & (F.col("point") < F.col("high"))
     drawn = points.join(shares, "cell").filter(inside).select("slot", "source_no", "blocks", F.lit(1).alias("one"), F.shiftright("slot", 16).alias("stretch"))

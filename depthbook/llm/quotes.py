@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from depthbook.llm.tables import written
 
 MARKS = r"^\s*(>[\s>]*)"
+LEVEL_END = "\x02"
 SENTENCE_END = r"(?<=[.!?])\s+"
 STRETCH = 1 << 12
 
@@ -23,15 +24,36 @@ def quote_level(line: Column) -> Column:
     return F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 1), r"\s", ""))
 
 
+def paragraphs(lines: Column) -> Column:
+    """Array of ``level`` and text, joined by LEVEL_END: neighbouring lines of one level as one text.
+
+    Mail programs wrap quotes at other places than the original. An empty line ends a paragraph.
+    """
+    rows = F.transform(lines, lambda line: F.struct(quote_level(line).alias("level"), F.trim(F.regexp_replace(line, MARKS, "")).alias("text")))
+
+    def joined(rows: Column) -> Column:
+        def piece(row: Column, place: Column) -> Column:
+            before = F.get(rows, place - 1)
+            goes_on = (before["level"] == row["level"]) & (before["text"] != "") & (row["text"] != "")
+            begins = F.concat(F.lit("\n"), row["level"].cast("string"), F.lit(LEVEL_END))
+            return F.concat(F.when(F.coalesce(goes_on, F.lit(False)), F.lit(" ")).otherwise(begins), row["text"])
+
+        return F.filter(F.split(F.array_join(F.transform(rows, piece), ""), "\n"), lambda text: text != "")
+
+    # An array of one element names the rows, so that they are made once.
+    return F.element_at(F.transform(F.array(rows), joined), 1)
+
+
 def sentences(lines: Column) -> Column:
     """Array of structs ``level`` and ``hash``: the sentences of all lines, with case and white space evened out."""
 
-    def of_line(line: Column) -> Column:
-        plain = F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, MARKS, "")), r"\s+", " "))
+    def of_paragraph(text: Column) -> Column:
+        level = F.substring_index(text, LEVEL_END, 1)
+        plain = F.trim(F.regexp_replace(F.lower(F.substr(text, F.length(level) + 2)), r"\s+", " "))
         found = F.filter(F.split(plain, SENTENCE_END), lambda s: s != "")
-        return F.transform(found, lambda s: F.struct(quote_level(line).alias("level"), F.xxhash64(s).alias("hash")))
+        return F.transform(found, lambda s: F.struct(level.cast("int").alias("level"), F.xxhash64(s).alias("hash")))
 
-    return F.flatten(F.transform(lines, of_line))
+    return F.flatten(F.transform(paragraphs(lines), of_paragraph))
 
 
 def lowered(said: Column, marks: Column | int) -> Column:

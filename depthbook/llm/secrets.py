@@ -82,6 +82,17 @@ def random_stretches(text: str, start: int, end: int, vocabulary: tiktoken.Encod
     return found
 
 
+def covered(spans: list[Span]) -> list[tuple[int, int]]:
+    """The stretches that spans cover, in order and apart from each other."""
+    found: list[tuple[int, int]] = []
+    for start, end, _ in sorted(spans):
+        if found and start <= found[-1][1]:
+            found[-1] = (found[-1][0], max(end, found[-1][1]))
+        else:
+            found.append((start, end))
+    return found
+
+
 def find_spans(text: str | None, vocabulary: tiktoken.Encoding) -> list[Span]:
     """(start, end, kind) of every secret, by start and then in the order of KINDS.
 
@@ -94,12 +105,19 @@ def find_spans(text: str | None, vocabulary: tiktoken.Encoding) -> list[Span]:
     if "AKIA" in text:
         spans += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text)]
     spans += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
-    known = sorted((start, end) for start, end, _ in spans)
+    known = covered(spans)
+    first = 0
     for m in CANDIDATE.finditer(text):
         harmless = [u.span() for u in UUID.finditer(text, m.start(), m.end())]
         harmless += [p.span() for p in PART.finditer(text, m.start(), m.end()) if len(p[0]) in DIGEST_LENGTHS and HEX_NUMBER.fullmatch(p[0])]
+        # Candidates and known stretches both come in order, so each is passed once.
+        while first < len(known) and known[first][1] <= m.start():
+            first += 1
+        last = first
+        while last < len(known) and known[last][0] < m.end():
+            last += 1
         at = m.start()
-        for start, end in sorted([*harmless, *(k for k in known if m.start() < k[1] and k[0] < m.end()), (m.end(), m.end())]):
+        for start, end in sorted([*harmless, *known[first:last], (m.end(), m.end())]):
             if start - at >= MIN_LENGTH:
                 spans += [(a, b, "random") for a, b in random_stretches(text, at, start, vocabulary)]
             at = max(at, end)

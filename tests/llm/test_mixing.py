@@ -8,6 +8,7 @@ import pytest
 from corpus import documents, key
 
 from depthbook.llm import mixing
+from depthbook.llm.tables import written
 
 
 def plain_targets(sizes):
@@ -69,3 +70,12 @@ def test_mixed_documents_stay_whole(spark):
     drawn = Counter((r.doc_id, r.text) for r in mixed.collect())
     assert set(drawn) <= texts and max(drawn.values()) >= 2
     assert mixing.mix(docs.limit(0)).count() == 0 and mixing.words_taken(docs.limit(0)).count() == 0
+
+
+def test_a_hundred_thousand_sources(spark):
+    """Every web domain may be a source."""
+    sizes = spark.range(100_000).selectExpr("cast(id as string) as source", "1500 + id % 7 as source_size")
+    sources = written(mixing.source_targets(sizes), "sources")
+    rows = written(mixing.schedule(sources), "schedule")
+    needed = sources.selectExpr("sum(ceil(round(target) / %d))" % mixing.BLOCK_WORDS).first()[0]
+    assert rows.count() == rows.select("slot").distinct().count() == needed

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import textwrap
+from itertools import groupby
+
+import pytest
+
 from depthbook.llm import quotes
 
 # Invented mail, written for this test.
@@ -71,3 +76,18 @@ def test_trimmed_quotes_find_their_message(spark):
         9: (9, 0, None),
         10: (5, 2, 5),
     }
+
+
+@pytest.mark.parametrize("width", [9, 20, 33, 70])
+def test_wrapped_quotes_find_their_message(spark, width):
+    """Invented mail whose quotes are wrapped anew at every reply."""
+    said = ["The build has been red since Monday. Does anybody know which of the changes broke it, and when?", "It was the parser change, I think! Reverting it now.\n\nWill write again tonight.", "Thanks a lot for looking into this so quickly."]
+    texts = [said[0]]
+    for own in said[1:]:
+        levels = [(len(line) - len(line.lstrip(">")), line.lstrip("> ")) for line in texts[-1].split("\n")]
+        quoted = []
+        for level, lines in groupby(levels, key=lambda x: (x[0], x[1] == "")):
+            quoted += [">" * (level[0] + 1) + " " + part for part in textwrap.wrap(" ".join(text for _, text in lines), width) or [""]]
+        texts.append("\n".join([*quoted, own]))
+    rows = quotes.link_quotes(spark.createDataFrame([(i, "a", text) for i, text in enumerate(texts)], "message_id long, author string, text string")).collect()
+    assert sorted((r.message_id, r.reply_to, r.turn) for r in rows) == [(0, None, 0), (1, 0, 1), (2, 1, 2)]

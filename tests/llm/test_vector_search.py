@@ -81,3 +81,9 @@ def test_recall_over_stored_embeddings(spark):
         best = set(ids[np.argsort(-product, kind="stable")[:20]].tolist())
         hits, total = hits + len(best & near), total + len(best)
     assert total and hits >= 0.9 * total
+
+
+def test_products_beyond_64_bits_raise(spark):
+    table = spark.createDataFrame([(0, [1e9, 1e9]), (20, [1e9, 1.0])], "vec_id long, embedding array<double>")
+    with pytest.raises(Exception, match="too large to rank"):
+        exact_search.top_products(table).collect()
