@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 from depthbook.functions.clocks import utc_date_key, utc_hour_key
 from depthbook.operators import folds
+from depthbook.operators.sequence import running_max
 from depthbook.schemas import DEC, DEFAULT_DEPTH
+from depthbook.sources.scratch import written
 from depthbook.sources.tables import existing_table
 
 KEY = ["exchange", "symbol"]
@@ -251,14 +253,17 @@ def minute_requests(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def book_as_of(messages: DataFrame, run: DataFrame, requests: DataFrame, slice_span: int = SLICE_SPAN) -> DataFrame:
+def book_as_of(
+    messages: DataFrame, run: DataFrame, requests: DataFrame, slice_span: int = SLICE_SPAN, time_span_ns: int = 3_600_000_000_000
+) -> DataFrame:
     """Full-depth book each instrument showed at requested wall times.
 
     A request at ``at_wall_ns`` sees the last message (by arrival_seq) received at or
     before it. When the book is LIVE after that message the request gets every level
     of the book after it; otherwise (or with no earlier message) no rows. The
     requests ride through the same per-epoch fold as the writes, so each book is
-    built once however many requests fall in it.
+    built once however many requests fall in it. Messages and requests are matched in
+    slices of ``time_span_ns``, each a task of its own.
     """
     v = run.filter(F.col("row_type") == "verdict").select(
         "exchange", "symbol", "arrival_seq", "ts_wall_ns", "book_state", "epoch"
@@ -270,10 +275,9 @@ def book_as_of(messages: DataFrame, run: DataFrame, requests: DataFrame, slice_s
             "exchange", "symbol", F.col("at_wall_ns").alias("t"), F.lit(None).cast("bigint").alias("arrival_seq"), "at_wall_ns"
         )
     )
-    # RANGE frame: a request sees every message whose wall time is <= its own.
-    w = Window.partitionBy("exchange", "symbol").orderBy("t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    # A request sees every message whose wall time is at most its own.
     seen = (
-        events.withColumn("seen_seq", F.max("arrival_seq").over(w))
+        running_max(events, F.col("arrival_seq"), "t", "seen_seq", span=time_span_ns)
         .filter(F.col("at_wall_ns").isNotNull() & F.col("seen_seq").isNotNull())
         .select("exchange", "symbol", "at_wall_ns", F.col("seen_seq").alias("arrival_seq"))
     )
@@ -367,7 +371,7 @@ def partition_keys(books: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 
-def level_changes(messages: DataFrame, run: DataFrame) -> DataFrame:
+def level_changes(messages: DataFrame, run: DataFrame, slice_span: int = SLICE_SPAN) -> DataFrame:
     """Level writes of accepted messages in apply order, per epoch.
 
     For each epoch: the APPLIED snapshot's bids then asks in message order, then each
@@ -377,19 +381,24 @@ def level_changes(messages: DataFrame, run: DataFrame) -> DataFrame:
 
     ``apply_order`` is a running count of levels over the epoch's messages (one
     narrow row per message) plus each level's position, so no window ever sorts the
-    exploded levels themselves.
+    exploded levels themselves. Epochs longer than ``slice_span`` arrival_seq values are
+    counted slice by slice.
     """
     writes = messages.join(apply_plan(run).hint("merge"), ["exchange", "symbol", "arrival_seq"])
     n_bids = F.coalesce(F.size("bids"), F.lit(0))
     n_levels = n_bids + F.coalesce(F.size("asks"), F.lit(0))
-    w = (
-        Window.partitionBy("exchange", "symbol", "epoch")
-        .orderBy("eff_seq", "sub")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    offsets = writes.select(
-        "exchange", "symbol", "epoch", "eff_seq", "sub", "arrival_seq", (F.sum(n_levels).over(w) - n_levels).alias("offset")
-    )
+    epoch = ["exchange", "symbol", "epoch"]
+    sliced = spans_slices(run, slice_span)
+    counts = writes.select(*epoch, "eff_seq", "sub", "arrival_seq", n_levels.alias("n"), _slice_of("eff_seq", slice_span if sliced else 0).alias("slice"))
+    if sliced:
+        counts = written(messages.sparkSession, counts, "level_counts")
+    w = Window.partitionBy(*epoch, "slice").orderBy("eff_seq", "sub").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = counts.withColumn("offset", F.sum("n").over(w) - F.col("n"))
+    if sliced:
+        earlier = Window.partitionBy(*epoch).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+        carried = counts.groupBy(*epoch, "slice").agg(F.sum("n").alias("n")).select(*epoch, "slice", F.sum("n").over(earlier).alias("carried"))
+        offsets = offsets.join(carried, [*epoch, "slice"]).withColumn("offset", F.col("offset") + F.coalesce("carried", F.lit(0)))
+    offsets = offsets.drop("n", "slice", "carried")
     sides = F.array(
         F.struct(F.lit("bid").alias("side"), F.lit(0).alias("base"), F.col("bids").alias("levels")),
         F.struct(F.lit("ask").alias("side"), n_bids.alias("base"), F.col("asks").alias("levels")),

@@ -223,35 +223,25 @@ def feed_heartbeats(frames: DataFrame, verdicts: DataFrame, interval_s: int = 30
     websocket frames received so far and the book state then (BUFFERING before any
     message). Silent stretches still get their beats."""
     step = interval_s * 1_000_000_000
-    span = frames.groupBy(*KEY).agg(F.min("ts_wall_ns").alias("lo"), F.max("ts_wall_ns").alias("hi"))
-    first_beat = F.col("lo") + F.lit(step)
-    beats = span.select(
-        *KEY,
-        F.explode(
-            F.when(first_beat <= F.col("hi"), F.sequence(first_beat, F.col("hi"), F.lit(step).cast("bigint"))).otherwise(
-                F.array().cast("array<bigint>")
-            )
-        ).alias("t"),
-    )
-    ws = frames.filter(F.col("channel") == "ws").select(*KEY, F.col("ts_wall_ns").alias("t"), F.lit(1).alias("ws"))
-    states = verdicts.select(*KEY, F.col("ts_wall_ns").alias("t"), F.struct("arrival_seq", "book_state").alias("st"))
-    events = (
-        beats.select(*KEY, "t", F.lit(True).alias("beat"), F.lit(0).alias("ws"), F.lit(None).cast(states.schema["st"].dataType).alias("st"))
-        .unionByName(ws.select(*KEY, "t", F.lit(False).alias("beat"), "ws", F.lit(None).cast(states.schema["st"].dataType).alias("st")))
-        .unionByName(states.select(*KEY, "t", F.lit(False).alias("beat"), F.lit(0).alias("ws"), "st"))
+    spans = frames.groupBy(*KEY).agg(F.min("ts_wall_ns").alias("first_ns"), F.expr(f"(max(ts_wall_ns) - min(ts_wall_ns)) div {step}").alias("n_beats"))
+    numbers = F.when(F.col("n_beats") > 0, F.sequence(F.lit(1).cast("bigint"), "n_beats"))
+    beats = spans.select(*KEY, "first_ns", F.explode(numbers).alias("beat")).select(*KEY, "beat", (F.col("first_ns") + F.col("beat") * step).alias("beat_ns"))
+    ws = frames.filter(F.col("channel") == "ws").select(*KEY, "ts_wall_ns", F.lit(1).alias("ws"))
+    states = verdicts.select(*KEY, "ts_wall_ns", F.struct("arrival_seq", "book_state").alias("state"))
+    # Each event counts from the first beat at or after it; only the beats themselves are then summed up in order.
+    first_beat = F.greatest(F.expr(f"(ts_wall_ns - first_ns + {step - 1}) div {step}"), F.lit(1).cast("bigint"))
+    news = (
+        ws.unionByName(states, allowMissingColumns=True)
+        .join(spans, KEY)
+        .groupBy(*KEY, first_beat.alias("beat"))
+        .agg(F.sum("ws").alias("ws"), F.max("state").alias("state"))
     )
-    # RANGE frame: everything at or before each beat's time, ties included.
-    w = Window.partitionBy(*KEY).orderBy("t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    out = (
-        events.withColumn("received", F.sum("ws").over(w))
-        .withColumn("latest", F.max_by("st", "st.arrival_seq").over(w))
-        .filter("beat")
-    )
-    return out.select(
+    so_far = Window.partitionBy(*KEY).orderBy("beat").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return beats.join(news, [*KEY, "beat"], "left").select(
         *KEY,
-        F.col("t").alias("beat_ns"),
-        F.col("received").cast("bigint").alias("messages_received"),
-        F.coalesce(F.col("latest.book_state"), F.lit("BUFFERING")).alias("book_state"),
+        "beat_ns",
+        F.coalesce(F.sum("ws").over(so_far), F.lit(0)).cast("bigint").alias("messages_received"),
+        F.coalesce(F.max("state").over(so_far)["book_state"], F.lit("BUFFERING")).alias("book_state"),
     )
 
 

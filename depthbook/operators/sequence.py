@@ -25,14 +25,6 @@ KEY = ["exchange", "symbol"]
 SNAPSHOT_RETRY_LIMIT = 20
 
 
-def _by_arrival(*partition: str) -> Window:
-    return Window.partitionBy(*(partition or KEY)).orderBy("arrival_seq")
-
-
-def _running(*partition: str) -> Window:
-    return _by_arrival(*partition).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
 #: Span of arrival_seq, or of ids, that one task of a window handles.
 SLICE_SPAN = 1 << 20
 
@@ -100,7 +92,7 @@ def diff_runs(messages: DataFrame, span: int = SLICE_SPAN) -> DataFrame:
     snapshot_id = F.when(F.col("kind") == "snapshot", F.col("final_id"))
     ids = running_max(ids, snapshot_id, "point", "snapshot_below", before=1, span=span)
     ids = ids.withColumn("slice", F.expr(f"arrival_seq div {span}"))
-    w = _by_arrival(*KEY, "slice")
+    w = Window.partitionBy(*KEY, "slice").orderBy("arrival_seq")
     follows = (
         (F.col("kind") == "diff")
         & (F.lag("kind").over(w) == "diff")
@@ -109,7 +101,8 @@ def diff_runs(messages: DataFrame, span: int = SLICE_SPAN) -> DataFrame:
         & (F.col("snapshot_below").isNull() | (F.col("snapshot_below") < F.col("prev_id")))
     )
     ids = ids.withColumns({"starts": ~F.coalesce(follows, F.lit(False)), "number": F.row_number().over(w)})
-    start = F.max(F.when(F.col("starts"), F.struct("arrival_seq", "number"))).over(_running(*KEY, "slice"))
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    start = F.max(F.when(F.col("starts"), F.struct("arrival_seq", "number"))).over(so_far)
     return ids.withColumn("start", start).select(
         *KEY, "arrival_seq", "kind", "prev_id", "final_id", "ts_wall_ns",
         F.col("start.arrival_seq").alias("run_seq"),
@@ -127,8 +120,10 @@ RUN_COLUMNS = [
 MOST_IN_ONE_TASK = 20_000_000
 
 
-def _fold_instruments(rows: DataFrame, by: str, fold_batches: Callable, output: pa.Schema) -> DataFrame:
-    """Fold each instrument's rows, in the order of ``by``, in a task of its own."""
+def _fold_instruments(rows: DataFrame, by: str, fold_batches: Callable, output: pa.Schema, *parts: str) -> DataFrame:
+    """Fold each instrument's rows, in the order of ``by``, in a task of its own, or each
+    of its ``parts`` if such columns are named."""
+    groups = [*KEY, *parts]
 
     def fold(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for out in fold_batches(batches):
@@ -137,7 +132,7 @@ def _fold_instruments(rows: DataFrame, by: str, fold_batches: Callable, output:
             yield out
 
     schema = from_arrow_schema(output).add("exchange", "string").add("symbol", "string")
-    return rows.repartition(*KEY).sortWithinPartitions(*KEY, by).groupBy(*KEY).applyInArrow(fold, schema)
+    return rows.repartition(*groups).sortWithinPartitions(*groups, by).groupBy(*groups).applyInArrow(fold, schema)
 
 
 def run_sequencer(messages: DataFrame, most_in_one_task: int = MOST_IN_ONE_TASK) -> DataFrame:
@@ -154,12 +149,22 @@ def run_sequencer(messages: DataFrame, most_in_one_task: int = MOST_IN_ONE_TASK)
     return found.select(*RUN_COLUMNS)
 
 
+def _with_earlier_life(outcomes: DataFrame) -> DataFrame:
+    """Outcomes of sessions folded alone, with RESYNCING for BUFFERING once an earlier
+    session had a valid book."""
+    seen = outcomes.filter(F.col("book_state").isin("LIVE", "RESYNCING")).groupBy(*KEY).agg(F.min("run_seq").alias("seen_seq"))
+    waits_again = (F.col("book_state") == "BUFFERING") & (F.col("run_seq") > F.col("seen_seq"))
+    return outcomes.join(seen, KEY, "left").withColumn("book_state", F.when(waits_again, "RESYNCING").otherwise(F.col("book_state"))).drop("seen_seq")
+
+
 def sequence_in_runs(messages: DataFrame, span: int = SLICE_SPAN) -> DataFrame:
     """The same as :func:`run_sequencer`, for instruments of any size.
 
-    Only runs of diffs, snapshots and resets go through the fold, a row for each, so a
-    busy instrument costs its one task little; their outcomes are then spread over the
-    messages. ``messages`` is read twice: pass a stored table.
+    Only runs of diffs, snapshots and resets go through the fold, a row for each; their
+    outcomes are then spread over the messages. A reset empties the book and the buffer,
+    so each session is folded by a task of its own. All that outlives a reset is whether
+    the book was ever live, which tells RESYNCING from BUFFERING and is filled in after
+    the fold. ``messages`` is read twice: pass a stored table.
     """
     ids = written(messages.sparkSession, diff_runs(messages, span), "runs")
     first = F.col("position") == 1
@@ -170,7 +175,11 @@ def sequence_in_runs(messages: DataFrame, span: int = SLICE_SPAN) -> DataFrame:
         F.max("final_id").alias("last_id"),
         F.count(F.lit(1)).alias("diffs"),
     )
-    outcomes = _fold_instruments(runs, "run_seq", folds.sequence_batches, folds.SEQUENCE_OUTPUT)
+    runs = written(messages.sparkSession, runs, "run_ids")
+    reset_seq = F.when(F.col("kind_code") == folds.RESET, F.col("run_seq"))
+    sessions = running_max(runs, reset_seq, "run_seq", "own_session", span=span)
+    outcomes = _fold_instruments(sessions, "run_seq", folds.sequence_batches, folds.SEQUENCE_OUTPUT, "own_session")
+    outcomes = _with_earlier_life(written(messages.sparkSession, outcomes, "run_outcomes"))
     is_verdict = F.col("row_type") == "verdict"
     spread = ids.join(outcomes.hint("merge"), [*KEY, "run_seq"]).filter(F.col("position") <= F.col("diffs"))
     live = F.col("book_state") == "LIVE"
@@ -251,7 +260,7 @@ def replay_buffer(run: DataFrame) -> DataFrame:
     )
 
 
-def recovery_episodes(verdicts: DataFrame, retry_limit: int = SNAPSHOT_RETRY_LIMIT) -> DataFrame:
+def recovery_episodes(verdicts: DataFrame, retry_limit: int = SNAPSHOT_RETRY_LIMIT, span: int = SLICE_SPAN) -> DataFrame:
     """One row per reset or live gap: cause, outcome, duration and effort.
 
     An episode starts at a RESET (cause COLD_START when the book was never LIVE
@@ -259,33 +268,25 @@ def recovery_episodes(verdicts: DataFrame, retry_limit: int = SNAPSHOT_RETRY_LIM
     at the next APPLIED snapshot, or unrecovered at the next start or the end.
     """
     is_start = (F.col("status") == "RESET") | ((F.col("kind") == "diff") & (F.col("status") == "GAP_DETECTED"))
-    earlier = _by_arrival().rowsBetween(Window.unboundedPreceding, -1)
-    was_live = F.coalesce(F.max(F.col("book_state") == "LIVE").over(earlier), F.lit(False))
-    v = verdicts.withColumns({"episode": F.sum(is_start.cast("int")).over(_running()), "was_live": was_live}).filter(F.col("episode") > 0)
-    ep = ["exchange", "symbol", "episode"]
-    v = v.withColumn("is_start", is_start)
-    recovering = (F.col("kind") == "snapshot") & (F.col("status") == "APPLIED")
-    v = v.withColumn(
-        "recovered_seq", F.min(F.when(recovering, F.col("arrival_seq"))).over(Window.partitionBy(*ep))
-    )
-    in_span = ~F.col("is_start") & (F.col("recovered_seq").isNull() | (F.col("arrival_seq") <= F.col("recovered_seq")))
+    episodes = running_max(verdicts, F.when(is_start, F.col("arrival_seq")), "arrival_seq", "start_seq", span=span)
+    first_live = verdicts.filter(F.col("book_state") == "LIVE").groupBy(*KEY).agg(F.min("arrival_seq").alias("live_seq"))
+    starts = F.col("arrival_seq") == F.col("start_seq")
     snap = F.col("kind") == "snapshot"
-    agg = v.groupBy(*ep).agg(
-        F.min("arrival_seq").alias("start_seq"),
-        F.min_by(
-            F.when(F.col("status") == "GAP_DETECTED", F.lit("GAP"))
-            .when(~F.col("was_live"), F.lit("COLD_START"))
-            .otherwise(F.lit("RESET")),
-            F.col("arrival_seq"),
-        ).alias("cause"),
-        F.min_by("ts_wall_ns", "arrival_seq").alias("start_wall_ns"),
-        F.first("recovered_seq").alias("recovered_seq"),
-        F.max(F.when(F.col("arrival_seq") == F.col("recovered_seq"), F.col("ts_wall_ns"))).alias("recovered_wall_ns"),
-        F.count_if(in_span & snap).alias("snapshots"),
-        F.count_if(in_span & (F.col("status") == "SNAPSHOT_STALE")).alias("stale"),
-        F.count_if(in_span & snap & (F.col("status") == "GAP_DETECTED")).alias("replay_gaps"),
-        F.count_if(in_span & (F.col("status") == "BUFFERED")).alias("diffs_buffered"),
+    recovering = snap & (F.col("status") == "APPLIED")
+    # Once recovered, an episode has only applied diffs and snapshots that meet a live book.
+    agg = episodes.filter(F.col("start_seq").isNotNull()).groupBy(*KEY, "start_seq").agg(
+        F.max(F.when(starts, F.col("status"))).alias("start_status"),
+        F.max(F.when(starts, F.col("ts_wall_ns"))).alias("start_wall_ns"),
+        F.max(F.when(recovering, F.col("arrival_seq"))).alias("recovered_seq"),
+        F.max(F.when(recovering, F.col("ts_wall_ns"))).alias("recovered_wall_ns"),
+        F.count_if(snap & (F.col("status") != "SNAPSHOT_WHILE_LIVE")).alias("snapshots"),
+        F.count_if(F.col("status") == "SNAPSHOT_STALE").alias("stale"),
+        F.count_if(snap & (F.col("status") == "GAP_DETECTED")).alias("replay_gaps"),
+        F.count_if(F.col("status") == "BUFFERED").alias("diffs_buffered"),
     )
+    was_live = F.coalesce(F.col("live_seq") < F.col("start_seq"), F.lit(False))
+    cause = F.when(F.col("start_status") == "GAP_DETECTED", "GAP").when(was_live, "RESET").otherwise("COLD_START")
+    agg = agg.join(first_live, KEY, "left").withColumn("cause", cause)
     return agg.select(
         "exchange",
         "symbol",
@@ -332,12 +333,13 @@ def gap_causes(run: DataFrame, rejects: DataFrame) -> DataFrame:
     return gaps.select(*KEY, "arrival_seq", expected.alias("expected_id"), "prev_id", "final_id", cause.alias("cause"))
 
 
-def epoch_spans(verdicts: DataFrame) -> DataFrame:
+def epoch_spans(verdicts: DataFrame, span: int = SLICE_SPAN) -> DataFrame:
     """Each span in which an instrument's book was valid: opening snapshot, first
     and last checkpoint, the message that closed it (GAP, RESET, or END)."""
-    prev_epoch = F.lag("epoch").over(_by_arrival())
+    narrow = verdicts.select(*KEY, "arrival_seq", "status", "epoch")
     closers = (
-        verdicts.withColumn("prev_epoch", prev_epoch)
+        running_max(narrow, F.struct("arrival_seq", "epoch"), "arrival_seq", "previous", before=1, span=span)
+        .withColumn("prev_epoch", F.col("previous.epoch"))
         .filter(F.col("prev_epoch").isNotNull() & F.col("epoch").isNull())
         .select(
             "exchange",
