@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from depthbook.llm import mixing, packing, quality, secrets, simhash
-from depthbook.llm.tables import read, written
+from depthbook.llm.tables import read, result_of
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +45,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents; each one's result is written before the next reads it."""
+    """Apply all stages to the documents; each one's result is written before the next reads it.
+
+    The results of the stages stay in the shared checkpoint folder, the tables that they
+    needed on the way do not.
+    """
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), name.replace(" ", "_"))
+        docs = result_of(spark, partial(stage, spark, docs, sf_dir), name.replace(" ", "_"))
     return docs
