@@ -294,3 +294,30 @@ def test_a_batch_stopped_while_it_moves_is_appended_once(spark, scratch):
     lake_io.append_once(flat, lake, folder)
     lake_io.append_once(flat, lake, folder)
     assert sorted(_files(lake)) == moved and files.is_complete(spark, folder)
+
+
+def test_audit_finds_misfiled_missing_and_unfinished_parts(spark, scratch):
+    import shutil
+
+    from helpers import D, S, messages_df
+
+    from depthbook.operators import sequence
+    from depthbook.operators.book import reconstruct_books
+    from depthbook.plans.lake_jobs import audit_lake
+
+    # All messages are received on 2023-11-14 after 22:13 UTC.
+    stored = messages_df(spark, [S(1, "b1=1", "a2=1"), D(1, 2, "b1=2"), D(2, 3, "b1=3")])
+    run = sequence.run_sequencer(stored.union(messages_df(spark, [S(7, "b1=1")], symbol="UNWRITTEN")))
+    own = run.filter("symbol = 'TESTUSDT'")
+    lake_io.write_lake(flatten_book(reconstruct_books(stored, own, 1), 1), f"{scratch}/lake", 1)
+    folder = f"{scratch}/lake/exchange=binance/symbol=TESTUSDT/date=2023-11-14"
+    (file,) = glob.glob(f"{folder}/hour=22/*.parquet")
+    os.makedirs(f"{folder}/hour=23")
+    shutil.copy(file, f"{folder}/hour=23/copy.parquet")
+    shutil.copy(file, f"{folder}/hour=22/unfinished.parquet.tmp")
+    got = {(r.symbol, r.hour): tuple(r)[4:] for r in audit_lake(spark, f"{scratch}/lake", sequence.verdicts_of(run), 1).collect()}
+    assert got == {  # rows, files, expected rows, rows of another hour, unfinished files
+        ("TESTUSDT", "22"): (3, 1, 3, 0, 1),
+        ("TESTUSDT", "23"): (3, 1, 0, 3, 0),
+        ("UNWRITTEN", "22"): (0, 0, 1, 0, 0),
+    }

@@ -154,3 +154,116 @@ def test_daily_upsert_replaces_only_its_own_feeds(spark, scratch):
     upsert_daily(spark, rows(("A", 1, 5), ("B", 1, 6), ("A", 2, 7)), path)
     found = upsert_daily(spark, rows(("A", 1, 50), ("C", 1, 8)), path)
     assert sorted((r.symbol, r.day.day, r.frames) for r in found.collect()) == [("A", 1, 50), ("A", 2, 7), ("B", 1, 6), ("C", 1, 8)]
+
+
+MIDNIGHT_NS = 1_772_409_600_000_000_000
+
+
+def _timed_samples(spark, rows):
+    """Latencies as (symbol, seconds after midnight, latency in microseconds)."""
+    data = [("binance", symbol, i, MIDNIGHT_NS + int(at * 1e9), us / 1e6) for i, (symbol, at, us) in enumerate(rows)]
+    return spark.createDataFrame(data, "exchange string, symbol string, arrival_seq bigint, ts_wall_ns bigint, latency_s double")
+
+
+def _seconds(ts):
+    return (ts.replace(tzinfo=dt.timezone.utc) - T0).total_seconds()
+
+
+def test_rolling_latency_merges_symbols_and_includes_only_the_window_start(spark):
+    samples = _timed_samples(spark, [("AAA", 20, 30), ("BBB", 20, 70), ("AAA", 60, 3000)])
+    got = {_seconds(r.window_end): (r.p50_s * 1e6, r.p95_s * 1e6, r.p99_s * 1e6) for r in metrics.rolling_latency(samples).collect()}
+    # 30 and 70 us: the target falls on the first bucket's end, then 90 and 98 % into the second.
+    two, three, one = (50, 95, 99), (75, 4550, 4910), (3500, 4850, 4970)
+    want = {30: two, 45: two, 60: two, 75: three, 90: one, 105: one, 120: one}
+    assert got.keys() == want.keys()
+    for end, values in want.items():
+        assert got[end] == pytest.approx(values)
+
+
+def test_latency_report_per_hour(spark):
+    samples = _timed_samples(spark, [("AAA", 0, 30), ("BBB", 3599, 70), ("AAA", 3600, 200_000)])
+    first, second = sorted(metrics.latency_report(samples).collect(), key=lambda r: r.hour_start)
+    assert (_seconds(first.hour_start), first["count"], _seconds(second.hour_start), second["count"]) == (0, 2, 3600, 1)
+    assert [first.sum_s, first.p50_s, first.p95_s, first.p99_s, first.p999_s] == pytest.approx([100e-6, 50e-6, 95e-6, 99e-6, 99.9e-6])
+    assert second.sum_s == pytest.approx(0.2) and second.p50_s == second.p999_s == math.inf
+
+
+def test_approximate_quantiles_of_few_samples_are_exact(spark):
+    r = metrics.latency_quantiles_approx(_timed_samples(spark, [("AAA", i, i) for i in range(1, 101)])).collect()[0]
+    assert r["count"] == 100
+    assert [r.p50_s, r.p95_s, r.p99_s] == pytest.approx([50e-6, 95e-6, 99e-6])
+
+
+def test_lag_timeline_takes_the_latest_live_diff_of_a_minute(spark):
+    # seconds received, seconds at the venue, kind, status
+    rows = [
+        (10, 9.5, "diff", "APPLIED"),
+        (50, 50.25, "diff", "APPLIED"),
+        (55, None, "diff", "APPLIED"),
+        (57, 50.0, "snapshot", "APPLIED"),
+        (61, 60.0, "diff", "GAP_DETECTED"),
+        (120, 119.0, "diff", "APPLIED"),
+    ]
+    wall = [MIDNIGHT_NS + int(at * 1e9) for at, *_ in rows]
+    verdicts = spark.createDataFrame([("binance", "AAA", i, r[2], r[3]) for i, r in enumerate(rows, 1)], "exchange string, symbol string, arrival_seq bigint, kind string, status string")
+    venue = [None if r[1] is None else MIDNIGHT_NS // 10**6 + int(r[1] * 1000) for r in rows]
+    messages = spark.createDataFrame([("binance", "AAA", i, w, v) for i, (w, v) in enumerate(zip(wall, venue), 1)], "exchange string, symbol string, arrival_seq bigint, ts_wall_ns bigint, ts_exchange_ms bigint")
+    got = sorted((_seconds(r.minute), r.arrival_seq, r.lag_s) for r in metrics.feed_lag_timeline(verdicts, messages).collect())
+    assert got == [(0, 2, -0.25), (120, 6, 1.0)]
+
+
+def _verdicts(spark, rows):
+    data = [("binance", "AAA", i, kind, status, MIDNIGHT_NS + int(at * 1e9)) for i, (at, kind, status) in enumerate(rows, 1)]
+    return spark.createDataFrame(data, "exchange string, symbol string, arrival_seq bigint, kind string, status string, ts_wall_ns bigint")
+
+
+def _crash(seconds, feed):
+    return {"ts": (T0 + dt.timedelta(seconds=seconds)).isoformat(), "level": "ERROR", "logger": "app", "message": "feed crashed", "feed": feed}
+
+
+def test_feed_counters_of_active_registered_and_logged_feeds(spark):
+    frames = _frames(spark, [("connect", 0), ("rest", 1), ("ws", 2), ("ws", 3), ("disconnect", 4), ("connect", 5), ("ws", 6)])
+    verdicts = _verdicts(spark, [(0, "reset", "RESET"), (1, "snapshot", "APPLIED"), (2, "diff", "APPLIED"), (3, "diff", "GAP_DETECTED"), (4, "snapshot", "GAP_DETECTED")])
+    log = _log_lines(spark, [_inc(1, "WATCHDOG_TRIPPED"), _inc(2, "WATCHDOG_TRIPPED"), _inc(2, "GAP_DETECTED"), _inc(3, "WATCHDOG_TRIPPED", symbol="CCC"), _crash(9, "okx:B-B")])
+    instruments = spark.createDataFrame([("binance", "AAA"), ("okx", "B-B"), ("okx", "Q-Q")], "exchange string, symbol string")
+    got = {tuple(r) for r in health.feed_counters(frames, verdicts, log, instruments).collect()}
+    assert got == {
+        ("binance", "AAA", 3, 2, 2, 2, 1, 0),  # messages, gaps, connects, watchdog trips, resyncs, restarts
+        ("binance", "CCC", 0, 0, 0, 1, 0, 0),
+        ("okx", "B-B", 0, 0, 0, 0, 0, 1),
+        ("okx", "Q-Q", 0, 0, 0, 0, 0, 0),
+    }
+
+
+def test_health_breaches_name_the_worst_cause(spark):
+    def at(seconds):
+        return T0 + dt.timedelta(seconds=seconds)
+
+    rows = [("feed_messages_received_total", "binance", "AAA", "slow", at(0), 1.0), ("sink_queue_depth", None, None, "calm", at(5), 1.0)]
+    rows += [("sink_rows_written_total", None, None, "slow", at(t), v) for t, v in [(0, 100.0), (60, 700.0), (3600, 1000.0), (3630, 1600.0)]]
+    rows += [("sink_rows_dropped_total", None, None, "slow", at(t), v) for t, v in [(0, 4.0), (60, 4.0), (3600, 5.0), (3630, 7.0)]]
+    rows += [("sink_queue_depth", None, None, "slow", at(t), v) for t, v in [(0, 3.0), (15, 9.0), (30, 2.0)]]
+    latency = _timed_samples(spark, [("AAA", 100, 200_000), ("ZZZ", 100, 10)])
+    got = {}
+    for r in health.health_breaches(_metric_rows(spark, rows), latency).collect():
+        got[(r.host, _seconds(r.hour_start))] = (r.written_rate, r.dropped, r.peak_queue_depth, None if math.isnan(r.p99_s) else r.p99_s, r.verdict)
+    assert got == {
+        ("slow", 0): (10.0, 0.0, 9.0, math.inf, "p99_latency"),
+        ("slow", 3600): (20.0, 2.0, None, None, "rows_dropped"),
+        ("calm", 0): (None, None, 1.0, None, "clean"),
+    }
+
+
+def test_daily_health_of_a_feed(spark):
+    day = 86_400
+    frames = _frames(spark, [("connect", 0), ("ws", 1), ("ws", 2), ("ws", 30), ("ws", day + 5)])
+    verdicts = _verdicts(spark, [(1, "snapshot", "APPLIED"), (2, "diff", "APPLIED"), (30, "diff", "GAP_DETECTED"), (day + 5, "snapshot", "APPLIED")])
+    latency = _timed_samples(spark, [("AAA", 2, 40)])
+    log = _log_lines(spark, [_inc(3, "WS_DISCONNECTED"), _inc(8, "WS_RECONNECTED"), _crash(day + 1, "binance:AAA")])
+    venues = spark.createDataFrame([("binance", 10.0, None, None)], "exchange string, watchdog_timeout_s double, ping_interval_s double, pong_timeout_s double")
+    first, second = sorted(health.feed_health_daily(frames, verdicts, latency, log, venues).collect(), key=lambda r: r.day)
+    # Both silences, after 2 s and after 30 s, start on the first day.
+    assert (first.frames, first.book_rows, first.gaps, first.resyncs, first.outages, first.outage_s, first.silences, first.crashes) == (3, 2, 1, 1, 1, 5.0, 2, 0)
+    assert first.p99_s == pytest.approx(0.99 * 50e-6)
+    assert (second.frames, second.book_rows, second.gaps, second.resyncs, second.outages, second.silences, second.crashes) == (1, 1, 0, 1, 0, 0, 1)
+    assert math.isnan(second.p99_s)
