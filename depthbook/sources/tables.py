@@ -39,6 +39,11 @@ def read_apply_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def read_apply_times_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The same as a stream, copies included."""
+    return read_parquet_stream(spark, table_path(tables_dir, "apply_times"), schemas.APPLY_TIMES, max_files_per_trigger)
+
+
 def read_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shipped recorder log lines, one row per line as shipped (copies included)."""
     return _read(spark, tables_dir, "log_lines", schemas.LOG_LINES)
