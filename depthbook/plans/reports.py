@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depthbook.operators import feedlog, health, metrics, sequence
+from depthbook.operators import feedlog, health, latency_sketches, metrics, sequence
 from depthbook.plans import common
 from depthbook.sources import logs as logs_io
 from depthbook.sources import tables
@@ -131,6 +131,13 @@ def latency_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.latency_quantiles_approx(_latency(spark, tables_dir))
 
 
+def latency_from_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store hourly latency sketches, then take the quantiles of feeds and venues from them."""
+    path = common.scratch_dir(spark, "latency_sketches")
+    latency_sketches.store_sketches(latency_sketches.hourly_sketches(_latency(spark, tables_dir)), path)
+    return latency_sketches.merged_quantiles(latency_sketches.stored_sketches(spark, path))
+
+
 def feed_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     verdicts, msgs = _verdicts_and_messages(spark, tables_dir)
     return metrics.feed_lag(verdicts, msgs)
