@@ -21,6 +21,9 @@ def _append_new(rows: DataFrame, path: str, stored: DataFrame | None, keys: list
     rows = rows.dropDuplicates(keys)
     if stored is not None:
         rows = rows.join(stored.select(*keys), keys, "left_anti")
+    if partition:
+        # Last, so that the writer may split a busy day; copies are found by their whole key.
+        rows = rows.hint("rebalance", *partition)
     rows.write.mode("append").option("compression", "zstd").partitionBy(*partition).parquet(path)
 
 
@@ -36,7 +39,7 @@ def import_lines(lines: DataFrame, out_dir: str) -> None:
     frames = parsed.filter("damage is null")
     path = table_path(out_dir, "frames")
     stored = existing_table(spark, path, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.FRAMES) + ", date string")
-    _append_new(frames.select(*schemas.FRAMES.names, "date").hint("rebalance", "date"), path, stored, ["date", "capture_id"], ["date"])
+    _append_new(frames.select(*schemas.FRAMES.names, "date"), path, stored, ["date", "capture_id"], ["date"])
     damaged = parsed.filter("damage is not null").select("file", F.xxhash64("line").alias("line_hash"), "damage", F.substring("line", 1, captures.LONGEST_KEPT).alias("line"))
     path = table_path(out_dir, "damaged_lines")
     _append_new(damaged, path, existing_table(spark, path, DAMAGED), ["file", "line_hash"], [])

@@ -45,3 +45,19 @@ def test_files_are_imported_as_they_land(spark, scratch):
         write_lines(source, f"{n}.jsonl", [json.dumps({**FRAME, "capture_id": c}) for c in (n, n + 1)])
         captures.start_import(spark, source, out, {"availableNow": True}).awaitTermination()
     assert sorted(r.capture_id for r in captures.imported_frames(spark, out).collect()) == [0, 1, 2, 3]
+
+
+def test_a_busy_day_is_written_by_several_tasks(spark, scratch):
+    """Made-up connects of one day."""
+    line = '{{"capture_id":{0},"exchange":"okx","symbol":"A-B","arrival_seq":{0},"channel":"connect","ts_local_ns":1,"ts_wall_ns":1,"ingested_at":"2026-03-02T00:00:00Z"}}'
+    lines = spark.createDataFrame([(line.format(n), "f") for n in range(4000)], "line string, file string")
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        captures.import_lines(lines, scratch)
+    finally:
+        for name in small:
+            spark.conf.unset(name)
+    frames = captures.imported_frames(spark, scratch)
+    assert frames.count() == 4000 and len(frames.inputFiles()) > 1
