@@ -321,3 +321,17 @@ def test_audit_finds_misfiled_missing_and_unfinished_parts(spark, scratch):
         ("TESTUSDT", "23"): (3, 1, 0, 3, 0),
         ("UNWRITTEN", "22"): (0, 0, 1, 0, 0),
     }
+
+
+def test_rows_of_late_instruments_are_not_moved(spark):
+    """Made-up rows; without the limit below which Spark itself would send a table to all tasks."""
+    from depthbook.plans import lake_jobs
+
+    rows = spark.createDataFrame([("okx", "A-B", 1), ("okx", "C-D", 2)], "exchange string, symbol string, arrival_seq long")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = lake_jobs.rows_of_instruments(rows, rows.filter("arrival_seq = 2").select("exchange", "symbol"))
+        assert [r.arrival_seq for r in found.collect()] == [2]
+        assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
