@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from decimal import Decimal
 
 import pytest
@@ -150,3 +151,10 @@ def test_quarantine_keeps_first_200_characters(spark):
 def test_connect_becomes_reset(spark):
     m = normalize.normalize_feeds(_frames(spark, [("binance", "connect", None), ("binance", "disconnect", None)])).collect()
     assert [(r.kind, r.prev_id, r.final_id) for r in m] == [("reset", None, None)]
+
+
+def test_parsing_compiles_to_methods_that_the_jvm_compiles(spark, capsys):
+    # The JVM only interprets methods of more than 8000 bytes.
+    normalize.classify_frames(spark.createDataFrame([], FRAMES)).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
