@@ -52,3 +52,7 @@ def test_instrument_filter_reaches_the_scan(spark):
     plan = _plan(df.select("arrival_seq"))
     assert re.search(r"PushedFilters: \[[^\]]*exchange", plan)
     assert "ReadSchema: struct<exchange:string,arrival_seq:bigint>" in plan
+
+
+def test_causes_of_gaps_are_found_without_parsing_again(spark):
+    assert "parse_json" not in _plan(queries.gap_causes(spark, data_dir("sf0.001")))
