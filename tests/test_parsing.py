@@ -10,6 +10,7 @@ import pytest
 
 from depthbook.operators import normalize
 from depthbook.schemas import FRAMES
+from depthbook.sources.frames import read_frames
 
 WALL = 1_772_409_600_000_000_000
 
@@ -153,8 +154,9 @@ def test_connect_becomes_reset(spark):
     assert [(r.kind, r.prev_id, r.final_id) for r in m] == [("reset", None, None)]
 
 
-def test_parsing_compiles_to_methods_that_the_jvm_compiles(spark, capsys):
-    # The JVM only interprets methods of more than 8000 bytes.
-    normalize.classify_frames(spark.createDataFrame([], FRAMES)).explain("codegen")
+def test_parsing_compiles_to_methods_that_the_jvm_compiles(spark, scratch, capsys):
+    # The JVM only interprets methods of more than 8000 bytes. Stored columns may hold nulls, which takes more code.
+    _frames(spark, [("binance", "ws", bdiff())]).write.parquet(f"{scratch}/frames")
+    normalize.classify_frames(read_frames(spark, f"{scratch}/frames")).explain("codegen")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000

@@ -55,4 +55,4 @@ def test_instrument_filter_reaches_the_scan(spark):
 
 
 def test_causes_of_gaps_are_found_without_parsing_again(spark):
-    assert "parse_json" not in _plan(queries.gap_causes(spark, data_dir("sf0.001")))
+    assert "parseJson" not in _plan(queries.gap_causes(spark, data_dir("sf0.001")))
