@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from depthbook.functions.clocks import NS_PER_HOUR
 from depthbook.operators.book import book_at_markers
 from depthbook.schemas import DEFAULT_DEPTH
+from depthbook.sources.scratch import written
 
 
 def crossed_books(flat: DataFrame) -> DataFrame:
@@ -110,7 +111,8 @@ def reconcile(messages: DataFrame, run: DataFrame, n: int = DEFAULT_DEPTH) -> tu
     ``n`` per side is compared with the top ``n`` of the rebuilt book just before it.
     Returns ``(differences, results)``: one difference row per price in either top
     ``n`` whose quantities differ (null where a side lacks the price), and one result
-    per snapshot: matched, differs or unchecked.
+    per snapshot: matched, differs or unchecked. Differences are stored, as the results are
+    counted from them: books are rebuilt once for both.
     """
     live_snaps = _live_snapshots(run)
     checked = live_snaps.filter(F.col("snapshot_id") == F.col("last_applied_id"))
@@ -118,7 +120,7 @@ def reconcile(messages: DataFrame, run: DataFrame, n: int = DEFAULT_DEPTH) -> tu
     order = F.when(F.col("side") == "bid", -F.col("price")).otherwise(F.col("price"))
     ranked = Window.partitionBy("exchange", "symbol", "snapshot_seq", "side").orderBy(order)
     book_levels = book.withColumn("r", F.row_number().over(ranked)).filter(F.col("r") <= n).drop("r")
-    snap_msgs = messages.join(
+    snap_msgs = messages.filter(F.col("kind") == "snapshot").join(
         checked.select("exchange", "symbol", F.col("snapshot_seq").alias("arrival_seq")), ["exchange", "symbol", "arrival_seq"], "left_semi"
     ).select("exchange", "symbol", F.col("arrival_seq").alias("snapshot_seq"), "bids", "asks")
     snap_levels = _snapshot_top(snap_msgs, n)
@@ -128,6 +130,7 @@ def reconcile(messages: DataFrame, run: DataFrame, n: int = DEFAULT_DEPTH) -> tu
         .filter(~F.col("book_qty").eqNullSafe(F.col("snapshot_qty")))
         .select(*keys, "book_qty", "snapshot_qty")
     )
+    diffs = written(messages.sparkSession, diffs, "book_differences")
     n_diff = diffs.groupBy("exchange", "symbol", "snapshot_seq").agg(F.count(F.lit(1)).alias("differences"))
     results = (
         live_snaps.join(n_diff, ["exchange", "symbol", "snapshot_seq"], "left")

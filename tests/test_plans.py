@@ -56,3 +56,7 @@ def test_instrument_filter_reaches_the_scan(spark):
 
 def test_causes_of_gaps_are_found_without_parsing_again(spark):
     assert "parseJson" not in _plan(queries.gap_causes(spark, data_dir("sf0.001")))
+
+
+def test_books_are_rebuilt_once_for_differences_and_results(spark):
+    assert "FlatMapGroupsInArrow" not in _plan(queries.reconcile_books(spark, data_dir("sf0.001")))
