@@ -60,3 +60,8 @@ def test_causes_of_gaps_are_found_without_parsing_again(spark):
 
 def test_books_are_rebuilt_once_for_differences_and_results(spark):
     assert "FlatMapGroupsInArrow" not in _plan(queries.reconcile_books(spark, data_dir("sf0.001")))
+
+
+def test_level_changes_move_the_levels_for_one_join_only(spark):
+    # The other join is that of the ids, which gives each message its place.
+    assert _plan(queries.level_changes(spark, data_dir("sf0.001"))).count("SortMergeJoin") == 2
