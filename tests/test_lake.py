@@ -260,6 +260,20 @@ def test_compaction_of_a_streamed_lake(spark, scratch):
     assert _files(lake) == after
 
 
+def test_compaction_gives_each_hour_a_task(spark, scratch):
+    lake, _ = _streamed_lake(spark, scratch)
+    late = ("okx", "008", 99, 1, None, 1, _ns(2026, 3, 2, 8), 1, [], [])
+    lake_io.write_lake(flatten_book(_books(spark, [late])), lake, replace_partitions=False)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        lake_io.compact_lake(spark, lake)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    # A file's name begins with the number of the task that wrote it.
+    assert len({os.path.basename(f)[:10] for f in _files(lake) if "hour=08" not in f}) > 1
+
+
 def test_compaction_goes_on_after_a_stop(spark, scratch, monkeypatch):
     lake, books = _streamed_lake(spark, scratch)
     expected, replace = _rows(lake_io.read_lake(spark, lake)), lake_io._replace_hours
