@@ -1,7 +1,4 @@
-"""Shared Spark session and test-data location.
-
-The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
-"""
+"""Shared Spark session."""
 
 from __future__ import annotations
 
@@ -18,10 +15,6 @@ if REPO not in sys.path:
 os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [REPO, os.environ.get("PYTHONPATH", "")] if p)
 
 
-def data_dir(scale: str = "sf0.001") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

@@ -1,7 +1,11 @@
-"""Builders for small message tables used by the tests."""
+"""Builders for small message tables used by the tests, and the place of the test data.
+
+The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
+"""
 
 from __future__ import annotations
 
+import os
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +18,10 @@ MESSAGE_DDL = (
 )
 
 
+def data_dir(scale: str = "sf0.001") -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def lv(spec: str) -> tuple[str, list[tuple[Decimal, Decimal]]]:
     """'b100=2' -> ('b', [(100, 2)])."""
     side = spec[0]

@@ -6,8 +6,7 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
-from conftest import data_dir
-from helpers import D, R, S, messages_df
+from helpers import D, R, S, data_dir, messages_df
 from pyspark.sql import functions as F
 
 from depthbook.operators import bars, sequence

@@ -127,7 +127,7 @@ def test_crossed_and_empty_books_are_reported(spark):
 
 
 def test_rebuilding_a_range_empties_partitions_without_rows(spark, scratch):
-    from conftest import data_dir
+    from helpers import data_dir
     from pyspark.sql import functions as F
 
     from depthbook.functions.clocks import NS_PER_HOUR
@@ -159,7 +159,7 @@ def _rows(lake):
 
 
 def test_instruments_that_are_not_selected_keep_their_rows(spark, scratch):
-    from conftest import data_dir
+    from helpers import data_dir
 
     from depthbook import schemas
     from depthbook.plans import lake_jobs
@@ -178,7 +178,7 @@ def test_instruments_that_are_not_selected_keep_their_rows(spark, scratch):
 
 
 def test_merging_late_frames_equals_a_full_rebuild(spark, scratch):
-    from conftest import data_dir
+    from helpers import data_dir
     from pyspark.sql import functions as F
 
     from depthbook import schemas

@@ -6,7 +6,7 @@ from __future__ import annotations
 import re
 
 import pytest
-from conftest import data_dir
+from helpers import data_dir
 
 from depthbook.plans import common, queries, reports
 from depthbook.sources.frames import read_frames_table

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import duckdb
 import pytest
-from conftest import data_dir
+from helpers import data_dir
 from plain_model import parse_frame, run_frames
 
 from depthbook.plans import queries, reports
