@@ -158,6 +158,25 @@ def _rows(lake):
     return sorted(map(repr, lake.select(COLUMNS).collect()))
 
 
+def test_frames_of_a_range_are_not_moved_by_instrument(spark):
+    from depthbook import schemas
+    from depthbook.plans import lake_jobs
+
+    at = dt.datetime(2026, 3, 2, 5, tzinfo=dt.timezone.utc)
+    frames = spark.createDataFrame([(i, "okx", "A-B", i, "ws", i, _ns(2026, 3, 2, 4 + i), at, "pong") for i in (1, 2, 3)], schemas.FRAMES)
+    starts = frames.groupBy("exchange", "symbol").agg({"arrival_seq": "min"}).toDF("exchange", "symbol", "start_seq")
+    largest = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # sizes as in a large table
+    try:
+        within = lake_jobs._frames_of_range(frames, starts, _ns(2026, 3, 2, 7))
+        assert [r.arrival_seq for r in within.collect()] == [2]
+        plan = within._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", largest)
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert "BroadcastHashJoin" in joins[0]
+
+
 def test_instruments_that_are_not_selected_keep_their_rows(spark, scratch):
     from helpers import data_dir
 
